@@ -7,6 +7,8 @@ the Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,10 @@ def stream_log(
     reader = spark.readStream.schema(S.LOG_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        # A file stream watches a folder; a single-file table is its folder, filtered.
+        folder, file_name = os.path.split(path)
+        return _typed(reader.option("pathGlobFilter", file_name).parquet(folder), name)
     return _typed(reader.parquet(path), name)
 
 
