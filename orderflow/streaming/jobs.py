@@ -242,6 +242,17 @@ def late_records(spark: SparkSession, log: DataFrame, window: str, grace: str =
     )
 
 
+def _closed_sessions(spark, rows: DataFrame, key: str, dirs: JobDirs, gap: str, allowance: str) -> DataFrame:
+    _stateful(spark)
+    marked = with_end_of_input(spark, rows, dirs, allowance)
+    out = marked.groupBy(key).transformWithStateInPandas(
+        P.ClosedSessions(interval_micros(gap)), P.ClosedSessions.OUTPUT, "Append", "EventTime"
+    )
+    return out.withColumn("session_start", F.timestamp_micros("start_us")).withColumn(
+        "session_end", F.timestamp_micros("end_us")
+    )
+
+
 def customer_sessions(
     spark: SparkSession,
     orders: DataFrame,
@@ -249,19 +260,25 @@ def customer_sessions(
     gap: str = S.FRAUD_SESSION_GAP,
     allowance: str = DEFAULT_ALLOWANCE,
 ) -> DataFrame:
-    """Final spending sessions, emitted once each when the watermark closes them."""
+    """Final spending sessions, each emitted once when it closes, in event order."""
     rows = created(orders).where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "ts", "seq", "id", order_value().alias("value")
+        "customer_id",
+        "seq",
+        "ts",
+        micros("ts").alias("ts_us"),
+        F.col("id").alias("label"),
+        order_value().alias("value"),
+        F.lit(0).cast("long").alias("hit"),
+    )
+    out = _closed_sessions(spark, rows, "customer_id", dirs, gap, allowance)
+    return out.select(
+        F.col("key").cast("long").alias("customer_id"),
+        "session_start",
+        "session_end",
+        F.col("rows").alias("orders"),
+        F.col("total").cast("double").alias("total"),
+        F.col("last_label").alias("last_order_id"),
     )
-    marked = with_end_of_input(spark, rows, dirs, allowance)
-    grouped = marked.groupBy("customer_id", F.session_window("ts", gap).alias("w"))
-    return grouped.agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("value").alias("total"),
-        F.max_by("id", F.struct("ts", "seq")).alias("last_order_id"),
-    ).drop("w")
 
 
 def pass_count_sessions(
@@ -271,16 +288,25 @@ def pass_count_sessions(
     gap: str = S.VALIDATION_SESSION_GAP,
     allowance: str = DEFAULT_ALLOWANCE,
 ) -> DataFrame:
-    """Final PASS-count sessions per order id; merged sessions add their counts."""
-    rows = validations.where(F.col("order_id").isNotNull()).select("order_id", "ts", "validation_result")
-    marked = with_end_of_input(spark, rows, dirs, allowance)
-    grouped = marked.groupBy("order_id", F.session_window("ts", gap).alias("w"))
-    return grouped.agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("validation_result") == F.lit(S.PASS)).alias("passes"),
-    ).drop("w")
+    """Final PASS-count sessions per order id, each emitted once when it closes."""
+    is_pass = F.when(F.col("validation_result") == F.lit(S.PASS), 1).otherwise(0).cast("long")
+    rows = validations.where(F.col("order_id").isNotNull()).select(
+        "order_id",
+        "seq",
+        "ts",
+        micros("ts").alias("ts_us"),
+        F.lit(None).cast("string").alias("label"),
+        F.lit(0.0).alias("value"),
+        is_pass.alias("hit"),
+    )
+    out = _closed_sessions(spark, rows, "order_id", dirs, gap, allowance)
+    return out.select(
+        F.col("key").alias("order_id"),
+        "session_start",
+        "session_end",
+        F.col("rows").alias("records"),
+        F.col("hits").alias("passes"),
+    )
 
 
 def payment_pairs(

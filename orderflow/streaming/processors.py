@@ -210,6 +210,82 @@ class FraudSessions(OrderedRelease):
         )
 
 
+class ClosedSessions(OrderedRelease):
+    """Per key: sessions of rows at most ``gap`` apart, each emitted once when it closes.
+
+    Input columns: seq, ts_us, label (text kept from the session's last row),
+    value (summed, never null) and hit (counted when 1). A session closes when
+    a later row starts a new one or the watermark passes its end plus the gap.
+    Output: key (as text), start_us, end_us, rows, total (text), hits, last_label.
+    """
+
+    pending_schema = "ts_us long, seq long, label string, value double, hit long"
+    OUTPUT = "key string, start_us long, end_us long, rows long, total string, hits long, last_label string"
+    _STATE = "start_us long, last_us long, rows long, total double, hits long, label string"
+
+    def __init__(self, gap_us: int):
+        self.gap_us = gap_us
+
+    def setup(self, handle) -> None:
+        self.session = handle.getValueState("session", self._STATE)
+
+    def rows_of(self, key, pdf):
+        return list(
+            zip(
+                _us(pdf["ts_us"]),
+                pdf["seq"].astype("int64").tolist(),
+                [_none(v) for v in pdf["label"].tolist()],
+                [float(v) for v in pdf["value"].tolist()],
+                [int(v) for v in pdf["hit"].tolist()],
+            )
+        )
+
+    @staticmethod
+    def _closed(state) -> dict:
+        start, last, rows, total, hits, label = state
+        return {"start_us": start, "end_us": last, "rows": rows, "total": total, "hits": hits, "label": label}
+
+    def release(self, key, rows, watermark_us):
+        state = tuple(self.session.get()) if self.session.exists() else None
+        out = []
+        for ts_us, seq, label, value, hit in rows:
+            if state is not None and ts_us - state[1] <= self.gap_us:
+                state = (state[0], ts_us, state[2] + 1, state[3] + value, state[4] + hit, label)
+            else:
+                if state is not None:
+                    out.append(self._closed(state))
+                state = (ts_us, ts_us, 1, value, hit, label)
+        if state is not None:
+            self.session.update(state)
+        return out
+
+    def cleanup_at_us(self, key):
+        if not self.session.exists():
+            return None
+        return self.session.get()[1] + self.gap_us + 1
+
+    def cleanup(self, key, watermark_us):
+        if self.session.exists():
+            state = tuple(self.session.get())
+            if watermark_us > state[1] + self.gap_us:
+                self.session.clear()
+                return [self._closed(state)]
+        return []
+
+    def output(self, key, records):
+        return pd.DataFrame(
+            {
+                "key": [str(key[0])] * len(records),
+                "start_us": [r["start_us"] for r in records],
+                "end_us": [r["end_us"] for r in records],
+                "rows": [r["rows"] for r in records],
+                "total": [_text(r["total"]) for r in records],
+                "hits": [r["hits"] for r in records],
+                "last_label": [r["label"] for r in records],
+            }
+        )
+
+
 class Reservation(OrderedRelease):
     """Per product: the stock level in force and the durable reservation ledger.
 

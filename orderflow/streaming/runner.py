@@ -28,7 +28,7 @@ from orderflow.session import fresh_dir
 DEFAULT_ALLOWANCE = "4 days"
 
 # Event time of the end-of-input marker: beyond any real record.
-END_OF_INPUT_TS = datetime.datetime(9999, 1, 1)
+END_OF_INPUT_TS = datetime.datetime(2999, 1, 1)
 CONTROL_SCHEMA = "ts timestamp, end_of_input boolean"
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

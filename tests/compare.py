@@ -63,3 +63,13 @@ def assert_same(df, tables_dir: str, query: str, columns: list[str] | None = Non
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, f"{len(diff)} differing rows, first: {diff[:3]}"
+
+
+def assert_same_frames(got_df, want_df, columns: list[str] | None = None) -> None:
+    """Two Spark results hold the same rows (as multisets, doubles to 6 places)."""
+    columns = columns or want_df.columns
+    got = spark_rows(got_df, columns)
+    want = spark_rows(want_df, columns)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not diff, f"{len(diff)} differing rows, first: {diff[:3]}"
