@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from orderflow.session import fresh_dir
 
@@ -53,11 +54,12 @@ class JobDirs:
 
 
 def job_dirs(spark: SparkSession, name: str, root: str | None = None) -> JobDirs:
-    """Folders for a run: ``root`` to resume an earlier run, else a fresh one."""
-    if root:
-        return JobDirs(root)
-    dirs = JobDirs(fresh_dir(spark, name))
-    spark.createDataFrame([], CONTROL_SCHEMA).write.mode("overwrite").parquet(dirs.control)
+    """Folders for a run: ``root`` names the run (the same root resumes it), else a fresh one."""
+    dirs = JobDirs(root or fresh_dir(spark, name))
+    try:
+        spark.read.schema(CONTROL_SCHEMA).parquet(dirs.control).limit(0).collect()
+    except AnalysisException:
+        spark.createDataFrame([], CONTROL_SCHEMA).write.mode("overwrite").parquet(dirs.control)
     return dirs
 
 
