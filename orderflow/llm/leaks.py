@@ -8,8 +8,12 @@ every match the two texts are compared word by word along their common diagonal.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +92,33 @@ def overlap(text: np.ndarray, item: np.ndarray, diagonal: int) -> tuple[int, int
     return low + first, last - first, int(sums[last] - sums[first])
 
 
+def _leaks_in(texts: pa.Array, known: Items) -> list[tuple[int, int, int, int, int]]:
+    """(row, item, first word, words, equal words) of every place in ``texts`` that repeats an item."""
+    found = []
+    for first, _, data, offsets in byte_slices(texts):
+        words, starts = word_hashes(data, offsets)
+        pairs, at = known.matches(words)
+        text = np.searchsorted(starts, at, side="right") - 1
+        pairs[:, 1] -= starts[text]
+        reached = {}
+        for n, item, diagonal in np.unique(np.column_stack([text, pairs]), axis=0).tolist():
+            place = overlap(words[starts[n] : starts[n + 1]], known.words[item], diagonal)
+            # Neighbouring diagonals may show the same place again.
+            if place and place[0] >= reached.get((n, item), 0):
+                reached[n, item] = place[0] + place[1]
+                found.append((first + n, item, *place))
+    return found
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's ids and texts, sent to the tasks in blocks of about 32 MB of text."""
+    items = benchmark.select("item_id", "text").where("text is not null")
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield items.sparkSession.sparkContext.broadcast(([r["item_id"] for r in part], [r["text"] for r in part]))
+
+
 LEAKS = "doc_id long, item_id long, first_word long, n_words long, n_same long"
 
 
@@ -99,44 +130,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     whole item) must agree in 11 of 13. Items of fewer than eight words have no seed
     and are not searched for. Null and empty texts match nothing, an empty table on
     either side gives no rows, repeated rows are reported each; further columns are
-    not read. The benchmark is sent to the tasks in blocks of at most 32 MB of text
-    each, one pass over the documents for each block.
+    not read. A benchmark of over 32 MB of text takes one pass over the documents
+    for each block of it.
     """
     ship_code()
-    spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where("text is not null")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast(([r["item_id"] for r in part], [r["text"] for r in part]))
 
-        def search(batches, sent=sent):
+    def search_for(sent):
+        def search(batches):
             known = Items(*sent.value)
             for batch in batches:
-                numbers = batch.column(0)
-                for first, _, data, offsets in byte_slices(batch.column(1)):
-                    rows = []
-                    words, starts = word_hashes(data, offsets)
-                    pairs, at = known.matches(words)
-                    text = np.searchsorted(starts, at, side="right") - 1
-                    pairs[:, 1] -= starts[text]
-                    done = {}
-                    for n, item, diagonal in np.unique(np.column_stack([text, pairs]), axis=0).tolist():
-                        place = overlap(words[starts[n] : starts[n + 1]], known.words[item], diagonal)
-                        if place and place[0] >= done.get((n, item), 0):
-                            done[n, item] = place[0] + place[1]
-                            rows.append((numbers[first + n].as_py(), known.ids[item], *place))
-                    if rows:
-                        names = [f.split()[0] for f in LEAKS.split(", ")]
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
-
-        found.append(docs.select("doc_id", "text").mapInArrow(search, LEAKS))
-    union = found[0]
-    for more in found[1:]:
-        union = union.unionByName(more)
-    return union
+                rows = [(batch.column(0)[row].as_py(), known.ids[item], *place) for row, item, *place in _leaks_in(batch.column(1), known)]
+                if rows:
+                    names = [f.split()[0] for f in LEAKS.split(", ")]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
+
+        return search
+
+    found = [docs.select("doc_id", "text").mapInArrow(search_for(sent), LEAKS) for sent in _blocks(benchmark)]
+    return reduce(DataFrame.unionByName, found)
 
 
 def benchmark_leaks_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +157,20 @@ def benchmark_leaks_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that repeat no benchmark item; a row with a null ``doc_id`` stays."""
-    leaking = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` whose text repeats no benchmark item (see ``find_leaks``), with all their columns."""
+    ship_code()
+    at = docs.columns.index("text")
+
+    def without(sent):
+        def clean(batches):
+            known = Items(*sent.value)
+            for batch in batches:
+                kept = np.ones(batch.num_rows, dtype=bool)
+                kept[[row for row, *_ in _leaks_in(batch.column(at), known)]] = False
+                yield batch.filter(pa.array(kept))
+
+        return clean
+
+    for sent in _blocks(benchmark):
+        docs = docs.mapInArrow(without(sent), docs.schema)
+    return docs

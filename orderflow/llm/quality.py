@@ -147,7 +147,6 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     words and fail. An empty table gives an empty table, repeated rows are judged
     alike, and further columns stay as they are (one named ``quality`` is replaced).
     """
-    work_root(docs.sparkSession)
     voted = votes()
     judged = with_features(docs.drop("quality")).withColumn("_v", F.struct(*[v.alias(k) for k, v in voted.items()]))
     patterns = {tuple(r["_v"]): r["count"] for r in judged.groupBy("_v").count().collect()}
@@ -195,4 +194,5 @@ def document_quality_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents judged good, with their own columns."""
-    return judge_quality(docs).where("quality.kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("_row"), "text")
+    return judge_quality(rows).where("quality.kept").select("_row.*")
