@@ -9,11 +9,10 @@ values never share one, and a card number keeps a valid check digit.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.expressions import bind
 from orderflow.session import table_path
 
 ROUNDS = 8
@@ -70,11 +69,9 @@ def _permuted(text: Column, radix: int, tweak: Column) -> Column:
             F.concat_ws("|", tweak, start, F.length(text)),
         )
         spelled = lambda n, size: F.lpad(F.lower(F.conv(n.cast("string"), 10, radix)), size, "0")
-        # A round trip through an array evaluates the network once for both halves.
-        both = F.transform(F.array(pair), lambda p: F.concat(
+        return bind(pair, lambda p: F.concat(
             F.when(half > 0, spelled(p["a"], half)).otherwise(""), spelled(p["b"], rest)
         ))
-        return F.get(both, F.lit(0))
 
     starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(20))
     return F.when(F.length(text) == 0, text).otherwise(F.array_join(F.transform(starts, piece), ""))
@@ -92,11 +89,6 @@ def _refill(match: Column, letters: str, fresh: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(match)), place), "")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated a single time."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _luhn_sum(digits: Column, doubled: int) -> Column:
     """The check sum of ``digits`` from the right; ``doubled`` is 1 if the last digit counts double."""
     n = F.length(digits)
@@ -119,14 +111,14 @@ def _pseudonym(match: Column, key: str) -> Column:
         fresh = F.when(plain.rlike("^[0-9a-f]{16,}$"), _permuted(plain, 16, tweak(kind))).otherwise(
             _permuted(plain, 36, tweak(kind))
         )
-        return _once(fresh, lambda f: _refill(text, "[A-Za-z0-9]", f))
+        return bind(fresh, lambda f: _refill(text, "[A-Za-z0-9]", f))
 
     def address(text: Column) -> Column:
         o = F.transform(F.split(text, "\\."), lambda x: x.cast("int"))
         at = lambda i: F.get(o, F.lit(i))
         size = F.lit(65536)
         pair = _feistel(at(0) * 256 + at(1), at(2) * 256 + at(3), (size, size), tweak("address"))
-        fresh = _once(pair, lambda p: F.concat_ws(
+        fresh = bind(pair, lambda p: F.concat_ws(
             ".", F.shiftright(p["a"], 8), p["a"] % 256, F.shiftright(p["b"], 8), p["b"] % 256
         ))
         return F.when(F.exists(o, lambda x: x > 255), text).otherwise(fresh)
@@ -134,7 +126,7 @@ def _pseudonym(match: Column, key: str) -> Column:
     def date(text: Column) -> Column:
         day = F.date_diff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
         pair = _feistel(F.floor(day / DAYS[1]), day % DAYS[1], tuple(map(F.lit, DAYS)), tweak("date"))
-        fresh = _once(pair, lambda p: F.date_format(
+        fresh = bind(pair, lambda p: F.date_format(
             F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * DAYS[1] + p["b"]).cast("int")), "yyyy-MM-dd"
         ))
         return F.when(day.isNull() | (day < 0) | (day >= DAYS[0] * DAYS[1]), text).otherwise(fresh)
@@ -143,17 +135,17 @@ def _pseudonym(match: Column, key: str) -> Column:
         country = F.regexp_extract(text, "^(?:\\+\\d{1,3}(?=[ (-]))?", 0)
         number = F.substr(text, F.length(country) + 1, F.length(text))
         fresh = _permuted(only(number, "0-9"), 10, tweak("phone"))
-        return F.concat(country, _once(fresh, lambda f: _refill(number, "[0-9]", f)))
+        return F.concat(country, bind(fresh, lambda f: _refill(number, "[0-9]", f)))
 
     def card(text: Column) -> Column:
         def valid(digits: Column) -> Column:
             body = _permuted(F.substr(digits, F.lit(1), F.length(digits) - 1), 10, tweak("card"))
-            with_check = _once(body, lambda b: F.concat(b, ((10 - _luhn_sum(b, 1) % 10) % 10).cast("string")))
+            with_check = bind(body, lambda b: F.concat(b, ((10 - _luhn_sum(b, 1) % 10) % 10).cast("string")))
             return F.when(_luhn_sum(digits, 0) % 10 != 0, text).otherwise(
-                _once(with_check, lambda f: _refill(text, "[0-9]", f))
+                bind(with_check, lambda f: _refill(text, "[0-9]", f))
             )
 
-        return _once(only(text, "0-9"), valid)
+        return bind(only(text, "0-9"), valid)
 
     local, secret = F.regexp_extract(match, "^[^@]+", 0), F.regexp_extract(match, "[A-Za-z0-9+/_-]{8,128}$", 0)
     head = lambda whole, end: F.substr(whole, F.lit(1), F.length(whole) - F.length(end))

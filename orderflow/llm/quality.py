@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.expressions import bind
 from orderflow.session import table_path, work_root
 
 # Frequent function words of English, French, German and Spanish.
@@ -27,88 +28,84 @@ FUNCTION_WORDS = (
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# rule: (value, good up to, bad from); between the two the rule abstains.
+# A rule votes good up to the first share and bad from the second; between them it abstains.
 RULES = {
-    "symbols": ("n_symbols / words", 0.02, 0.1),
-    "repetition": ("n_repeat_words / words", 0.2, 0.4),
-    "lines": ("n_dup_lines / lines", 0.1, 0.3),
-    "capitals": ("n_capitals / letters", 0.1, 0.3),
-    "prose": ("1 - n_function / words", 0.92, 0.97),
-    "marks": ("n_marks / words", 0.05, 0.2),
+    "symbols": (0.02, 0.1),
+    "repetition": (0.2, 0.4),
+    "lines": (0.1, 0.3),
+    "capitals": (0.1, 0.3),
+    "no_function_words": (0.92, 0.97),
+    "marks": (0.05, 0.2),
 }
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """``docs`` with the counts that the rules look at, all over the whole text.
+def _repeated_words(words: Column) -> Column:
+    """How many of ``words`` stand in a three-word window that comes twice or more."""
+    windows = F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")),
+    )
+
+    def starts(ordered: Column) -> Column:
+        same = lambda x, i: F.get(ordered, i)["h"].eqNullSafe(x["h"])
+        repeated = F.filter(ordered, lambda x, i: same(x, i + 1) | ((i > 0) & same(x, i - 1)))
+        return F.sort_array(F.transform(repeated, lambda x: x["i"]))
+
+    # Windows overlap: each start adds the words up to the next start, three at most.
+    return F.aggregate(
+        bind(F.sort_array(windows), starts),
+        F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
+        lambda a, s: F.struct((a["n"] + F.least(F.lit(3), s - a["last"])).alias("n"), s.alias("last")),
+        lambda a: a["n"],
+    )
+
+
+def text_counts(text: Column) -> Column:
+    """A struct of the counts that the rules look at, all over the whole text.
 
     ``n_words`` words (runs of anything but space, tab and line ends),
     ``word_chars`` their characters, ``n_symbols`` characters of ``#*$%&|<>``,
     ``n_dup_lines`` non-blank lines equal to an earlier one, ``n_repeat_words``
-    words inside a three-word window that the text has twice or more; then
-    ``n_lines``, ``n_capitals``, ``n_function`` and ``n_marks``. Null texts count
-    as empty. The columns are gathered in the struct ``_f``.
+    words inside a three-word window that the text has twice or more; then lines,
+    capitals, function words and doubled marks. A null text counts as empty.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, "[\\x20\\x09-\\x0D]+"), "")
-    triples = F.transform(
-        F.slice(F.col("_words"), 1, F.greatest(F.size("_words") - 2, F.lit(0))),
-        lambda w, i: F.struct(
-            F.xxhash64(w, F.get(F.col("_words"), i + 1), F.get(F.col("_words"), i + 2)).alias("h"), i.alias("i")
-        ),
-    )
-    same = lambda x, i: F.get(F.col("_sorted"), i)["h"].eqNullSafe(x["h"])
-    starts = F.sort_array(
-        F.transform(
-            F.filter(F.col("_sorted"), lambda x, i: same(x, i + 1) | ((i > 0) & same(x, i - 1))), lambda x: x["i"]
-        )
-    )
-    # Repeated windows overlap: each start adds the words up to the next start, three at most.
-    covered = F.aggregate(
-        F.col("_starts"),
-        F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
-        lambda a, s: F.struct((a["n"] + F.least(F.lit(3), s - a["last"])).alias("n"), s.alias("last")),
-        lambda a: a["n"],
-    )
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\x0b\x0c\r"))) > 0)
     function = "|".join(FUNCTION_WORDS)
-    return (
-        docs.withColumn("_words", words)
-        .withColumn("_sorted", F.sort_array(triples))
-        .withColumn("_starts", starts)
-        .withColumn("_lines", lines)
-        .withColumn(
-            "_f",
-            F.struct(
-                F.size("_words").cast("long").alias("n_words"),
-                F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-                F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-                (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-                covered.cast("long").alias("n_repeat_words"),
-                F.size("_lines").cast("long").alias("n_lines"),
-                F.regexp_count(text, F.lit("\\p{Lu}")).cast("long").alias("n_capitals"),
-                F.regexp_count(text, F.lit(f"[ \n](?:{function})(?=[ ,.])")).cast("long").alias("n_function"),
-                F.regexp_count(text, F.lit("!!|\\?\\?")).cast("long").alias("n_marks"),
-            ),
-        )
-        .drop("_words", "_sorted", "_starts", "_lines")
-    )
-
-
-def votes() -> dict[str, Column]:
-    """Each rule's vote on the counts in ``_f``: 1 good, -1 bad, 0 abstains."""
-    f = lambda name: F.col(f"_f.{name}")
-    words, letters = F.greatest(f("n_words"), F.lit(1)), F.greatest(f("word_chars"), F.lit(1))
+    of_words = bind(words, lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"),
+        F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        _repeated_words(w).cast("long").alias("n_repeat_words"),
+    ))
+    of_lines = bind(lines, lambda x: F.struct(
+        F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")
+    ))
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("long")
+    return bind(F.struct(of_words.alias("w"), of_lines.alias("l")), lambda x: F.struct(
+        *[x["w"][c].alias(c) for c in ("n_words", "word_chars", "n_repeat_words")],
+        *[x["l"][c].alias(c) for c in ("n_lines", "n_dup_lines")],
+        count("[#*$%&|<>]").alias("n_symbols"),
+        count("\\p{Lu}").alias("n_capitals"),
+        count(f"[ \n](?:{function})(?=[ ,.])").alias("n_function"),
+        count("!!|\\?\\?").alias("n_marks"),
+    ))
+
+
+def votes(f: Column) -> dict[str, Column]:
+    """Each rule's vote on the counts ``f``: 1 good, -1 bad, 0 abstains."""
+    words, letters = F.greatest(f["n_words"], F.lit(1)), F.greatest(f["word_chars"], F.lit(1))
     share = {
-        "symbols": f("n_symbols") / words,
-        "repetition": f("n_repeat_words") / words,
-        "lines": f("n_dup_lines") / F.greatest(f("n_lines"), F.lit(1)),
-        "capitals": f("n_capitals") / letters,
-        "prose": 1 - f("n_function") / words,
-        "marks": f("n_marks") / words,
+        "symbols": f["n_symbols"] / words,
+        "repetition": f["n_repeat_words"] / words,
+        "lines": f["n_dup_lines"] / F.greatest(f["n_lines"], F.lit(1)),
+        "capitals": f["n_capitals"] / letters,
+        "no_function_words": 1 - f["n_function"] / words,
+        "marks": f["n_marks"] / words,
     }
     return {
         name: F.when(share[name] >= bad, -1).when(share[name] <= good, 1).otherwise(0)
-        for name, (_, good, bad) in RULES.items()
+        for name, (good, bad) in RULES.items()
     }
 
 
@@ -138,61 +135,47 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 100) -> tuple[f
     return prior, weights
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``quality``: their counts, ``base_failed``, ``posterior`` and ``kept``.
+def fit_rules(counts: DataFrame) -> tuple[float, list[dict[int, float]]]:
+    """What the votes on all rows of ``counts`` (a column ``f`` of text counts) say of the rules."""
+    voted = counts.select(bind(F.col("f"), lambda f: F.struct(*[v.alias(k) for k, v in votes(f).items()])).alias("v"))
+    return estimate({tuple(r["v"]): r["count"] for r in voted.groupBy("v").count().collect()})
+
+
+def verdict(f: Column, prior: float, weights: list[dict[int, float]]) -> Column:
+    """A struct of the counts ``f``, ``base_failed``, ``posterior`` and ``kept``.
 
     A text fails outright if it has under 50 words or if over half of its words
     stand in repeated three-word windows; else it is kept if its posterior
-    probability of being good is at least one half. Null and empty texts have no
-    words and fail. An empty table gives an empty table, repeated rows are judged
-    alike, and further columns stay as they are (one named ``quality`` is replaced).
+    probability of being good is at least one half.
     """
-    voted = votes()
-    judged = with_features(docs.drop("quality")).withColumn("_v", F.struct(*[v.alias(k) for k, v in voted.items()]))
-    patterns = {tuple(r["_v"]): r["count"] for r in judged.groupBy("_v").count().collect()}
-    return _apply(judged, *estimate(patterns))
-
-
-def _apply(judged: DataFrame, prior: float, weights: list[dict[int, float]]) -> DataFrame:
     odds = F.lit(prior)
-    for name, weight in zip(RULES, weights):
-        vote = F.col(f"_v.{name}")
+    for vote, weight in zip(votes(f).values(), weights):
         odds = odds + F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(weight[0])
-    n, repeated = F.col("_f.n_words"), F.col("_f.n_repeat_words")
-    failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
+    failed = (f["n_words"] < MIN_WORDS) | (100 * f["n_repeat_words"] > MAX_REPEATED_PERCENT * f["n_words"])
     posterior = 1 / (1 + F.exp(-odds))
-    return judged.withColumn(
-        "quality",
-        F.struct(
-            "_f.*",
-            failed.alias("base_failed"),
-            posterior.alias("posterior"),
-            (~failed & (posterior >= 0.5)).alias("kept"),
-        ),
-    ).drop("_f", "_v")
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return F.struct(
+        *[f[c].alias(c) for c in names],
+        failed.alias("base_failed"),
+        (~failed & (posterior >= 0.5)).alias("kept"),
+        posterior.alias("posterior"),
+    )
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is judged good (see ``verdict``), with all their columns.
+
+    Null and empty texts have no words and go. An empty table gives an empty table,
+    repeated rows are judged alike. The texts are read twice, to fit the rules and
+    to apply them.
+    """
+    prior, weights = fit_rules(docs.select(text_counts(F.col("text")).alias("f")))
+    return docs.where(bind(text_counts(F.col("text")), lambda f: verdict(f, prior, weights))["kept"])
 
 
 def document_quality_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, posterior quality and verdict for every document."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
     work_root(spark)
-    judged = (
-        with_features(docs)
-        .drop("text")
-        .withColumn("_v", F.struct(*[v.alias(k) for k, v in votes().items()]))
-        .checkpoint()
-    )
-    patterns = {tuple(r["_v"]): r["count"] for r in judged.groupBy("_v").count().collect()}
-    return _apply(judged, *estimate(patterns)).select(
-        "doc_id",
-        *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-        "quality.base_failed",
-        "quality.kept",
-        "quality.posterior",
-    )
-
-
-def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents judged good, with their own columns."""
-    rows = docs.select(F.struct("*").alias("_row"), "text")
-    return judge_quality(rows).where("quality.kept").select("_row.*")
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    counts = docs.select("doc_id", text_counts(F.col("text")).alias("f")).checkpoint()
+    return counts.select("doc_id", verdict(F.col("f"), *fit_rules(counts)).alias("q")).select("doc_id", "q.*")
