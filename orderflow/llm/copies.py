@@ -8,8 +8,10 @@ are then aligned shingle by shingle.
 
 Within a group of texts that share a sketch not all pairs are compared. All are
 compared with one text, chosen to be the most connected of the group; it then
-leaves, and what isn't connected yet is compared with the next ones, until no
-two unconnected texts are left that haven't been compared.
+leaves, and what isn't connected yet is compared with the next ones. This ends
+when all of each group is connected or has been compared, or when a round over
+all groups finds no further copy: what is left then are texts that share a long
+passage but differ in the rest, whose pairs grow with the square of their number.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ PICKED = 6
 # So many shingles of a text are looked at, on average, for the smallest ones.
 SHORTLIST = 24
 PIVOTS = 8
+FILTER_WORD_BITS = 19
 
 _PAD = np.uint64(0x1B873593CC9E2D51)
 _NOISE = np.random.default_rng(97).integers(0, 2**63, (2, SKETCHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -127,7 +130,7 @@ def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> bool:
     return len(ends) >= least * shared
 
 
-def _text_nodes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def text_nodes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """64 bits of each text's MD5: equal for exact copies."""
     whole = data.tobytes()
     digests = b"".join(hashlib.md5(whole[a:b]).digest()[:8] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()))
@@ -139,7 +142,7 @@ def _sketch(batches):
         for first, last, data, offsets in byte_slices(batch.column(1)):
             sketches = order_sketches(*shingles(*word_hashes(data, offsets))).view(np.int64)
             listed = pa.ListArray.from_arrays(pa.array(np.arange(last - first + 1, dtype=np.int32) * SKETCHES), pa.array(sketches.ravel()))
-            node = pa.array(_text_nodes(data, offsets).view(np.int64))
+            node = pa.array(text_nodes(data, offsets).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, last - first), node, listed], ["doc_id", "node", "sketches"]
             )
@@ -153,7 +156,7 @@ def _shingles_of(wanted: np.ndarray, docs: DataFrame) -> DataFrame:
         stored, seen = LevelFilter(sent.value), set()
         for batch in batches:
             for _, _, data, offsets in byte_slices(batch.column(0)):
-                nodes = _text_nodes(data, offsets)
+                nodes = text_nodes(data, offsets)
                 chosen = [i for i in np.flatnonzero(stored.levels(nodes, 1)).tolist() if nodes[i] not in seen]
                 if not chosen:
                     continue
@@ -202,7 +205,7 @@ def copy_classes(docs: DataFrame) -> DataFrame:
     members = spark.read.parquet(f"{path}/members")
     central = members.groupBy("node").agg(F.sum("count").alias("central"))
     members = members.join(central, "node").select("sketch", "node", "central").checkpoint()
-    wanted = build_filter(central.select(F.col("node").alias("hash"), F.lit(1).alias("level")))
+    wanted = build_filter(central.select(F.col("node").alias("hash"), F.lit(1).alias("level")), FILTER_WORD_BITS)
     _shingles_of(wanted, docs).write.parquet(f"{path}/shingles")
     shingled = spark.read.parquet(f"{path}/shingles")
 
@@ -232,6 +235,8 @@ def copy_classes(docs: DataFrame) -> DataFrame:
             .mapInArrow(_verify, "a long, b long")
             .checkpoint()
         )
+        if links is not None and found.isEmpty():
+            break
         links = found if links is None else links.union(found)
         labels = connect(links)
         # A text that all others of its group were compared with leaves the group, and so do groups of one class.

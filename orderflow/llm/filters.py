@@ -3,7 +3,7 @@
 A hash stored with level q answers the probes 1 to q, so a count can be kept as
 its logarithm: repeated probes find it again. The filter is built in slices by
 the first bits of the hashes, so no task and no message holds more than a slice,
-and the whole has ``8 << WORD_BITS`` bytes however many hashes go in. It never
+and the whole has ``8 << word_bits`` bytes however many hashes go in. It never
 misses a stored hash; a fuller filter only gives more false hits.
 """
 
@@ -20,14 +20,13 @@ from orderflow.session import ship_code
 WORD_BITS = 22
 SLICE_BITS = 6
 MOST_LEVELS = 40
-_INNER = WORD_BITS - SLICE_BITS
 
 
-def _place(hashes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+def _place(hashes: np.ndarray, level: int, inner: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit word of the filter and the four bits in it that stand for a hash at a level."""
-    upper = (hashes >> np.uint64(64 - SLICE_BITS)) << np.uint64(_INNER)
+    upper = (hashes >> np.uint64(64 - SLICE_BITS)) << np.uint64(inner)
     spread = mix(hashes + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64))
-    word = upper | (spread >> np.uint64(64 - _INNER))
+    word = upper | (spread >> np.uint64(64 - inner))
     bits = np.zeros(len(hashes), dtype=np.uint64)
     for at in (0, 6, 12, 18):
         bits |= np.uint64(1) << ((spread >> np.uint64(at)) & np.uint64(63))
@@ -39,13 +38,14 @@ class LevelFilter:
 
     def __init__(self, words: np.ndarray):
         self.words = words
+        self.inner = len(words).bit_length() - 1 - SLICE_BITS
 
     def levels(self, hashes: np.ndarray, most: int = MOST_LEVELS) -> np.ndarray:
         """How many probes in a row each hash answers, 0 if it isn't stored."""
         found = np.zeros(len(hashes), dtype=np.int64)
         left = np.arange(len(hashes))
         for level in range(most):
-            word, bits = _place(hashes[left], level)
+            word, bits = _place(hashes[left], level, self.inner)
             left = left[(self.words[word] & bits) == bits]
             if not len(left):
                 break
@@ -53,9 +53,10 @@ class LevelFilter:
         return found
 
 
-def build_filter(rows: DataFrame) -> np.ndarray:
+def build_filter(rows: DataFrame, word_bits: int = WORD_BITS) -> np.ndarray:
     """The words of a filter over ``rows`` (``hash`` long, ``level`` int, 1 at least)."""
     ship_code()
+    inner = word_bits - SLICE_BITS
 
     def fill(batches):
         slices = {}
@@ -63,12 +64,12 @@ def build_filter(rows: DataFrame) -> np.ndarray:
             hashes = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             levels = batch.column(1).to_numpy(zero_copy_only=False)
             for level in range(min(int(levels.max(initial=0)), MOST_LEVELS)):
-                word, bits = _place(hashes[levels > level], level)
-                part = word >> _INNER
+                word, bits = _place(hashes[levels > level], level, inner)
+                part = word >> inner
                 for s in np.unique(part).tolist():
-                    own = slices.setdefault(s, np.zeros(1 << _INNER, dtype=np.uint64))
+                    own = slices.setdefault(s, np.zeros(1 << inner, dtype=np.uint64))
                     chosen = part == s
-                    np.bitwise_or.at(own, word[chosen] & ((1 << _INNER) - 1), bits[chosen])
+                    np.bitwise_or.at(own, word[chosen] & ((1 << inner) - 1), bits[chosen])
         for s, own in slices.items():
             yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["s", "words"])
 
@@ -78,8 +79,8 @@ def build_filter(rows: DataFrame) -> np.ndarray:
         .select("hash", F.col("level").cast("int").alias("level"))
         .mapInArrow(fill, "s int, words binary")
     )
-    words = np.zeros(1 << WORD_BITS, dtype=np.uint64)
+    words = np.zeros(1 << word_bits, dtype=np.uint64)
     for r in parts.collect():
         own = np.frombuffer(bytes(r["words"]), dtype=np.uint64)
-        words[r["s"] << _INNER : (r["s"] + 1) << _INNER] |= own
+        words[r["s"] << inner : (r["s"] + 1) << inner] |= own
     return words

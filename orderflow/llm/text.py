@@ -6,7 +6,7 @@ however many rows a batch has; a longer text makes a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,3 +86,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers[:-1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
+
+
+def substring_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function (firsts, lasts) that gives 64-bit hashes of substrings of ``data``, ``lasts`` exclusive."""
+    powers, inverses = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[:-1], out=sums[1:])
+    return lambda first, last: mix((sums[last] - sums[first]) * inverses[first])
