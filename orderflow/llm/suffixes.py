@@ -88,17 +88,24 @@ def suffix_array(text: np.ndarray, prefix_hashes, depth: int) -> np.ndarray:
     ends = np.full(n, n, dtype=np.int64)
     ends[leftmost[:-1]] = leftmost[1:] + 1
     hashes = prefix_hashes(ordered, np.minimum(ends[ordered], n))
+    at = np.arange(len(ordered))
     name = np.empty(n, dtype=np.int64)
-    name[ordered] = np.cumsum(np.concatenate([[1], hashes[1:] != hashes[:-1]]))
-    names = name[leftmost]
+    name[ordered] = 1 + np.maximum.accumulate(np.where(np.concatenate([[True], hashes[1:] != hashes[:-1]]), at, 0))
+    # A name is one more than the number of smaller ones, so ties are settled without renaming the rest.
+    names = np.append(name[leftmost], 0)
+    tied = np.flatnonzero(np.bincount(names)[names[:-1]] > 1)
     span = 1
     # A name spans two bytes at least.
-    while span * 2 < depth and names.max() < len(names):
-        following = np.concatenate([names[span:], np.zeros(min(span, len(names)), dtype=np.int64)])[: len(names)]
-        pair = names * (len(names) + 1) + following
+    while span * 2 < depth and len(tied):
+        pair = names[tied] * (len(names) + 1) + names[np.minimum(tied + span, len(names) - 1)]
         order = np.argsort(pair, kind="stable")
-        ranked = np.cumsum(np.concatenate([[1], pair[order][1:] != pair[order][:-1]]))
-        names = np.empty_like(names)
-        names[order] = ranked
+        tied, pair = tied[order], pair[order]
+        at, own = np.arange(len(tied)), names[tied]
+        new = np.concatenate([[True], pair[1:] != pair[:-1]])
+        run = np.maximum.accumulate(np.where(new, at, 0))
+        group = np.maximum.accumulate(np.where(np.concatenate([[True], own[1:] != own[:-1]]), at, 0))
+        names[tied] = own + run - group
+        tied = tied[~(new & np.append(new[1:], True))]
         span *= 2
+    names = names[:-1]
     return _sweep(text, smaller, leftmost[np.argsort(names, kind="stable")])
