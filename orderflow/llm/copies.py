@@ -222,10 +222,15 @@ def copy_classes(docs: DataFrame) -> DataFrame:
             named = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         else:
             marked, named = marked.withColumn("pivot_label", F.col("pivot")), members.withColumn("label", F.col("node"))
+        # A text meets the same pivot in many groups: its pivots are gathered before pairs are made.
+        lists = marked.groupBy("sketch").agg(F.collect_list(F.struct("pivot", "pivot_label")).alias("pivots"))
+        near = named.join(lists, "sketch").groupBy("node", "label").agg(
+            F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots")
+        )
         pairs = (
-            named.join(marked, "sketch")
-            .where("label <> pivot_label")
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+            near.select("node", "label", F.explode("pivots").alias("p"))
+            .where("label <> p.pivot_label")
+            .select(F.least("node", "p.pivot").alias("a"), F.greatest("node", "p.pivot").alias("b"))
             .distinct()
         )
         found = (

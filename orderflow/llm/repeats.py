@@ -1,7 +1,7 @@
 """Removing byte strings that a corpus holds more than once, with suffix arrays.
 
 Two equal strings of 200 bytes hold the same anchor: the 64-byte window with the
-smallest hash among all windows inside them. So the surroundings of equal anchors,
+smallest hash among all windows inside them. So the runs of strings with equal anchors,
 brought together by Spark, hold all repeated strings, and each task sorts the
 suffixes of the surroundings that it got. Neighbours in a suffix array with a
 common prefix of 200 bytes or more are repeats.
@@ -38,27 +38,38 @@ def _window_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, hashed) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the anchors of all 200-byte strings that lie within one text."""
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, hashed) -> tuple[np.ndarray, ...]:
+    """First bytes, last bytes (exclusive) and hashes of the runs of strings that share an anchor.
+
+    The 200-byte strings within one text are taken in order; consecutive ones with
+    the same anchor form a run, which spans them all. The hashes of all 64-byte
+    windows come last.
+    """
+    none = np.empty(0, np.int64)
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    width = LENGTH - ANCHOR + 1
+        return none, none, none.view(np.uint64), none.view(np.uint64)
     at = np.arange(len(data) - ANCHOR + 1)
-    hashes = np.minimum(hashed(at, at + ANCHOR), _NONE - np.uint64(1))
-    least = _window_least(hashes, width)
+    windows = hashed(at, at + ANCHOR)
+    least = _window_least(windows, LENGTH - ANCHOR + 1)
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
-    # The complement turns the maximum over all strings that hold a window into a minimum.
-    flipped = np.where(np.arange(len(least)) + LENGTH <= ends, ~least, _NONE)
-    edge = np.full(width - 1, _NONE)
-    chosen = np.flatnonzero(~_window_least(np.concatenate([edge, flipped, edge]), width) == hashes)
-    return chosen, hashes[chosen]
+    inside = np.append(np.arange(len(least)) + LENGTH <= ends, False)
+    change = np.append(least[1:] != least[:-1], True)
+    first = np.flatnonzero(inside[:-1] & np.concatenate([[True], change[:-1] | ~inside[:-2]]))
+    last = np.flatnonzero(inside[:-1] & (change | ~inside[1:]))
+    return first, last + LENGTH, least[first], windows
 
 
 def _count(batches):
     for batch in batches:
-        for _, _, data, offsets in byte_slices(batch.column(0), 4 << 20):
-            _, hashes = anchors(data, offsets, substring_hashes(data))
-            hashes, n = np.unique(hashes, return_counts=True)
+        for _, _, data, offsets in byte_slices(batch.column(0)):
+            first, last, hashes, windows = anchored_runs(data, offsets, substring_hashes(data))
+            if not len(first):
+                continue
+            # A text that repeats itself at short distance has an anchor twice in one run.
+            sizes = last - first - ANCHOR + 1
+            begins = np.cumsum(sizes) - sizes
+            same = windows[np.arange(sizes.sum()) + np.repeat(first - begins, sizes)] == np.repeat(hashes, sizes)
+            n = np.add.reduceat(same, begins, dtype=np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
 
@@ -73,15 +84,13 @@ def _surroundings(sent):
         for batch in batches:
             for _, _, data, offsets in byte_slices(batch.column(0)):
                 hashed = substring_hashes(data)
-                at, hashes = anchors(data, offsets, hashed)
+                first, last, hashes, _ = anchored_runs(data, offsets, hashed)
                 wanted = stored.levels(hashes, 1) > 0
-                at, hashes = at[wanted], hashes[wanted]
-                if not len(at):
+                first, last, hashes = first[wanted], last[wanted], hashes[wanted]
+                if not len(first):
                     continue
-                text = np.searchsorted(offsets, at, side="right") - 1
-                first = np.maximum(offsets[text], at - (LENGTH - ANCHOR))
-                last = np.minimum(offsets[text + 1], at + LENGTH)
-                around = mix(hashed(first, last) + (at - first).astype(np.uint64) * np.uint64(0xD1342543DE82EF95) + hashes)
+                text = np.searchsorted(offsets, first, side="right") - 1
+                around = mix(hashed(first, last) + (last - first).astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
                 whole, own = data.tobytes(), []
                 for key, a, b in zip(around.tolist(), first.tolist(), last.tolist()):
                     own.append(None if key in seen else whole[a:b])
