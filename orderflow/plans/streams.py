@@ -25,7 +25,7 @@ from orderflow.sources import encode
 from orderflow.sources.tables import stream_log
 from orderflow.streaming import jobs
 from orderflow.streaming.merge import live_rows, merge_latest
-from orderflow.streaming.runner import JobDirs, end_input, job_dirs, run_available
+from orderflow.streaming.runner import JobDirs, close_run, end_input, job_dirs, run_available
 
 Sources = dict[str, str] | None
 
@@ -52,6 +52,7 @@ def _run(
     if finish and bounded_state:
         end_input(spark, dirs)
         run_available(writer(), dirs, sink)
+        close_run(spark, dirs)
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
@@ -503,6 +504,7 @@ def stream_available_stock(
     if finish:
         end_input(spark, dirs)
         _foreach_batch_run(spark, dirs, build(), handle)
+        close_run(spark, dirs)
     table = live_rows(spark, target)
     return table.select(
         "product", "stock", "reserved", (F.col("stock") - F.col("reserved")).alias("available")

@@ -49,20 +49,44 @@ class JobDirs:
     def control(self) -> str:
         return os.path.join(self.root, "control")
 
+    @property
+    def closed(self) -> str:
+        return os.path.join(self.root, "closed")
+
     def sink(self, name: str = "sink") -> str:
         return os.path.join(self.root, name)
 
 
+def _is_table(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema(CONTROL_SCHEMA).parquet(path).limit(0).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def job_dirs(spark: SparkSession, name: str, root: str | None = None) -> JobDirs:
-    """Folders for a run: ``root`` names the run (the same root resumes it), else a fresh one."""
+    """Folders for a run: ``root`` names the run (the same root resumes it), else a fresh one.
+
+    A run whose input was declared ended and flushed takes no more data: its
+    watermark is past everything, so new records would be lost. Resuming it is an
+    error; a run that stopped during the flush can still complete it.
+    """
     dirs = JobDirs(root or fresh_dir(spark, name))
-    try:
-        spark.read.schema(CONTROL_SCHEMA).parquet(dirs.control).limit(0).collect()
-    except AnalysisException:
+    if _is_table(spark, dirs.closed):
+        raise ValueError(f"the run in {dirs.root} is finished; start a new one, or run with finish=False to add data later")
+    if not _is_table(spark, dirs.control):
         spark.createDataFrame([], CONTROL_SCHEMA).write.mode("overwrite").parquet(dirs.control)
     return dirs
 
 
+def close_run(spark: SparkSession, dirs: JobDirs) -> None:
+    """Record that the end-of-input flush is complete."""
+    spark.createDataFrame([], CONTROL_SCHEMA).write.parquet(dirs.closed)
+
+
 def use_rocksdb(spark: SparkSession) -> None:
     """Keyed state lives in RocksDB (required by the stateful processors)."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -108,10 +132,3 @@ def run_available(writer: DataStreamWriter, dirs: JobDirs, path: str | None = No
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
     return query
-
-
-def run_to_end(writer_factory, dirs: JobDirs, spark: SparkSession, path: str | None = None) -> None:
-    """Run a bounded input to its end: all data, then the end-of-input flush."""
-    run_available(writer_factory(), dirs, path)
-    end_input(spark, dirs)
-    run_available(writer_factory(), dirs, path)

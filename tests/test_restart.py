@@ -50,3 +50,10 @@ def test_resume_after_stop(spark, small, name):
         result = stream_job(spark, small, root=root, sources=sources, finish=last)
     assert_same_frames(result, batch_job(spark, small))
 
+
+
+def test_finished_run_takes_no_more_data(spark, small):
+    root = fresh_dir(spark, "finished")
+    streams.fraud_check_job(spark, small, root=root)
+    with pytest.raises(ValueError, match="finished"):
+        streams.fraud_check_job(spark, small, root=root)
