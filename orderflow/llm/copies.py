@@ -224,12 +224,12 @@ def copy_classes(docs: DataFrame) -> DataFrame:
             marked, named = marked.withColumn("pivot_label", F.col("pivot")), members.withColumn("label", F.col("node"))
         # A text meets the same pivot in many groups: its pivots are gathered before pairs are made.
         lists = marked.groupBy("sketch").agg(F.collect_list(F.struct("pivot", "pivot_label")).alias("pivots"))
-        near = named.join(lists, "sketch").groupBy("node", "label").agg(
-            F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots")
-        )
+        # Those of its own class are left out first, as there is nothing more to learn from them.
+        others = F.filter("pivots", lambda p: p["pivot_label"] != F.col("label")).alias("pivots")
+        near = named.join(lists, "sketch").select("node", "label", others).where(F.size("pivots") > 0)
+        near = near.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots"))
         pairs = (
-            near.select("node", "label", F.explode("pivots").alias("p"))
-            .where("label <> p.pivot_label")
+            near.select("node", F.explode("pivots").alias("p"))
             .select(F.least("node", "p.pivot").alias("a"), F.greatest("node", "p.pivot").alias("b"))
             .distinct()
         )
