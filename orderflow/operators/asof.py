@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import time_bucket
 from orderflow.operators.scan import Running, running
 
-DEFAULT_CHUNK = "1 hour"
+DEFAULT_CHUNK = "1 day"
 
 
 def asof_join(

@@ -134,7 +134,8 @@ def orders_with_stock(orders: DataFrame, stock_log: DataFrame) -> DataFrame:
 
 
 def orders_with_stock_report(orders: DataFrame, stock_log: DataFrame) -> DataFrame:
-    return orders_with_stock(orders, stock_log).select(
+    needed = orders.select("seq", "id", "state", "product", "quantity", "ts")
+    return orders_with_stock(needed, stock_log).select(
         F.col("seq").alias("order_seq"),
         F.col("id").alias("order_id"),
         "product",
@@ -210,7 +211,8 @@ def reserve_stock(with_stock: DataFrame, order: list[str] | None = None, keep: l
 
 def inventory_check(orders: DataFrame, stock_log: DataFrame) -> DataFrame:
     """The reservation over every CREATED order with a stock level in force."""
-    with_stock = orders_with_stock(orders, stock_log).withColumnRenamed("seq", "order_seq").withColumnRenamed(
+    needed = orders.select("seq", "id", "state", "product", "quantity", "ts")
+    with_stock = orders_with_stock(needed, stock_log).withColumnRenamed("seq", "order_seq").withColumnRenamed(
         "id", "order_id"
     )
     return reserve_stock(with_stock)
@@ -218,7 +220,12 @@ def inventory_check(orders: DataFrame, stock_log: DataFrame) -> DataFrame:
 
 def inventory_verdicts(orders: DataFrame, stock_log: DataFrame) -> DataFrame:
     """One INVENTORY_CHECK verdict per CREATED order with a stock level in force."""
-    return inventory_check(orders, stock_log).select(
+    return reservation_verdicts(inventory_check(orders, stock_log))
+
+
+def reservation_verdicts(reservations: DataFrame) -> DataFrame:
+    """The output of ``inventory_check`` as INVENTORY_CHECK verdicts."""
+    return reservations.select(
         "order_seq",
         "order_id",
         "product",

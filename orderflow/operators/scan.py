@@ -67,8 +67,8 @@ def running(
 
     ``bucket`` must be non-decreasing along ``order`` within a key; rows with the
     same key and bucket form one chunk. Passing the name of an existing column
-    lets consecutive scans over the same chunks reuse one shuffle. ``order`` should be a total order (ties
-    only between identical rows).
+    lets consecutive scans over the same chunks reuse one shuffle. Keys and buckets must not be null.
+    ``order`` should be a total order (ties only between identical rows).
     """
     tag = "__run"
     if isinstance(bucket, str) and bucket in df.columns:
@@ -118,9 +118,9 @@ def running(
         *[_over(a.kind, F.col(f"{tag}_tot_{a.name}"), w_chunks).alias(carry_cols[a.name]) for a in aggregates],
     )
 
-    # Null-safe on every part: null keys form a key of their own, as in the windows.
+    # Plain equality fits the partitioning that the windows left, so the rows stay where they are.
     renamed = carries.select(*[F.col(c).alias(f"{tag}_r_{c}") for c in part], *carry_cols.values())
-    cond = [local[c].eqNullSafe(renamed[f"{tag}_r_{c}"]) for c in part]
+    cond = [local[c] == renamed[f"{tag}_r_{c}"] for c in part]
     joined = local.join(renamed, on=cond, how="inner")
     out = joined.select(
         *[local[c] for c in df.columns],

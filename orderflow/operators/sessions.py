@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import interval_micros, micros, time_bucket
 
 # Width of the chunks a key's rows are cut into for the scans.
-DEFAULT_CHUNK = "1 hour"
+DEFAULT_CHUNK = "1 day"
 
 
 def assign_sessions(
@@ -35,7 +35,7 @@ def assign_sessions(
 ) -> DataFrame:
     """Add ``start_col`` (first time of the row's session) and running ``sums``.
 
-    ``order`` must begin with ``ts``. ``sums`` maps output names to expressions
+    Keys and ``ts`` must not be null. ``order`` must begin with ``ts``. ``sums`` maps output names to expressions
     summed over the session's rows up to and including the current one.
 
     One pass over the rows, shuffled once by ``(key, chunk)``: within a chunk,
@@ -100,7 +100,7 @@ def assign_sessions(
         "__s0_start",
         *[f"__carry_{loc[n]}" for n in sums],
     )
-    cond = [rows[c].eqNullSafe(carried[f"__r_{c}"]) for c in keys_b]
+    cond = [rows[c] == carried[f"__r_{c}"] for c in keys_b]
     joined = rows.join(carried, cond, "inner")
     in_first = F.col("__seg") == 0
     out = [

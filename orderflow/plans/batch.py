@@ -5,6 +5,10 @@ Each job takes a session and the folder holding the Parquet tables
 ``validation_log``, ``record_log``) and returns the result as a DataFrame; the
 callers decide whether to show, write or stream it. All of them read whole
 tables and let Catalyst push filters and projections into the scans.
+
+Jobs that take a ``log_dir`` append what they publish to logs below it, one new
+batch for each run, and return the rows as written. Without it they use a new
+folder below the session's working folder.
 """
 
 from __future__ import annotations
@@ -17,7 +21,9 @@ from orderflow.operators import checks, decisions, enrich
 from orderflow.operators.lateness import drop_late, late_records
 from orderflow.operators.latest import customers_latest as _customers_latest
 from orderflow.operators.latest import stock_latest as _stock_latest
+from orderflow.session import fresh_dir
 from orderflow.sources import encode, records
+from orderflow.sources.encode import append_log
 from orderflow.sources.tables import read_log
 
 
@@ -33,6 +39,10 @@ def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _customers_latest(read_log(spark, tables_dir, "customer_log"))
 
 
+def _logs(spark: SparkSession, log_dir: str | None) -> str:
+    return log_dir or fresh_dir(spark, "logs")
+
+
 # -- current tables ---------------------------------------------------------
 
 
@@ -114,17 +124,38 @@ def order_validations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _verdicts(_orders(spark, tables_dir), _stock(spark, tables_dir))
 
 
-def order_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole validation flow: checks, their union, the PASS quorum, VALIDATED orders."""
-    orders, stock = _orders(spark, tables_dir), _stock(spark, tables_dir)
-    return decisions.decisions(_verdicts(orders, stock), orders)
+def _logged_verdicts(spark: SparkSession, tables_dir: str, logs: str) -> DataFrame:
+    """The verdicts of the three checks, read back from the ``validation_log`` they were appended to.
+
+    The reservation runs once: it is written to ``reservation_log``, and the verdicts and
+    the ledger of reserved units (``reserved_stock``) both come from there.
+    """
+    orders = _orders(spark, tables_dir)
+    reservations = append_log(checks.inventory_check(orders, _stock(spark, tables_dir)), f"{logs}/reservation_log")
+    append_log(checks.reserved_stock(reservations), f"{logs}/reserved_stock")
+    verdicts = decisions.order_validations(
+        checks.details_verdicts(orders), checks.fraud_verdicts(orders), checks.reservation_verdicts(reservations)
+    )
+    return append_log(verdicts, f"{logs}/validation_log")
+
+
+def order_decision(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The whole validation flow: checks, their union, the PASS quorum, VALIDATED orders.
+
+    Appends to ``validation_log``, ``reservation_log``, ``reserved_stock`` and, with the
+    VALIDATED orders, ``order_log``.
+    """
+    logs = _logs(spark, log_dir)
+    verdicts = _logged_verdicts(spark, tables_dir, logs)
+    return append_log(decisions.decisions(verdicts, _orders(spark, tables_dir)), f"{logs}/order_log")
 
 
-def order_decisions_with_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_decisions_with_failures(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """The flow with the failure branch: VALIDATED orders plus one FAILED record per failing id."""
-    orders, stock = _orders(spark, tables_dir), _stock(spark, tables_dir)
-    verdicts = _verdicts(orders, stock)
-    return decisions.decisions(verdicts, orders).unionByName(decisions.decision_failures(verdicts, orders))
+    logs, orders = _logs(spark, log_dir), _orders(spark, tables_dir)
+    verdicts = _logged_verdicts(spark, tables_dir, logs)
+    decided = decisions.decisions(verdicts, orders).unionByName(decisions.decision_failures(verdicts, orders))
+    return append_log(decided, f"{logs}/order_log")
 
 
 def validation_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,25 +226,31 @@ def _order_stream_with_decisions(orders: DataFrame, validated: DataFrame) -> Dat
     return submitted.unionByName(fed_back)
 
 
-def enrichment_after_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enrichment over the order log including the fed-back VALIDATED copies."""
-    orders, stock = _orders(spark, tables_dir), _stock(spark, tables_dir)
-    stream = _order_stream_with_decisions(orders, decisions.decisions(_verdicts(orders, stock), orders))
+def enrichment_after_decisions(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Enrichment over the order log including the fed-back VALIDATED copies, appended to ``enriched_order_log``."""
+    logs = _logs(spark, log_dir)
+    stream = _order_stream_with_decisions(_orders(spark, tables_dir), order_decision(spark, tables_dir, logs))
     enriched = enrich.enrich_orders(stream, _customers(spark, tables_dir), extra=["origin", "fired_by_seq", "fired_by_check"])
-    return enriched.select(
+    rows = enriched.select(
         "origin", "order_seq", "fired_by_seq", "fired_by_check", "id", "customer_id", "customer_level"
     )
+    return append_log(rows, f"{logs}/enriched_order_log")
 
 
-def notification_after_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Notifications over the order log including the fed-back VALIDATED copies."""
-    orders, stock = _orders(spark, tables_dir), _stock(spark, tables_dir)
-    stream = _order_stream_with_decisions(orders, decisions.decisions(_verdicts(orders, stock), orders))
+def notification_after_decisions(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Notifications over the order log including the fed-back VALIDATED copies, written to ``outbox``.
+
+    A run that names its ``batch`` can write it only once, so nobody is notified twice.
+    """
+    logs = _logs(spark, log_dir)
+    stream = _order_stream_with_decisions(_orders(spark, tables_dir), order_decision(spark, tables_dir, logs))
     pairs = enrich.payment_pairs(
         stream, read_log(spark, tables_dir, "payment_log"), extra=["origin", "fired_by_seq", "fired_by_check"]
     )
     rows = enrich.with_customer(pairs.where(F.col("customer_id").isNotNull()), _customers(spark, tables_dir), ["email"])
-    return rows.select(
+    notes = rows.select(
         "origin",
         "order_seq",
         "fired_by_seq",
@@ -225,6 +262,7 @@ def notification_after_decisions(spark: SparkSession, tables_dir: str) -> DataFr
         "amount",
         "ts",
     )
+    return append_log(notes, f"{logs}/outbox", batch)
 
 
 # -- late records -----------------------------------------------------------
@@ -270,62 +308,70 @@ def orders_with_payments_on_time(spark: SparkSession, tables_dir: str) -> DataFr
 # -- the record log ---------------------------------------------------------
 
 
-def submit_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def submit_orders(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """Order rows encoded as keyed records of the orders topic."""
-    return encode.encode_orders(_orders(spark, tables_dir))
+    return append_log(encode.encode_orders(_orders(spark, tables_dir)), f"{_logs(spark, log_dir)}/{S.TOPIC_ORDERS}")
 
 
-def submit_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encode.encode_payments(read_log(spark, tables_dir, "payment_log"))
+def submit_payments(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return append_log(encode.encode_payments(read_log(spark, tables_dir, "payment_log")), f"{_logs(spark, log_dir)}/{S.TOPIC_PAYMENTS}")
 
 
-def submit_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encode.encode_customers(read_log(spark, tables_dir, "customer_log"))
+def submit_customers(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return append_log(encode.encode_customers(read_log(spark, tables_dir, "customer_log")), f"{_logs(spark, log_dir)}/{S.TOPIC_CUSTOMERS}")
 
 
-def submit_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encode.encode_stock(_stock(spark, tables_dir))
+def submit_stock(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return append_log(encode.encode_stock(_stock(spark, tables_dir)), f"{_logs(spark, log_dir)}/{S.TOPIC_INVENTORY}")
 
 
-def encode_validation_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encode.encode_validations(order_validations(spark, tables_dir))
+def encode_validation_records(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return append_log(encode.encode_validations(order_validations(spark, tables_dir)), f"{_logs(spark, log_dir)}/{S.TOPIC_VALIDATIONS}")
 
 
-def encode_enriched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return encode.encode_enriched(enrichment(spark, tables_dir))
+def encode_enriched_records(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return append_log(encode.encode_enriched(enrichment(spark, tables_dir)), f"{_logs(spark, log_dir)}/{S.TOPIC_ORDERS_ENRICHED}")
 
 
 def _record_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log(spark, tables_dir, "record_log")
 
 
-def decode_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.decode(_record_log(spark, tables_dir), S.TOPIC_ORDERS)
+def _decoded(spark: SparkSession, tables_dir: str, topic: str, logs: str) -> DataFrame:
+    """The good records of ``topic``; the others are appended to ``quarantine`` with their place and fault."""
+    log = _record_log(spark, tables_dir)
+    append_log(records.quarantine(log, topic), f"{logs}/quarantine")
+    return records.decode(log, topic)
+
 
+def decode_orders(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return _decoded(spark, tables_dir, S.TOPIC_ORDERS, _logs(spark, log_dir))
 
-def decode_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.decode(_record_log(spark, tables_dir), S.TOPIC_PAYMENTS)
 
+def decode_payments(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return _decoded(spark, tables_dir, S.TOPIC_PAYMENTS, _logs(spark, log_dir))
 
-def decode_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.decode(_record_log(spark, tables_dir), S.TOPIC_CUSTOMERS)
 
+def decode_customers(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return _decoded(spark, tables_dir, S.TOPIC_CUSTOMERS, _logs(spark, log_dir))
 
-def decode_validations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.decode(_record_log(spark, tables_dir), S.TOPIC_VALIDATIONS)
 
+def decode_validations(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return _decoded(spark, tables_dir, S.TOPIC_VALIDATIONS, _logs(spark, log_dir))
 
-def decode_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.decode(_record_log(spark, tables_dir), S.TOPIC_INVENTORY)
 
+def decode_stock(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    return _decoded(spark, tables_dir, S.TOPIC_INVENTORY, _logs(spark, log_dir))
 
-def record_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.rejects(_record_log(spark, tables_dir))
 
+def record_log_rejects(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Every record that no decoder accepts, appended to ``quarantine``."""
+    return append_log(records.rejects(_record_log(spark, tables_dir)), f"{_logs(spark, log_dir)}/quarantine")
 
-def record_log_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def record_log_checks(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """The three checks straight on the raw record log, in (ts, partition, offset) order."""
-    log = _record_log(spark, tables_dir)
-    orders = records.decode(log, S.TOPIC_ORDERS).withColumnRenamed("id", "order_id")
-    stock = records.decode(log, S.TOPIC_INVENTORY)
+    logs = _logs(spark, log_dir)
+    orders = _decoded(spark, tables_dir, S.TOPIC_ORDERS, logs).withColumnRenamed("id", "order_id")
+    stock = _decoded(spark, tables_dir, S.TOPIC_INVENTORY, logs)
     return checks.raw_log_verdicts(orders, stock)

@@ -417,7 +417,9 @@ OUTBOX = (
 def _outbox(spark: SparkSession, outbox: str, cols: list[str]) -> DataFrame:
     try:
         return spark.read.parquet(outbox).select(*cols)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], OUTBOX).select(*cols)
 
 

@@ -9,6 +9,8 @@ input row becomes one record.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +104,13 @@ def encode_enriched(enriched: DataFrame) -> DataFrame:
     )
 
 
-def append_log(records: DataFrame, path: str) -> None:
-    """Append records to a log folder (Parquet files, one folder per topic)."""
-    records.write.mode("append").partitionBy("topic").parquet(path)
+def append_log(rows: DataFrame, path: str, batch: str | None = None) -> DataFrame:
+    """Append ``rows`` to the log folder ``path`` as one new batch; returns the batch as written.
+
+    A batch is a folder of its own, so readers of ``path`` see a ``batch`` column. A
+    batch that has a name can be written only once: writing it again raises an error,
+    so a repeated run can't append its rows twice.
+    """
+    target = f"{path}/batch={batch or uuid.uuid4().hex}"
+    rows.write.parquet(target)
+    return rows.sparkSession.read.parquet(target)

@@ -28,11 +28,24 @@ CUSTOMER_JSON = "id long, firstName string, lastName string, email string, addre
 VALIDATION_JSON = "orderId string, checkType string, validationResult string"
 
 
-def _json(value: Column, ddl: str) -> tuple[Column, Column, Column]:
-    """(parsed struct, object keys, text) of a UTF-8 JSON value."""
+def _json(value: Column, ddl: str) -> tuple[Column, Column, list[tuple[Column, str]]]:
+    """(parsed struct, object keys, faults) of a UTF-8 JSON value.
+
+    The faults are those that parsing by schema forgives: text after the object, and
+    numbers, booleans, arrays or objects in place of text.
+    """
     text = utf8(value)
     parsed = F.from_json(text, f"{ddl}, {_CORRUPT} string", _OPTIONS)
-    return parsed, F.json_object_keys(text), text
+    # Text after the object would have to close both brackets to go unnoticed.
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    faults = [(in_array.isNull() | in_object.isNull(), "malformed JSON: text after the object")]
+    names = [field.split()[0] for field in ddl.split(", ") if field.endswith(" string")]
+    typed = F.from_json(text, ", ".join(f"{name} variant" for name in names))
+    for name in names:
+        is_text = F.schema_of_variant(typed.getField(name)).isin("STRING", "VOID")
+        faults.append((~F.coalesce(is_text, F.lit(True)), f"field {name} is not text"))
+    return parsed, F.json_object_keys(text), faults
 
 
 def _first_fault(checks: list[tuple[Column, str]]) -> Column:
@@ -43,11 +56,12 @@ def _first_fault(checks: list[tuple[Column, str]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def _json_faults(value: Column, parsed: Column, keys: Column) -> list[tuple[Column, str]]:
+def _json_faults(value: Column, parsed: Column, keys: Column, faults: list[tuple[Column, str]]) -> list[tuple[Column, str]]:
     return [
         (value.isNull(), "null value"),
         (keys.isNull(), "malformed JSON: not a complete JSON object"),
         (parsed.getField(_CORRUPT).isNotNull(), "malformed JSON: field of the wrong type"),
+        *faults,
     ]
 
 
@@ -68,9 +82,9 @@ def _enum(c: Column, domain: tuple[str, ...], what: str, allow_null: bool = Fals
 
 
 def order_fields() -> tuple[dict[str, Column], Column]:
-    parsed, keys, _ = _json(F.col("value"), ORDER_JSON)
+    parsed, keys, faults = _json(F.col("value"), ORDER_JSON)
     fields = ["id", "customerId", "state", "product", "quantity", "price"]
-    checks = _json_faults(F.col("value"), parsed, keys) + _missing(parsed, keys, fields, allow_null=False)
+    checks = _json_faults(F.col("value"), parsed, keys, faults) + _missing(parsed, keys, fields, allow_null=False)
     checks.append(_enum(parsed.getField("state"), S.ORDER_STATES, "state"))
     checks.append(_enum(parsed.getField("product"), S.PRODUCTS, "product"))
     cols = {
@@ -85,9 +99,9 @@ def order_fields() -> tuple[dict[str, Column], Column]:
 
 
 def payment_fields() -> tuple[dict[str, Column], Column]:
-    parsed, keys, _ = _json(F.col("value"), PAYMENT_JSON)
+    parsed, keys, faults = _json(F.col("value"), PAYMENT_JSON)
     fields = ["id", "orderId", "ccy", "amount"]
-    checks = _json_faults(F.col("value"), parsed, keys) + _missing(parsed, keys, fields, allow_null=False)
+    checks = _json_faults(F.col("value"), parsed, keys, faults) + _missing(parsed, keys, fields, allow_null=False)
     cols = {
         "id": parsed.getField("id"),
         "order_id": parsed.getField("orderId"),
@@ -98,8 +112,8 @@ def payment_fields() -> tuple[dict[str, Column], Column]:
 
 
 def validation_fields() -> tuple[dict[str, Column], Column]:
-    parsed, keys, _ = _json(F.col("value"), VALIDATION_JSON)
-    checks = _json_faults(F.col("value"), parsed, keys)
+    parsed, keys, faults = _json(F.col("value"), VALIDATION_JSON)
+    checks = _json_faults(F.col("value"), parsed, keys, faults)
     checks.append(_enum(parsed.getField("checkType"), S.CHECK_TYPES, "check type", allow_null=True))
     checks.append(_enum(parsed.getField("validationResult"), S.CHECK_RESULTS, "check result", allow_null=True))
     cols = {
@@ -121,11 +135,11 @@ def customer_key() -> Column:
 
 
 def customer_fields() -> tuple[dict[str, Column], Column]:
-    parsed, keys, _ = _json(F.col("value"), CUSTOMER_JSON)
+    parsed, keys, faults = _json(F.col("value"), CUSTOMER_JSON)
     key_id = customer_key()
     tomb = F.col("value").isNull()
     fields = ["id", "firstName", "lastName", "email", "address", "level"]
-    value_checks = _json_faults(F.col("value"), parsed, keys)[1:] + _missing(parsed, keys, fields, allow_null=True)
+    value_checks = _json_faults(F.col("value"), parsed, keys, faults)[1:] + _missing(parsed, keys, fields, allow_null=True)
     checks = [(key_id.isNull(), "customer key is neither decimal text nor an 8-byte long")]
     checks += [(~tomb & bad, reason) for bad, reason in value_checks]
 
@@ -153,7 +167,7 @@ def stock_fields() -> tuple[dict[str, Column], Column]:
     ]
     cols = {
         "product": product,
-        "stock": F.when(tomb, F.lit(None).cast("int")).otherwise(int32_be_decode("value")),
+        "stock": F.when(F.octet_length("value") == 4, int32_be_decode("value")),
         "deleted": tomb,
     }
     return cols, _first_fault(checks)

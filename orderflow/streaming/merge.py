@@ -23,7 +23,9 @@ DEFAULT_BUCKETS = 64
 def _read_target(spark: SparkSession, target: str) -> DataFrame | None:
     try:
         return spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
