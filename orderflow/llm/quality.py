@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.expressions import bind
-from orderflow.session import table_path, work_root
+from orderflow.session import fresh_dir, table_path, work_root
 
 # Frequent function words of English, French, German and Spanish.
 FUNCTION_WORDS = (
@@ -166,11 +166,13 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``text`` is judged good (see ``verdict``), with all their columns.
 
     Null and empty texts have no words and go. An empty table gives an empty table,
-    repeated rows are judged alike. The texts are read twice, to fit the rules and
-    to apply them.
+    repeated rows are judged alike. The rows are written once with their counts, so
+    that the texts are looked at once, to fit the rules and to apply them.
     """
-    prior, weights = fit_rules(docs.select(text_counts(F.col("text")).alias("f")))
-    return docs.where(bind(text_counts(F.col("text")), lambda f: verdict(f, prior, weights))["kept"])
+    path = fresh_dir(docs.sparkSession, "quality")
+    docs.select(F.struct("*").alias("row"), text_counts(F.col("text")).alias("f")).write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
+    return counted.where(verdict(F.col("f"), *fit_rules(counted))["kept"]).select("row.*")
 
 
 def document_quality_table(spark: SparkSession, tables_dir: str) -> DataFrame:
