@@ -124,7 +124,7 @@ def order_validations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _verdicts(_orders(spark, tables_dir), _stock(spark, tables_dir))
 
 
-def _logged_verdicts(spark: SparkSession, tables_dir: str, logs: str) -> DataFrame:
+def logged_verdicts(spark: SparkSession, tables_dir: str, logs: str) -> DataFrame:
     """The verdicts of the three checks, read back from the ``validation_log`` they were appended to.
 
     The reservation runs once: it is written to ``reservation_log``, and the verdicts and
@@ -146,14 +146,14 @@ def order_decision(spark: SparkSession, tables_dir: str, log_dir: str | None = N
     VALIDATED orders, ``order_log``.
     """
     logs = _logs(spark, log_dir)
-    verdicts = _logged_verdicts(spark, tables_dir, logs)
+    verdicts = logged_verdicts(spark, tables_dir, logs)
     return append_log(decisions.decisions(verdicts, _orders(spark, tables_dir)), f"{logs}/order_log")
 
 
 def order_decisions_with_failures(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """The flow with the failure branch: VALIDATED orders plus one FAILED record per failing id."""
     logs, orders = _logs(spark, log_dir), _orders(spark, tables_dir)
-    verdicts = _logged_verdicts(spark, tables_dir, logs)
+    verdicts = logged_verdicts(spark, tables_dir, logs)
     decided = decisions.decisions(verdicts, orders).unionByName(decisions.decision_failures(verdicts, orders))
     return append_log(decided, f"{logs}/order_log")
 

@@ -129,6 +129,8 @@ LOG_SCHEMAS = {
     "stock_log": STOCK_LOG,
     "validation_log": VALIDATION_LOG,
     "record_log": RECORD_LOG,
+    "catalog_order_log": ORDER_LOG,
+    "catalog_stock_log": STOCK_LOG,
 }
 
 # Wire (JSON) field names of each record, in the camelCase of the message log,

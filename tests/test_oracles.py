@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderflow.plans import batch, oracles
+from orderflow.plans import batch, oracles, reports
 from tests.compare import assert_same
 
 JOBS = {
@@ -24,6 +24,8 @@ JOBS = {
     "late_payment_records": batch.late_payment_records,
     "late_validation_records": batch.late_validation_records,
     "orders_failed": batch.orders_failed,
+    "arrival_delay_report": reports.arrival_delay_report,
+    "unnotified_payments": reports.unnotified_payments,
 }
 
 
