@@ -8,10 +8,12 @@ are then aligned shingle by shingle.
 
 Within a group of texts that share a sketch not all pairs are compared. All are
 compared with one text, chosen to be the most connected of the group; it then
-leaves, and what isn't connected yet is compared with the next ones. This ends
-when all of each group is connected or has been compared, or when a round over
-all groups finds no further copy: what is left then are texts that share a long
-passage but differ in the rest, whose pairs grow with the square of their number.
+leaves, and what isn't connected yet is compared with the next few. Groups that
+are still not connected mostly hold texts that share a long passage but differ in
+the rest, and their pairs grow with the square of their number. These texts are
+compared by their rare shingles instead: near copies have nearly all shingles in
+common, so they must share one of their rarest fifth. No near copies among them
+are missed, and a passage that many texts share brings no pairs.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ SKETCHES = 40
 PICKED = 6
 # So many shingles of a text are looked at, on average, for the smallest ones.
 SHORTLIST = 24
-PIVOTS = 8
+# With so many texts each group is compared, one round after the other.
+PIVOTS = (1, 8)
 FILTER_WORD_BITS = 19
+FLUSH_SHINGLES = 1 << 21
 
 _PAD = np.uint64(0x1B873593CC9E2D51)
 _NOISE = np.random.default_rng(97).integers(0, 2**63, (2, SKETCHES), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -183,6 +187,86 @@ def _verify(batches):
         yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(linked)
 
 
+def _rarity_keys(texts: DataFrame) -> DataFrame:
+    """The rarest shingles of each of ``texts`` (``node``, ``label``, ``shingles``), as far as another text has them too.
+
+    Gives ``key``, ``node``, ``label``, ``size`` (distinct shingles of the text) and ``at``, how many of them
+    are rarer. All texts order their shingles alike, by the logarithm of the number of texts and then by hash.
+    """
+    own = lambda value: mix(np.unique(np.frombuffer(value.as_buffer(), dtype=np.uint32)).astype(np.uint64))
+
+    def count(batches):
+        held, many = [], 0
+
+        def flush():
+            hashes, n = np.unique(np.concatenate(held), return_counts=True)
+            for at in range(0, len(hashes), 100_000):
+                part = slice(at, at + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[part].view(np.int64)), pa.array(n[part])], ["hash", "n"])
+
+        for batch in batches:
+            for value in batch.column(0):
+                held.append(own(value))
+                many += len(held[-1])
+                if many >= FLUSH_SHINGLES:
+                    yield from flush()
+                    held, many = [], 0
+        if held:
+            yield from flush()
+
+    counts = texts.select("shingles").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    shared = counts.where("n > 1").select("hash", F.floor(F.log2("n")).cast("int").alias("level"))
+    sent = texts.sparkSession.sparkContext.broadcast(build_filter(shared, FILTER_WORD_BITS))
+
+    def keys(batches):
+        stored = LevelFilter(sent.value)
+        for batch in batches:
+            for node, label, value in zip(*(batch.column(i) for i in range(3))):
+                hashes = own(value)
+                levels = stored.levels(hashes)
+                # The first shingle that two near copies share has at most this many before it.
+                first = np.lexsort((hashes, levels))[: int((1 - SIMILARITY) * len(hashes) + 1e-6) + 1]
+                at = np.flatnonzero(levels[first])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes[first[at]].view(np.int64)),
+                        pa.array(np.full(len(at), node.as_py())), pa.array(np.full(len(at), label.as_py())),
+                        pa.array(np.full(len(at), len(hashes), np.int32)), pa.array(at.astype(np.int32)),
+                    ],
+                    ["key", "node", "label", "size", "at"],
+                )
+
+    return texts.select("node", "label", "shingles").mapInArrow(keys, "key long, node long, label long, size int, at int")
+
+
+def _rare_pairs(texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of ``texts`` with different labels that can be near copies, by their rare shingles."""
+    path = fresh_dir(texts.sparkSession, "rare-shingles")
+    _rarity_keys(texts).write.parquet(path)
+    keys = texts.sparkSession.read.parquet(path)
+    # Texts of the label that most texts with a key have are not paired with each other.
+    labels = keys.groupBy("key", "label").count().groupBy("key")
+    main = labels.agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels"))
+    keys = keys.join(main.where("labels > 1"), "key").drop("labels")
+    x, y = keys.where("label <> main").alias("x"), keys.alias("y")
+    # What two texts share stands at or after their first common shingle.
+    rest = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    needed = (F.col("x.size") + F.col("y.size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    met = (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label")) & (rest >= needed)
+    return x.join(y, met).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _linked(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that are near copies."""
+    return (
+        pairs.join(shingled.withColumnRenamed("shingles", "x"), F.col("a") == F.col("node")).drop("node")
+        .join(shingled.withColumnRenamed("shingles", "y"), F.col("b") == F.col("node"))
+        .select("a", "b", "x", "y")
+        .mapInArrow(_verify, "a long, b long")
+        .checkpoint()
+    )
+
+
 def copy_classes(docs: DataFrame) -> DataFrame:
     """The class of near copies of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -210,8 +294,7 @@ def copy_classes(docs: DataFrame) -> DataFrame:
     shingled = spark.read.parquet(f"{path}/shingles")
 
     links = labels = None
-    pivots = 1
-    while True:
+    for pivots in PIVOTS:
         order = Window.partitionBy("sketch").orderBy(F.desc("central"), "node")
         pivot = members.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= pivots)
         marked = pivot.select("sketch", F.col("node").alias("pivot"), "_rank")
@@ -233,17 +316,10 @@ def copy_classes(docs: DataFrame) -> DataFrame:
             .select(F.least("node", "p.pivot").alias("a"), F.greatest("node", "p.pivot").alias("b"))
             .distinct()
         )
-        found = (
-            pairs.join(shingled.withColumnRenamed("shingles", "x"), F.col("a") == F.col("node")).drop("node", "class_node")
-            .join(shingled.withColumnRenamed("shingles", "y"), F.col("b") == F.col("node"))
-            .select("a", "b", "x", "y")
-            .mapInArrow(_verify, "a long, b long")
-            .checkpoint()
-        )
-        if links is not None and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = connect(links)
+        found = _linked(pairs, shingled)
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = connect(links)
         # A text that all others of its group were compared with leaves the group, and so do groups of one class.
         left = members.join(pivot.select("sketch", "node"), ["sketch", "node"], "left_anti")
         known = left.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -251,7 +327,11 @@ def copy_classes(docs: DataFrame) -> DataFrame:
         members = left.join(open_groups.select("sketch"), "sketch", "left_semi").checkpoint()
         if members.isEmpty():
             break
-        pivots = PIVOTS
+    else:
+        texts = members.select("node").distinct().join(labels, "node", "left").join(shingled, "node")
+        found = _linked(_rare_pairs(texts.withColumn("label", F.coalesce("label", "node")).checkpoint()), shingled)
+        if not found.isEmpty():
+            labels = connect(links.union(found))
 
     named = rows.select("doc_id", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     named = named.select("doc_id", "node", "label")

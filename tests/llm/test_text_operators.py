@@ -58,6 +58,19 @@ def test_classes_of_near_copies(docs, empty):
     assert keep_one_copy(empty).count() == 0
 
 
+def test_near_copies_among_texts_with_a_long_common_passage(spark):
+    """All sketches that the two near copies share come from the passage, which many other texts have too."""
+    made = lambda rng, n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    rng = random.Random(1)
+    passage = made(rng, 170)
+    texts = [" ".join(passage + made(rng, 30)) for _ in range(60)]
+    rng = random.Random(215)
+    own = made(rng, 11)
+    texts += [" ".join(passage + own + made(rng, 19)) for _ in range(2)]
+    classes = {r["doc_id"]: r["class_id"] for r in copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert classes == {i: min(i, 60) for i in range(62)}
+
+
 def test_shards_differ_by_one_row_at_most(spark):
     rows = spark.range(1000).selectExpr("if(id < 400, 7, id) as key", "id as salt", "'x' as shard")
     dealt = deal_to_shards(rows, "key", "salt", 8).collect()
