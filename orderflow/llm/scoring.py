@@ -1,11 +1,12 @@
 """Scoring texts with a language model kept in a log-frequency Bloom filter.
 
 The counts of all words and word pairs of the training texts are taken. Pairs go
-into a Bloom filter of fixed size with the logarithm of their count; repeated
-probes read it back. A word's probability after another mixes the pair's share
-with the word's own smoothed frequency. The counts of frequent words travel with
-the filter, those of rare words are joined on, so every single word is scored
-with its exact count.
+into a Bloom filter with the logarithm of their count; repeated probes read it
+back. The filter grows with the pairs up to a size that can be sent to every task;
+the rarest pairs of larger training texts are joined on instead. A word's
+probability after another mixes the pair's share with the word's own smoothed
+frequency. The counts of frequent words travel with the filter, those of rare
+words are joined on, so every single word is scored with its exact count.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.filters import WORD_BITS, LevelFilter, build_filter
+from orderflow.llm.filters import SLICE_BITS, LevelFilter, build_filter
 from orderflow.llm.text import byte_slices, mix, word_hashes
 from orderflow.session import fresh_dir, ship_code, table_path
 
@@ -27,6 +28,8 @@ FREQUENT = 1 << 19
 FLUSH_TOKENS = 1 << 21
 # Stored probes for each 64-bit word of the filter; each sets four bits.
 LOAD = 4
+# The largest filter that is sent has 128 MB.
+MOST_PROBES = LOAD << 24
 # How far a pair's share counts, by the number of times its first word was seen.
 TRUST = 0.3
 
@@ -101,16 +104,17 @@ class FrequentCounts:
 
 
 SCORED = (
-    "row long, doc_id long, held_out boolean, n_tokens long, hash long, n_base long, n_score long,"
-    " n_known long, base double, score double"
+    "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double,"
+    " hash long, pair long, level int, before double, single double, times long"
 )
 
 
-def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUENT) -> DataFrame:
+def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUENT, most_probes: int = MOST_PROBES) -> DataFrame:
     """Log10 probabilities of the texts of ``docs`` under a model of ``counts`` (see ``count_tokens``).
 
     ``docs`` has ``doc_id``, ``held_out`` (carried along) and ``text``; counts of up to
-    ``most_frequent`` tokens are sent to the tasks.
+    ``most_frequent`` tokens are sent to the tasks, and pairs that take up to ``most_probes``
+    probes of the filter.
 
     Gives one row for each row of ``docs``: ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known`` tokens that were counted, ``train_tokens``, ``base_score`` (single
@@ -136,13 +140,15 @@ def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUEN
         return 0
 
     frequent = least(1, most_frequent, lambda level: 1)
-    pairs = max(1, least(2, LOAD << WORD_BITS, lambda level: level + 1))
+    pairs = least(2, most_probes, lambda level: level + 1)
+    probes = sum(r["kinds"] * (r["level"] + 1) for r in shape if r["size"] == 2 and r["level"] >= pairs)
+    word_bits = max(2 * SLICE_BITS, math.ceil(math.log2(max(1, probes) / LOAD)))
     top = counts.where((F.col("size") == 1) & (level >= frequent)).select("hash", "n").toPandas()
     model = spark.sparkContext.broadcast(
         (
             top["hash"].to_numpy(np.int64).view(np.uint64),
             top["n"].to_numpy(np.int64),
-            build_filter(counts.where((F.col("size") == 2) & (level >= pairs)).select("hash", (level + 1).alias("level"))),
+            build_filter(counts.where((F.col("size") == 2) & (level >= pairs)).select("hash", (level + 1).alias("level")), word_bits),
         )
     )
     rare_count = 2.0**frequent
@@ -161,36 +167,37 @@ def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUEN
                 single = np.log10((np.where(rare, 0, count) + 1) / total)
                 before = np.concatenate([exact(np.array([END], np.uint64)), count[:-1]]).astype(float)
                 before = np.where(before < 0, rare_count, before)
-                pair = stored.levels(pair_hashes(own))
-                hit = pair > 0
+                pair = pair_hashes(own)
+                stands = stored.levels(pair)
+                # Tokens whose own count or pair isn't known here are scored after the joins.
+                late = rare | (stands == 0) if pairs else rare
                 trust = np.where(before > 0, TRUST / (1 + np.log2(np.maximum(before, 1))), 0.0)
-                share = np.minimum(1.0, 2.0 ** (pair - 1.0) / np.maximum(before, 1))
-                mixed = np.where(
-                    hit, np.log10(np.where(hit, trust * share, 0) + (1 - trust) * 10.0**single), np.log10(1 - trust)
-                )
-                # A rare token's own frequency is added later, unless its pair is known.
-                mixed += np.where(hit | rare, 0.0, single)
-                add = lambda values: np.bincount(text, values, minlength=last - first)
+                share = np.where(stands > 0, np.minimum(1.0, 2.0 ** (stands - 1.0) / np.maximum(before, 1)), 0.0)
+                mixed = np.where(stands > 0, np.log10(trust * share + (1 - trust) * 10.0**single), np.log10(1 - trust) + single)
                 size = last - first
+                add = lambda values: np.bincount(text, values, minlength=size)
+                rows = row + np.arange(size)
+                spread = mix(rows.astype(np.uint64))
+                keys, at, times = np.unique(mix(pair + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[late], return_index=True, return_counts=True)
+                at = np.flatnonzero(late)[at]
+                many = len(at)
+                # Rows without a key get one that no token has, so that they don't meet in one task.
                 heads = {
-                    "row": row + np.arange(size), "n_tokens": np.diff(starts),
-                    "hash": mix((row + np.arange(size)).astype(np.uint64)).view(np.int64),
-                    "n_base": np.zeros(size, np.int64), "n_score": np.zeros(size, np.int64),
-                    "n_known": add(count > 0).astype(np.int64),
-                    "base": add(np.where(rare, 0.0, single)), "score": add(mixed),
+                    "row": rows, "n_tokens": np.diff(starts), "n_known": add(count > 0).astype(np.int64),
+                    "base": add(np.where(rare, 0.0, single)), "score": add(np.where(late, 0.0, mixed)),
+                    "hash": spread.view(np.int64), "pair": spread.view(np.int64), "level": np.zeros(size, np.int32),
+                    "before": np.zeros(size), "single": np.zeros(size), "times": np.zeros(size, np.int64),
                 }
-                keys, inverse = np.unique(np.stack([text[rare].astype(np.uint64), own[rare]]), axis=1, return_inverse=True) \
-                    if rare.any() else (np.empty((2, 0), np.uint64), np.empty(0, np.int64))
-                many = keys.shape[1]
                 tails = {
-                    "row": row + keys[0].astype(np.int64), "n_tokens": np.zeros(many, np.int64),
-                    "hash": np.ascontiguousarray(keys[1]).view(np.int64),
-                    "n_base": np.bincount(inverse.ravel(), minlength=many),
-                    "n_score": np.bincount(inverse.ravel(), ~hit[rare], minlength=many).astype(np.int64),
-                    "n_known": np.zeros(many, np.int64), "base": np.zeros(many), "score": np.zeros(many),
+                    "row": rows[text[at]], "n_tokens": np.zeros(many, np.int64), "n_known": np.zeros(many, np.int64),
+                    "base": np.zeros(many), "score": np.zeros(many),
+                    "hash": np.where(rare[at], own[at], spread[text[at]]).view(np.int64),
+                    "pair": np.where(stands[at] == 0, pair[at], spread[text[at]]).view(np.int64),
+                    "level": stands[at].astype(np.int32), "before": before[at], "single": single[at], "times": times,
                 }
                 made = {k: np.concatenate([heads[k], tails[k]]) for k in heads}
-                pick = pa.array(np.concatenate([np.arange(size), keys[0].astype(np.int64)]) + first)
+                made["single"] = pa.array(made["single"], mask=np.concatenate([np.zeros(size, bool), rare[at]]))
+                pick = pa.array(np.concatenate([np.arange(size), text[at]]) + first)
                 made["doc_id"], made["held_out"] = batch.column(0).take(pick), batch.column(1).take(pick)
                 row += size
                 names = [f.split()[0] for f in SCORED.split(",")]
@@ -198,18 +205,26 @@ def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUEN
 
     scored = docs.select("doc_id", "held_out", "text").mapInArrow(score, SCORED)
     rare = counts.where((F.col("size") == 1) & (level < frequent)).select("hash", F.col("n").alias("seen"))
-    single = F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(total)))
+    scored = scored.join(rare, "hash", "left")
+    if pairs:
+        others = counts.where((F.col("size") == 2) & (level < pairs)).select(F.col("hash").alias("pair"), (level + 1).alias("joined"))
+        scored = scored.join(others, "pair", "left").withColumn("level", F.greatest("level", F.coalesce("joined", F.lit(0))))
+    single = F.coalesce("single", F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(total))))
+    known = F.greatest("before", F.lit(1.0))
+    trust = F.when(F.col("before") > 0, TRUST / (1 + F.log2(known))).otherwise(0.0)
+    share = F.least(F.lit(1.0), F.pow(F.lit(2.0), F.col("level") - 1) / known)
+    mixed = F.when(F.col("level") > 0, F.log10(trust * share + (1 - trust) * F.pow(F.lit(10.0), single))).otherwise(F.log10(1 - trust) + single)
+    own = F.when(F.col("single").isNull(), F.col("times")).otherwise(0)
     return (
-        scored.join(rare, "hash", "left")
-        .groupBy("row")
+        scored.groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.max("held_out").alias("held_out"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("seen") > 0, F.col("n_base")).otherwise(0)).alias("n_known"),
+            F.sum(F.col("n_known") + F.when(F.col("seen") > 0, own).otherwise(0)).alias("n_known"),
             F.lit(train).cast("long").alias("train_tokens"),
-            F.sum(F.col("base") + F.col("n_base") * single).alias("base_score"),
-            F.sum(F.col("score") + F.col("n_score") * single).alias("score"),
+            F.sum(F.col("base") + own * single).alias("base_score"),
+            F.sum(F.col("score") + F.col("times") * mixed).alias("score"),
         )
         .drop("row")
     )
@@ -225,6 +240,5 @@ def scored_documents_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "text"
     )
     path = fresh_dir(spark, "token-counts")
-    # Pairs seen once say nothing that single words don't.
-    count_tokens(docs.where("not held_out")).where("size = 1 or n > 1").write.parquet(path)
+    count_tokens(docs.where("not held_out")).write.parquet(path)
     return score_texts(docs, spark.read.parquet(path))

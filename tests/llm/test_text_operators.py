@@ -156,6 +156,32 @@ def test_packing_round_trip(docs, empty):
     assert pack_documents(empty, definition).count() == 0
 
 
+@pytest.mark.parametrize("probes", [scoring.MOST_PROBES, 300, 0])
+def test_scores_know_every_pair(spark, docs, probes):
+    """Pairs seen once count too, and so do those that the filter has no room for."""
+    tokens = lambda text: [None, *(text or "").lower().split(), None]
+    texts = {r["doc_id"]: tokens(r["text"]) for r in docs.where("doc_id in (0, 1, 3, 7)").collect()}
+    train = docs.where("doc_id in (0, 3)")
+    words = Counter(t for i in (0, 3) for t in texts[i][1:])
+    pairs = Counter(p for i in (0, 3) for p in zip(texts[i], texts[i][1:]))
+    total = sum(words.values()) + len(words) + 1
+
+    def log_share(before, word):
+        # A token that wasn't counted is taken as seen once when it comes before another.
+        single, seen = (words[word] + 1) / total, max(1, words[before])
+        trust = scoring.TRUST / (1 + np.log2(seen))
+        n = pairs[before, word]
+        return np.log10((trust * min(1, 2 ** int(np.log2(n)) / seen) if n else 0) + (1 - trust) * single)
+
+    scored = scoring.score_texts(
+        docs.where("doc_id in (0, 1, 3, 7)").selectExpr("doc_id", "false as held_out", "text"),
+        scoring.count_tokens(train).checkpoint(), most_probes=probes,
+    )
+    for r in scored.collect():
+        own = texts[r["doc_id"]]
+        assert r["score"] == pytest.approx(sum(log_share(a, b) for a, b in zip(own, own[1:])), rel=1e-4)
+
+
 @pytest.mark.parametrize("frequent", [1 << 19, 20])
 def test_scores(spark, docs, frequent):
     train = docs.where("doc_id <> 3")
