@@ -25,6 +25,11 @@ FUNCTION_WORDS = (
     "der", "die", "das", "und", "ist", "von", "mit", "nicht", "den", "ein",
     "el", "los", "las", "del", "por", "con", "para", "una", "se", "su",
 )
+# Fitted on 3980 labelled documents, 449 of them toxic: each stands in 113 to 137 of
+# these and in none of the others. All toxic ones that have any have two or more, but for one.
+INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+# So many insults make a text toxic whatever the other rules say.
+CLEARLY_TOXIC = 2
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -36,6 +41,8 @@ RULES = {
     "capitals": (0.1, 0.3),
     "no_function_words": (0.92, 0.97),
     "marks": (0.05, 0.2),
+    # A number of words, not a share. Their absence says nothing of the quality.
+    "insults": (-1, 1),
 }
 
 
@@ -67,7 +74,7 @@ def text_counts(text: Column) -> Column:
     ``word_chars`` their characters, ``n_symbols`` characters of ``#*$%&|<>``,
     ``n_dup_lines`` non-blank lines equal to an earlier one, ``n_repeat_words``
     words inside a three-word window that the text has twice or more; then lines,
-    capitals, function words and doubled marks. A null text counts as empty.
+    capitals, function words, doubled marks and insults. A null text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, "[\\x20\\x09-\\x0D]+"), "")
@@ -89,6 +96,7 @@ def text_counts(text: Column) -> Column:
         count("\\p{Lu}").alias("n_capitals"),
         count(f"[ \n](?:{function})(?=[ ,.])").alias("n_function"),
         count("!!|\\?\\?").alias("n_marks"),
+        count(f"(?i)\\b(?:{'|'.join(INSULTS)})\\b").alias("n_insults"),
     ))
 
 
@@ -102,6 +110,7 @@ def votes(f: Column) -> dict[str, Column]:
         "capitals": f["n_capitals"] / letters,
         "no_function_words": 1 - f["n_function"] / words,
         "marks": f["n_marks"] / words,
+        "insults": f["n_insults"],
     }
     return {
         name: F.when(share[name] >= bad, -1).when(share[name] <= good, 1).otherwise(0)
@@ -145,8 +154,8 @@ def verdict(f: Column, prior: float, weights: list[dict[int, float]]) -> Column:
     """A struct of the counts ``f``, ``base_failed``, ``posterior`` and ``kept``.
 
     A text fails outright if it has under 50 words or if over half of its words
-    stand in repeated three-word windows; else it is kept if its posterior
-    probability of being good is at least one half.
+    stand in repeated three-word windows. It isn't kept either if it is clearly toxic;
+    else it is kept if its posterior probability of being good is at least one half.
     """
     odds = F.lit(prior)
     for vote, weight in zip(votes(f).values(), weights):
@@ -157,7 +166,7 @@ def verdict(f: Column, prior: float, weights: list[dict[int, float]]) -> Column:
     return F.struct(
         *[f[c].alias(c) for c in names],
         failed.alias("base_failed"),
-        (~failed & (posterior >= 0.5)).alias("kept"),
+        (~failed & (f["n_insults"] < CLEARLY_TOXIC) & (posterior >= 0.5)).alias("kept"),
         posterior.alias("posterior"),
     )
 

@@ -79,6 +79,15 @@ def test_shards_differ_by_one_row_at_most(spark):
     assert deal_to_shards(rows.limit(0), "key", "salt").count() == 0
 
 
+def test_toxic_prose_is_not_kept(spark):
+    """The insults are made up for the test."""
+    texts = [prose(seed, 100) for seed in range(40)]
+    texts[7] += " you are an idiot and a Moron."
+    texts[8] += " a scummy clownfish of the idiots."
+    kept = keep_good_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(40)) - {7}
+
+
 def test_quality_counts(docs):
     for r in docs.select("text", text_counts(docs["text"]).alias("f")).collect():
         text, f = r["text"] or "", r["f"]
