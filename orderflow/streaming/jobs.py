@@ -42,7 +42,7 @@ def fraud_check(
     rows = created(orders).where(F.col("customer_id").isNotNull()).select(
         "customer_id", "seq", "id", "ts", micros("ts").alias("ts_us"), order_value().alias("value")
     )
-    marked = with_end_of_input(spark, rows, dirs, allowance)
+    marked = with_end_of_input(spark, [rows], dirs, allowance)
     out = marked.groupBy("customer_id").transformWithStateInPandas(
         P.FraudSessions(interval_micros(gap), limit), P.FraudSessions.OUTPUT, "Append", "EventTime"
     )
@@ -94,8 +94,7 @@ def inventory_check(
 ) -> DataFrame:
     """INVENTORY_CHECK verdicts: stock in force and reservations per product, in event order."""
     _stateful(spark)
-    merged = _order_side(orders).unionByName(_stock_side(stock))
-    marked = with_end_of_input(spark, merged, dirs, allowance)
+    marked = with_end_of_input(spark, [_order_side(orders), _stock_side(stock)], dirs, allowance)
     out = marked.groupBy("product").transformWithStateInPandas(
         P.Reservation(), P.Reservation.OUTPUT, "Append", "EventTime"
     )
@@ -111,8 +110,7 @@ def availability(
 ) -> DataFrame:
     """Availability rows per product (stock, reserved, present, version) as they change."""
     _stateful(spark)
-    merged = _order_side(orders).unionByName(_stock_side(stock))
-    marked = with_end_of_input(spark, merged, dirs, allowance)
+    marked = with_end_of_input(spark, [_order_side(orders), _stock_side(stock)], dirs, allowance)
     return marked.groupBy("product").transformWithStateInPandas(
         P.Availability(), P.Availability.OUTPUT, "Append", "EventTime"
     )
@@ -154,7 +152,7 @@ def validation_aggregator(
         "quantity",
         F.col("price").cast("string").alias("price_text"),
     )
-    marked = with_end_of_input(spark, verdicts.unionByName(order_rows), dirs, allowance)
+    marked = with_end_of_input(spark, [verdicts, order_rows], dirs, allowance)
     out = marked.groupBy("order_id").transformWithStateInPandas(
         P.QuorumJoin(interval_micros(gap), interval_micros(within), required),
         P.QuorumJoin.OUTPUT,
@@ -209,7 +207,7 @@ def order_failures(
         "quantity",
         F.col("price").cast("string").alias("price_text"),
     )
-    marked = with_end_of_input(spark, fails.unionByName(order_rows), dirs, allowance)
+    marked = with_end_of_input(spark, [fails, order_rows], dirs, allowance)
     out = marked.groupBy("id").transformWithStateInPandas(
         P.FirstFailure(interval_micros(within)), P.FirstFailure.OUTPUT, "Append", "EventTime"
     )
@@ -244,7 +242,7 @@ def late_records(spark: SparkSession, log: DataFrame, window: str, grace: str =
 
 def _closed_sessions(spark, rows: DataFrame, key: str, dirs: JobDirs, gap: str, allowance: str) -> DataFrame:
     _stateful(spark)
-    marked = with_end_of_input(spark, rows, dirs, allowance)
+    marked = with_end_of_input(spark, [rows], dirs, allowance)
     out = marked.groupBy(key).transformWithStateInPandas(
         P.ClosedSessions(interval_micros(gap)), P.ClosedSessions.OUTPUT, "Append", "EventTime"
     )

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import datetime
 import os
+import warnings
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,24 +102,32 @@ def control_stream(spark: SparkSession, dirs: JobDirs) -> DataFrame:
 
 def with_end_of_input(
     spark: SparkSession,
-    data: DataFrame,
+    logs: list[DataFrame],
     dirs: JobDirs,
     allowance: str = DEFAULT_ALLOWANCE,
     ts: str = "ts",
 ) -> DataFrame:
-    """``data`` with its watermark, driven also by the job's end-of-input marker.
+    """The union of ``logs``, each with a watermark of its own, driven also by the job's end-of-input marker.
 
-    Business filters belong on ``data`` before this call: the marker must reach
+    Spark then goes by the slowest log, so a log that is read ahead makes no rows of
+    the others late.
+
+    Business filters belong on ``logs`` before this call: the marker must reach
     the watermark, and Catalyst moves filters that do not touch the event time
     below it. The marker is dropped right after the watermark by a filter on the
     event time, which therefore stays above it.
     """
-    marked = data.withColumn("__end_of_input", F.lit(False))
-    control = control_stream(spark, dirs).select(
-        F.col("ts").alias(ts), F.col("end_of_input").alias("__end_of_input")
-    )
-    unioned = marked.unionByName(control, allowMissingColumns=True).withWatermark(ts, allowance)
-    return unioned.where(~(F.col("__end_of_input") & F.col(ts).isNotNull())).drop("__end_of_input")
+    spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
+
+    def marked(log: DataFrame) -> DataFrame:
+        control = control_stream(spark, dirs).select(
+            F.col("ts").alias(ts), F.col("end_of_input").alias("__end_of_input")
+        )
+        rows = log.withColumn("__end_of_input", F.lit(False)).unionByName(control, allowMissingColumns=True)
+        timed = rows.withWatermark(ts, allowance)
+        return timed.where(~(F.col("__end_of_input") & F.col(ts).isNotNull())).drop("__end_of_input")
+
+    return reduce(DataFrame.unionByName, map(marked, logs))
 
 
 def end_input(spark: SparkSession, dirs: JobDirs) -> None:
@@ -127,8 +137,11 @@ def end_input(spark: SparkSession, dirs: JobDirs) -> None:
 
 
 def run_available(writer: DataStreamWriter, dirs: JobDirs, path: str | None = None) -> StreamingQuery:
-    """Process everything available now, then stop (the job can resume later)."""
+    """Process everything available now, then stop (the job can resume later). Warns of rows that came too late."""
     writer = writer.option("checkpointLocation", dirs.checkpoint).trigger(availableNow=True)
     query = writer.start(path) if path else writer.start()
     query.awaitTermination()
+    late = sum(op.numRowsDroppedByWatermark for batch in query.recentProgress for op in batch.stateOperators)
+    if late:
+        warnings.warn(f"the run in {dirs.root} left out {late} rows that came later than its lateness allowance", stacklevel=2)
     return query

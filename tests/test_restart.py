@@ -23,6 +23,15 @@ def _write_part(df, folder, part):
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"part={part}"))
 
 
+@pytest.fixture(autouse=True, scope="module")
+def few_state_stores(spark):
+    """Each partition of each micro-batch starts a Python worker, so two partitions do for small logs."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_resume_after_stop(spark, small, name):
     stream_job, batch_job = JOBS[name]
@@ -51,6 +60,31 @@ def test_resume_after_stop(spark, small, name):
     assert_same_frames(result, batch_job(spark, small))
 
 
+TWO_LOGS = {
+    "inventory_check_job": (streams.inventory_check_job, batch.inventory_check, "stock_log"),
+    "validation_aggregator_job": (streams.validation_aggregator_job, batch.validation_aggregation, "validation_log"),
+    "stream_order_failures": (streams.stream_order_failures, batch.orders_failed, "validation_log"),
+    "stream_available_stock": (streams.stream_available_stock, batch.available_stock, "stock_log"),
+}
+
+
+@pytest.mark.parametrize("ahead", ["orders", "other"])
+@pytest.mark.parametrize("name", sorted(TWO_LOGS))
+def test_one_log_read_ahead(spark, small, name, ahead):
+    """One log is read whole while only half of the other has arrived; nothing of the other half is lost."""
+    stream_job, batch_job, other = TWO_LOGS[name]
+    base = fresh_dir(spark, "ahead-input")
+    whole, halved = ("order_log", other) if ahead == "orders" else (other, "order_log")
+    sources = {log: os.path.join(base, log) for log in (whole, halved)}
+    _write_part(read_log(spark, small, whole), sources[whole], 0)
+    rows = read_log(spark, small, halved)
+    middle = rows.approxQuantile("seq", [0.5], 0.01)[0]
+    root = fresh_dir(spark, f"ahead-{name}")
+    _write_part(rows.where(F.col("seq") <= middle), sources[halved], 0)
+    stream_job(spark, small, root=root, sources=sources, finish=False)
+    _write_part(rows.where(F.col("seq") > middle), sources[halved], 1)
+    assert_same_frames(stream_job(spark, small, root=root, sources=sources), batch_job(spark, small))
+
 
 def test_finished_run_takes_no_more_data(spark, small):
     root = fresh_dir(spark, "finished")
