@@ -6,13 +6,17 @@ Each job takes a session and the folder holding the Parquet tables
 callers decide whether to show, write or stream it. All of them read whole
 tables and let Catalyst push filters and projections into the scans.
 
-Jobs that take a ``log_dir`` append what they publish to logs below it, one new
-batch for each run, and return the rows as written. Without it they use a new
-folder below the session's working folder.
+Jobs that take a ``log_dir`` append what they publish to logs below it and return the
+rows as written; without it they use a new folder below the session's working folder.
+All logs of a run are committed together (``sources.publish``), and a run that is given a
+name (``run``) is published once, however often it is repeated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +24,11 @@ from orderflow import schemas as S
 from orderflow.operators import checks, decisions, enrich
 from orderflow.operators.lateness import drop_late, late_records
 from orderflow.operators.latest import customers_latest as _customers_latest
+from orderflow.operators.latest import latest_live
 from orderflow.operators.latest import stock_latest as _stock_latest
 from orderflow.session import fresh_dir
 from orderflow.sources import encode, records
-from orderflow.sources.encode import append_log
+from orderflow.sources.publish import Publication, publish
 from orderflow.sources.tables import read_log
 
 
@@ -43,6 +48,13 @@ def _logs(spark: SparkSession, log_dir: str | None) -> str:
     return log_dir or fresh_dir(spark, "logs")
 
 
+def _publish(
+    spark: SparkSession, log_dir: str | None, run: str | None, log: str, rows: Callable[[Publication], DataFrame]
+) -> DataFrame:
+    """The rows that ``rows`` gives, appended to ``log`` and committed with all that it has appended elsewhere."""
+    return publish(spark, _logs(spark, log_dir), run, lambda out: out.append(rows(out), log), log)
+
+
 # -- current tables ---------------------------------------------------------
 
 
@@ -124,38 +136,49 @@ def order_validations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _verdicts(_orders(spark, tables_dir), _stock(spark, tables_dir))
 
 
-def logged_verdicts(spark: SparkSession, tables_dir: str, logs: str) -> DataFrame:
+def logged_verdicts(spark: SparkSession, tables_dir: str, out: Publication) -> DataFrame:
     """The verdicts of the three checks, read back from the ``validation_log`` they were appended to.
 
     The reservation runs once: it is written to ``reservation_log``, and the verdicts and
     the ledger of reserved units (``reserved_stock``) both come from there.
     """
     orders = _orders(spark, tables_dir)
-    reservations = append_log(checks.inventory_check(orders, _stock(spark, tables_dir)), f"{logs}/reservation_log")
-    append_log(checks.reserved_stock(reservations), f"{logs}/reserved_stock")
+    reservations = out.append(checks.inventory_check(orders, _stock(spark, tables_dir)), "reservation_log")
+    out.append(checks.reserved_stock(reservations), "reserved_stock")
     verdicts = decisions.order_validations(
         checks.details_verdicts(orders), checks.fraud_verdicts(orders), checks.reservation_verdicts(reservations)
     )
-    return append_log(verdicts, f"{logs}/validation_log")
+    return out.append(verdicts, "validation_log")
+
+
+def logged_decisions(spark: SparkSession, tables_dir: str, out: Publication) -> DataFrame:
+    """The VALIDATED orders, read back from the ``order_log`` they were appended to."""
+    verdicts = logged_verdicts(spark, tables_dir, out)
+    return out.append(decisions.decisions(verdicts, _orders(spark, tables_dir)), "order_log")
 
 
-def order_decision(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+def order_decision(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """The whole validation flow: checks, their union, the PASS quorum, VALIDATED orders.
 
     Appends to ``validation_log``, ``reservation_log``, ``reserved_stock`` and, with the
     VALIDATED orders, ``order_log``.
     """
-    logs = _logs(spark, log_dir)
-    verdicts = logged_verdicts(spark, tables_dir, logs)
-    return append_log(decisions.decisions(verdicts, _orders(spark, tables_dir)), f"{logs}/order_log")
+    return publish(spark, _logs(spark, log_dir), run, lambda out: logged_decisions(spark, tables_dir, out), "order_log")
 
 
-def order_decisions_with_failures(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+def order_decisions_with_failures(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """The flow with the failure branch: VALIDATED orders plus one FAILED record per failing id."""
-    logs, orders = _logs(spark, log_dir), _orders(spark, tables_dir)
-    verdicts = logged_verdicts(spark, tables_dir, logs)
-    decided = decisions.decisions(verdicts, orders).unionByName(decisions.decision_failures(verdicts, orders))
-    return append_log(decided, f"{logs}/order_log")
+
+    def decided(out: Publication) -> DataFrame:
+        orders = _orders(spark, tables_dir)
+        verdicts = logged_verdicts(spark, tables_dir, out)
+        return decisions.decisions(verdicts, orders).unionByName(decisions.decision_failures(verdicts, orders))
+
+    return _publish(spark, log_dir, run, "order_log", decided)
 
 
 def validation_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,43 +249,47 @@ def _order_stream_with_decisions(orders: DataFrame, validated: DataFrame) -> Dat
     return submitted.unionByName(fed_back)
 
 
-def enrichment_after_decisions(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+def enrichment_after_decisions(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """Enrichment over the order log including the fed-back VALIDATED copies, appended to ``enriched_order_log``."""
-    logs = _logs(spark, log_dir)
-    stream = _order_stream_with_decisions(_orders(spark, tables_dir), order_decision(spark, tables_dir, logs))
-    enriched = enrich.enrich_orders(stream, _customers(spark, tables_dir), extra=["origin", "fired_by_seq", "fired_by_check"])
-    rows = enriched.select(
-        "origin", "order_seq", "fired_by_seq", "fired_by_check", "id", "customer_id", "customer_level"
-    )
-    return append_log(rows, f"{logs}/enriched_order_log")
+
+    def enriched(out: Publication) -> DataFrame:
+        stream = _order_stream_with_decisions(_orders(spark, tables_dir), logged_decisions(spark, tables_dir, out))
+        rows = enrich.enrich_orders(stream, _customers(spark, tables_dir), extra=["origin", "fired_by_seq", "fired_by_check"])
+        return rows.select("origin", "order_seq", "fired_by_seq", "fired_by_check", "id", "customer_id", "customer_level")
+
+    return _publish(spark, log_dir, run, "enriched_order_log", enriched)
 
 
 def notification_after_decisions(
-    spark: SparkSession, tables_dir: str, log_dir: str | None = None, batch: str | None = None
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Notifications over the order log including the fed-back VALIDATED copies, written to ``outbox``.
 
-    A run that names its ``batch`` can write it only once, so nobody is notified twice.
+    Give the run a name, so that nobody is notified twice when it is repeated.
     """
-    logs = _logs(spark, log_dir)
-    stream = _order_stream_with_decisions(_orders(spark, tables_dir), order_decision(spark, tables_dir, logs))
-    pairs = enrich.payment_pairs(
-        stream, read_log(spark, tables_dir, "payment_log"), extra=["origin", "fired_by_seq", "fired_by_check"]
-    )
-    rows = enrich.with_customer(pairs.where(F.col("customer_id").isNotNull()), _customers(spark, tables_dir), ["email"])
-    notes = rows.select(
-        "origin",
-        "order_seq",
-        "fired_by_seq",
-        "fired_by_check",
-        "payment_seq",
-        "order_id",
-        "customer_id",
-        "email",
-        "amount",
-        "ts",
-    )
-    return append_log(notes, f"{logs}/outbox", batch)
+
+    def notes(out: Publication) -> DataFrame:
+        stream = _order_stream_with_decisions(_orders(spark, tables_dir), logged_decisions(spark, tables_dir, out))
+        pairs = enrich.payment_pairs(
+            stream, read_log(spark, tables_dir, "payment_log"), extra=["origin", "fired_by_seq", "fired_by_check"]
+        )
+        rows = enrich.with_customer(pairs.where(F.col("customer_id").isNotNull()), _customers(spark, tables_dir), ["email"])
+        return rows.select(
+            "origin",
+            "order_seq",
+            "fired_by_seq",
+            "fired_by_check",
+            "payment_seq",
+            "order_id",
+            "customer_id",
+            "email",
+            "amount",
+            "ts",
+        )
+
+    return _publish(spark, log_dir, run, "outbox", notes)
 
 
 # -- late records -----------------------------------------------------------
@@ -308,70 +335,150 @@ def orders_with_payments_on_time(spark: SparkSession, tables_dir: str) -> DataFr
 # -- the record log ---------------------------------------------------------
 
 
-def submit_orders(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+def submit_orders(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """Order rows encoded as keyed records of the orders topic."""
-    return append_log(encode.encode_orders(_orders(spark, tables_dir)), f"{_logs(spark, log_dir)}/{S.TOPIC_ORDERS}")
+    return _publish(spark, log_dir, run, S.TOPIC_ORDERS, lambda out: encode.encode_orders(_orders(spark, tables_dir)))
 
 
-def submit_payments(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return append_log(encode.encode_payments(read_log(spark, tables_dir, "payment_log")), f"{_logs(spark, log_dir)}/{S.TOPIC_PAYMENTS}")
+def submit_payments(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _publish(spark, log_dir, run, S.TOPIC_PAYMENTS, lambda out: encode.encode_payments(read_log(spark, tables_dir, "payment_log")))
 
 
-def submit_customers(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return append_log(encode.encode_customers(read_log(spark, tables_dir, "customer_log")), f"{_logs(spark, log_dir)}/{S.TOPIC_CUSTOMERS}")
+def submit_customers(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _publish(spark, log_dir, run, S.TOPIC_CUSTOMERS, lambda out: encode.encode_customers(read_log(spark, tables_dir, "customer_log")))
 
 
-def submit_stock(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return append_log(encode.encode_stock(_stock(spark, tables_dir)), f"{_logs(spark, log_dir)}/{S.TOPIC_INVENTORY}")
+def submit_stock(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _publish(spark, log_dir, run, S.TOPIC_INVENTORY, lambda out: encode.encode_stock(_stock(spark, tables_dir)))
 
 
-def encode_validation_records(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return append_log(encode.encode_validations(order_validations(spark, tables_dir)), f"{_logs(spark, log_dir)}/{S.TOPIC_VALIDATIONS}")
+def encode_validation_records(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _publish(spark, log_dir, run, S.TOPIC_VALIDATIONS, lambda out: encode.encode_validations(order_validations(spark, tables_dir)))
 
 
-def encode_enriched_records(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return append_log(encode.encode_enriched(enrichment(spark, tables_dir)), f"{_logs(spark, log_dir)}/{S.TOPIC_ORDERS_ENRICHED}")
+def encode_enriched_records(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _publish(spark, log_dir, run, S.TOPIC_ORDERS_ENRICHED, lambda out: encode.encode_enriched(enrichment(spark, tables_dir)))
 
 
 def _record_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log(spark, tables_dir, "record_log")
 
 
-def _decoded(spark: SparkSession, tables_dir: str, topic: str, logs: str) -> DataFrame:
-    """The good records of ``topic``; the others are appended to ``quarantine`` with their place and fault."""
+def _decoded(
+    spark: SparkSession, tables_dir: str, topics: list[str], log_dir: str | None, run: str | None
+) -> list[DataFrame]:
+    """The good records of each topic; the others are appended to ``quarantine`` with their place and fault."""
     log = _record_log(spark, tables_dir)
-    append_log(records.quarantine(log, topic), f"{logs}/quarantine")
-    return records.decode(log, topic)
+    rejected = reduce(DataFrame.unionByName, [records.quarantine(log, topic) for topic in topics])
+    _publish(spark, log_dir, run, "quarantine", lambda out: rejected)
+    return [records.decode(log, topic) for topic in topics]
 
 
-def decode_orders(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return _decoded(spark, tables_dir, S.TOPIC_ORDERS, _logs(spark, log_dir))
+def decode_orders(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _decoded(spark, tables_dir, [S.TOPIC_ORDERS], log_dir, run)[0]
 
 
-def decode_payments(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return _decoded(spark, tables_dir, S.TOPIC_PAYMENTS, _logs(spark, log_dir))
+def decode_payments(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _decoded(spark, tables_dir, [S.TOPIC_PAYMENTS], log_dir, run)[0]
 
 
-def decode_customers(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return _decoded(spark, tables_dir, S.TOPIC_CUSTOMERS, _logs(spark, log_dir))
+def decode_customers(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _decoded(spark, tables_dir, [S.TOPIC_CUSTOMERS], log_dir, run)[0]
 
 
-def decode_validations(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return _decoded(spark, tables_dir, S.TOPIC_VALIDATIONS, _logs(spark, log_dir))
+def decode_validations(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _decoded(spark, tables_dir, [S.TOPIC_VALIDATIONS], log_dir, run)[0]
 
 
-def decode_stock(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
-    return _decoded(spark, tables_dir, S.TOPIC_INVENTORY, _logs(spark, log_dir))
+def decode_stock(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    return _decoded(spark, tables_dir, [S.TOPIC_INVENTORY], log_dir, run)[0]
 
 
-def record_log_rejects(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+def record_log_rejects(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """Every record that no decoder accepts, appended to ``quarantine``."""
-    return append_log(records.rejects(_record_log(spark, tables_dir)), f"{_logs(spark, log_dir)}/quarantine")
+    return _publish(spark, log_dir, run, "quarantine", lambda out: records.rejects(_record_log(spark, tables_dir)))
 
 
-def record_log_checks(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+def record_log_checks(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """The three checks straight on the raw record log, in (ts, partition, offset) order."""
-    logs = _logs(spark, log_dir)
-    orders = _decoded(spark, tables_dir, S.TOPIC_ORDERS, logs).withColumnRenamed("id", "order_id")
-    stock = _decoded(spark, tables_dir, S.TOPIC_INVENTORY, logs)
-    return checks.raw_log_verdicts(orders, stock)
+    orders, stock = _decoded(spark, tables_dir, [S.TOPIC_ORDERS, S.TOPIC_INVENTORY], log_dir, run)
+    return checks.raw_log_verdicts(orders.withColumnRenamed("id", "order_id"), stock)
+
+
+# One number for a record's place in its topic, which sorts by partition and then by offset.
+OFFSET_BITS = 40
+
+
+def _replayed(log: DataFrame, topic: str) -> DataFrame:
+    """The good records of ``topic`` with their place as ``seq``."""
+    place = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
+    return records.decode(log, topic).withColumn("seq", place)
+
+
+def record_log_replay(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    """The raw topics through the whole service: each verdict, VALIDATED order and enriched order it publishes.
+
+    Redelivered records (same topic, partition and offset) count once. What is published is
+    appended to a log for each topic as keyed JSON; refused records go to ``quarantine``.
+    """
+
+    def replay(out: Publication) -> DataFrame:
+        log = out.append(_record_log(spark, tables_dir).dropDuplicates(["topic", "partition", "offset"]), "replayed_record_log")
+        out.append(records.rejects(log), "quarantine")
+        orders, stock = _replayed(log, S.TOPIC_ORDERS), _replayed(log, S.TOPIC_INVENTORY)
+        changes = _replayed(log, S.TOPIC_CUSTOMERS).select(
+            F.col("customer_id").alias("id"), "level", "deleted", F.struct("ts", "seq").alias("place")
+        )
+        customers = latest_live(changes, "id", F.col("deleted"), "place")
+
+        verdicts = out.append(encode.encode_validations(_verdicts(orders, stock), keep=["ts", "order_id", "validation_result"]), S.TOPIC_VALIDATIONS)
+        validated = decisions.decisions(verdicts, orders).withColumn("seq", F.col("order_seq"))
+        validated = out.append(encode.encode_orders(validated, keep=["seq", "ts", "id", "customer_id"]), S.TOPIC_ORDERS)
+        stream = orders.select("seq", "ts", "id", "customer_id").unionByName(validated.select("seq", "ts", "id", "customer_id"))
+        enriched = enrich.enrich_orders(stream, customers, extra=["ts"])
+        enriched = out.append(encode.encode_enriched(enriched, keep=["ts", "id", "customer_id", "customer_level"]), S.TOPIC_ORDERS_ENRICHED)
+
+        published = verdicts.unionByName(
+            validated.select("topic", "ts", F.col("seq").alias("order_seq"), F.col("id").alias("order_id")), allowMissingColumns=True
+        ).unionByName(enriched.withColumnRenamed("id", "order_id"), allowMissingColumns=True)
+        return published.select(
+            "topic",
+            F.shiftright("order_seq", OFFSET_BITS).cast("int").alias("partition"),
+            F.col("order_seq").bitwiseAND((1 << OFFSET_BITS) - 1).alias("offset"),
+            "order_id",
+            "check_type",
+            "validation_result",
+            "customer_id",
+            "customer_level",
+            "ts",
+        )
+
+    return _publish(spark, log_dir, run, "published", replay)

@@ -19,6 +19,7 @@ from orderflow.operators.lateness import flag_late
 from orderflow.operators.scan import Running, running
 from orderflow.plans import batch
 from orderflow.session import fresh_dir
+from orderflow.sources.publish import publish
 from orderflow.sources.tables import read_log
 
 TIMED_LOGS = ("order_log", "payment_log", "validation_log", "stock_log")
@@ -79,13 +80,17 @@ def catalog_shortage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def order_outcomes(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
+def order_outcomes(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
     """Each submitted order id with the result of every check and whether it was validated, failed or is stuck.
 
     The verdicts are appended to logs below ``log_dir``, as in ``batch.order_decision``.
     """
     orders = read_log(spark, tables_dir, "order_log")
-    verdicts = batch.logged_verdicts(spark, tables_dir, log_dir or fresh_dir(spark, "logs"))
+    verdicts = publish(
+        spark, log_dir or fresh_dir(spark, "logs"), run, lambda out: batch.logged_verdicts(spark, tables_dir, out), "validation_log"
+    )
     submitted = checks.created(orders).groupBy(F.col("id").alias("order_id")).agg(
         F.count("*").alias("created_records"), F.min("ts").alias("first_ts")
     )

@@ -12,9 +12,11 @@ DataFrame in its typed form.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 from orderflow import schemas as S
@@ -48,11 +50,17 @@ def _run(
     def writer():
         return build().writeStream.format("parquet").outputMode("append")
 
-    run_available(writer(), dirs, sink)
+    _process(spark, dirs, writer, sink, finish and bounded_state)
     if finish and bounded_state:
+        close_run(spark, dirs)
+
+
+def _process(spark: SparkSession, dirs: JobDirs, writer: Callable[[], DataStreamWriter], sink: str, finish: bool) -> None:
+    """Process what is there and, when ``finish``, flush the rows that are held back."""
+    run_available(writer(), dirs, sink)
+    if finish:
         end_input(spark, dirs)
         run_available(writer(), dirs, sink)
-        close_run(spark, dirs)
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
@@ -66,6 +74,9 @@ VERDICT_SINK = (
 )
 
 
+VERDICT_JSON = "orderId string, checkType string, validationResult string"
+
+
 def _verdict_records(verdicts: DataFrame, extra: list[str]) -> DataFrame:
     """Verdicts as validations-log records, with their identity and typed extras alongside."""
     return verdicts.select(
@@ -82,7 +93,7 @@ def _verdict_records(verdicts: DataFrame, extra: list[str]) -> DataFrame:
 def _decoded_verdicts(spark: SparkSession, sink: str, extra_ddl: str = "") -> DataFrame:
     ddl = VERDICT_SINK + (f", {extra_ddl}" if extra_ddl else "")
     rows = _read_sink(spark, sink, ddl)
-    body = F.from_json(F.col("value").cast("string"), "orderId string, checkType string, validationResult string")
+    body = F.from_json(F.col("value").cast("string"), VERDICT_JSON)
     return rows.withColumn("__v", body)
 
 
@@ -174,6 +185,30 @@ def inventory_check_job(
     )
 
 
+def stream_reserved_stock_history(
+    spark: SparkSession, tables_dir: str, root: str | None = None, sources: Sources = None, finish: bool = True
+) -> DataFrame:
+    """Every change of the reservation ledger, appended to a history table while the inventory check runs."""
+    dirs = job_dirs(spark, "reserved-stock-history", root)
+    sink = dirs.sink("history")
+    _run(
+        spark,
+        dirs,
+        lambda: jobs.reservation_changes(
+            spark,
+            _stream(spark, tables_dir, sources, "order_log"),
+            _stream(spark, tables_dir, sources, "stock_log"),
+            dirs,
+        ),
+        sink,
+        finish,
+        bounded_state=True,
+    )
+    return _read_sink(
+        spark, sink, "product string, order_seq long, order_id string, ts timestamp, quantity int, stock int, reserved long"
+    )
+
+
 # -- decisions and failures, appended to the order log -----------------------
 
 ORDER_SINK = "key binary, value binary, topic string, timestamp timestamp"
@@ -219,7 +254,7 @@ def validation_aggregator_job(
         lambda: _order_records(
             jobs.validation_aggregator(
                 spark,
-                _stream(spark, tables_dir, sources, "validation_log"),
+                [_stream(spark, tables_dir, sources, "validation_log")],
                 _stream(spark, tables_dir, sources, "order_log"),
                 dirs,
             ),
@@ -234,6 +269,69 @@ def validation_aggregator_job(
     return rows.select("validation_seq", "order_seq", cols[0], cols[1], cols[2], cols[3], cols[4], cols[5], cols[6], "passes")
 
 
+def _all_verdicts(spark: SparkSession, orders: DataFrame, stock: DataFrame, dirs: JobDirs) -> DataFrame:
+    """The verdicts of the three checks as records of one validations log; those on stock show the reservation."""
+    ledger = ["product", "stock", "reserved_after"]
+    checks = [
+        _verdict_records(jobs.details_check(orders), []),
+        _verdict_records(jobs.fraud_check(spark, orders, dirs), []),
+        _verdict_records(jobs.inventory_check(spark, orders, stock, dirs), ledger),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), checks)
+
+
+def _verdicts_of(spark: SparkSession, log: str, check: str) -> DataFrame:
+    """The verdicts of one check, read as a stream from the validations log; ``seq`` orders them with the others'."""
+    rows = spark.readStream.schema(VERDICT_SINK).parquet(log).where(F.col("check_type") == check)
+    body = F.from_json(F.col("value").cast("string"), VERDICT_JSON)
+    return rows.select(
+        F.col("key").cast("string").alias("order_id"),
+        (F.col("order_seq") * len(S.CHECK_RANK) + S.CHECK_RANK[check]).alias("seq"),
+        F.col("timestamp").alias("ts"),
+        body.getField("validationResult").alias("validation_result"),
+    )
+
+
+def stream_order_decisions(
+    spark: SparkSession, tables_dir: str, root: str | None = None, sources: Sources = None, finish: bool = True
+) -> DataFrame:
+    """The whole decision flow on streams: checks, their validations log, the quorum, VALIDATED orders.
+
+    Two queries, joined by the validations log: the first appends the verdicts of all
+    checks to it and keeps the reservations in its state, the second reads the log and
+    appends VALIDATED orders to the order log. The details check answers at once, while the
+    others wait for late orders; each check's verdicts therefore have a watermark of their own.
+    """
+    dirs = job_dirs(spark, "order-decisions", root)
+    checks = job_dirs(spark, "checks", dirs.sink("checks"))
+    quorum = job_dirs(spark, "quorum", dirs.sink("quorum"))
+    validations, decided = dirs.sink("validation_log"), dirs.sink("order_log")
+
+    def verdicts() -> DataStreamWriter:
+        orders, stock = (_stream(spark, tables_dir, sources, log) for log in ("order_log", "stock_log"))
+        return _all_verdicts(spark, orders, stock, checks).writeStream.format("parquet")
+
+    def decisions() -> DataStreamWriter:
+        found = jobs.validation_aggregator(
+            spark,
+            [_verdicts_of(spark, validations, check) for check in S.CHECK_RANK],
+            _stream(spark, tables_dir, sources, "order_log"),
+            quorum,
+        )
+        check = F.element_at(F.array(*map(F.lit, S.CHECK_RANK)), (F.col("validation_seq") % len(S.CHECK_RANK) + 1).cast("int"))
+        rows = found.withColumn("fired_by_check", check).withColumn(
+            "fired_by_seq", F.floor(F.col("validation_seq") / len(S.CHECK_RANK))
+        )
+        return _order_records(rows, ["fired_by_seq", "fired_by_check", "order_seq"]).writeStream.format("parquet")
+
+    _process(spark, checks, verdicts, validations, finish)
+    _process(spark, quorum, decisions, decided, finish)
+    if finish:
+        close_run(spark, dirs)
+    rows = _decoded_orders(spark, decided, "fired_by_seq long, fired_by_check string, order_seq long")
+    return rows.select("fired_by_seq", "fired_by_check", "order_seq", *_order_columns())
+
+
 def stream_order_failures(
     spark: SparkSession, tables_dir: str, root: str | None = None, sources: Sources = None, finish: bool = True
 ) -> DataFrame:

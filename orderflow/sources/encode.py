@@ -1,4 +1,4 @@
-"""Typed rows to keyed records of the message log, and the log writer.
+"""Typed rows to keyed records of the message log.
 
 A record is ``key BINARY, value BINARY, topic, timestamp``: the key is UTF-8
 text, the value UTF-8 JSON with the wire's camelCase field names (null columns
@@ -9,7 +9,7 @@ input row becomes one record.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,14 @@ def _records(df: DataFrame, key: Column, value: Column, topic: str, extra: list[
     return df.select(*extra, key.alias("key"), value.alias("value"), F.lit(topic).alias("topic"), F.col("ts").alias("timestamp"))
 
 
-def encode_orders(orders: DataFrame) -> DataFrame:
-    """Order rows as records keyed by order id; ``source_seq`` is the row's seq."""
+def encode_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Order rows as records keyed by order id; ``source_seq`` is the row's seq. Columns of ``keep`` stay alongside."""
     return _records(
         orders,
         utf8_bytes("id"),
         json_value(S.ORDER_WIRE),
         S.TOPIC_ORDERS,
-        [F.col("seq").alias("source_seq")],
+        [F.col("seq").alias("source_seq"), *map(F.col, keep)],
     )
 
 
@@ -83,34 +83,23 @@ def encode_stock(stock: DataFrame) -> DataFrame:
     )
 
 
-def encode_validations(verdicts: DataFrame) -> DataFrame:
+def encode_validations(verdicts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Verdicts as records keyed by order id, identified by (order_seq, check_type)."""
     return _records(
         verdicts,
         utf8_bytes("order_id"),
         json_value(S.VALIDATION_WIRE),
         S.TOPIC_VALIDATIONS,
-        [F.col("order_seq"), F.col("check_type")],
+        [F.col("order_seq"), F.col("check_type"), *map(F.col, keep)],
     )
 
 
-def encode_enriched(enriched: DataFrame) -> DataFrame:
+def encode_enriched(enriched: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Enriched orders as records keyed by order id."""
     return enriched.select(
         "order_seq",
+        *keep,
         utf8_bytes("id").alias("key"),
         json_value(S.ENRICHED_WIRE).alias("value"),
         F.lit(S.TOPIC_ORDERS_ENRICHED).alias("topic"),
     )
-
-
-def append_log(rows: DataFrame, path: str, batch: str | None = None) -> DataFrame:
-    """Append ``rows`` to the log folder ``path`` as one new batch; returns the batch as written.
-
-    A batch is a folder of its own, so readers of ``path`` see a ``batch`` column. A
-    batch that has a name can be written only once: writing it again raises an error,
-    so a repeated run can't append its rows twice.
-    """
-    target = f"{path}/batch={batch or uuid.uuid4().hex}"
-    rows.write.parquet(target)
-    return rows.sparkSession.read.parquet(target)

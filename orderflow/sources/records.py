@@ -40,11 +40,13 @@ def _json(value: Column, ddl: str) -> tuple[Column, Column, list[tuple[Column, s
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))
     faults = [(in_array.isNull() | in_object.isNull(), "malformed JSON: text after the object")]
-    names = [field.split()[0] for field in ddl.split(", ") if field.endswith(" string")]
-    typed = F.from_json(text, ", ".join(f"{name} variant" for name in names))
-    for name in names:
-        is_text = F.schema_of_variant(typed.getField(name)).isin("STRING", "VOID")
-        faults.append((~F.coalesce(is_text, F.lit(True)), f"field {name} is not text"))
+    # Of the numbers, only doubles may come as text: "NaN" and "Infinity" are taken for numbers otherwise.
+    kinds = dict(field.split() for field in ddl.split(", ") if field.endswith((" string", " double")))
+    typed = F.from_json(text, ", ".join(f"{name} variant" for name in kinds))
+    for name, kind in kinds.items():
+        found = F.schema_of_variant(typed.getField(name))
+        wrong = ~found.isin("STRING", "VOID") if kind == "string" else found == "STRING"
+        faults.append((F.coalesce(wrong, F.lit(False)), f"field {name} is not {'text' if kind == 'string' else 'a number'}"))
     return parsed, F.json_object_keys(text), faults
 
 
@@ -127,10 +129,10 @@ def validation_fields() -> tuple[dict[str, Column], Column]:
 def customer_key() -> Column:
     """Customer id from the key: decimal text, else an 8-byte big-endian long, else null."""
     text = utf8("key")
-    as_text = F.when(text.rlike("^-?[0-9]+$"), F.expr("try_cast(decode(key, 'UTF-8') AS BIGINT)"))
+    as_text = F.when(text.rlike(r"^-?[0-9]+\z"), F.expr("try_cast(decode(key, 'UTF-8') AS BIGINT)"))
     as_long = F.when(F.octet_length("key") == 8, int64_be_decode("key"))
     return F.when(F.col("key").isNull(), F.lit(None).cast("long")).otherwise(
-        F.when(text.rlike("^-?[0-9]+$"), as_text).otherwise(as_long)
+        F.when(text.rlike(r"^-?[0-9]+\z"), as_text).otherwise(as_long)
     )
 
 

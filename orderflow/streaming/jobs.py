@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderflow import schemas as S
 from orderflow.functions.columns import interval_micros, micros, order_value
-from orderflow.operators.checks import created, details_verdicts
+from orderflow.operators.checks import created, details_verdicts, reserved_stock_history
 from orderflow.session import ship_code
 from orderflow.streaming import processors as P
 from orderflow.streaming.runner import DEFAULT_ALLOWANCE, JobDirs, use_rocksdb, with_end_of_input
@@ -101,6 +101,17 @@ def inventory_check(
     return out.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")
 
 
+def reservation_changes(
+    spark: SparkSession,
+    orders: DataFrame,
+    stock: DataFrame,
+    dirs: JobDirs,
+    allowance: str = DEFAULT_ALLOWANCE,
+) -> DataFrame:
+    """The ledger after each order that reserved stock, as the inventory check makes the reservation."""
+    return reserved_stock_history(inventory_check(spark, orders, stock, dirs, allowance))
+
+
 def availability(
     spark: SparkSession,
     orders: DataFrame,
@@ -118,7 +129,7 @@ def availability(
 
 def validation_aggregator(
     spark: SparkSession,
-    validations: DataFrame,
+    validations: list[DataFrame],
     orders: DataFrame,
     dirs: JobDirs,
     gap: str = S.VALIDATION_SESSION_GAP,
@@ -126,20 +137,23 @@ def validation_aggregator(
     required: int = S.REQUIRED_PASSES,
     allowance: str = DEFAULT_ALLOWANCE,
 ) -> DataFrame:
-    """VALIDATED orders from the PASS quorum over the verdict stream."""
+    """VALIDATED orders from the PASS quorum over the verdict streams, each of which may lag behind the others."""
     _stateful(spark)
-    verdicts = validations.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        F.lit(0).alias("side"),
-        "seq",
-        "ts",
-        micros("ts").alias("ts_us"),
-        "validation_result",
-        F.lit(None).cast("long").alias("customer_id"),
-        F.lit(None).cast("string").alias("product"),
-        F.lit(None).cast("int").alias("quantity"),
-        F.lit(None).cast("string").alias("price_text"),
-    )
+    verdicts = [
+        log.where(F.col("order_id").isNotNull()).select(
+            "order_id",
+            F.lit(0).alias("side"),
+            "seq",
+            "ts",
+            micros("ts").alias("ts_us"),
+            "validation_result",
+            F.lit(None).cast("long").alias("customer_id"),
+            F.lit(None).cast("string").alias("product"),
+            F.lit(None).cast("int").alias("quantity"),
+            F.lit(None).cast("string").alias("price_text"),
+        )
+        for log in validations
+    ]
     order_rows = created(orders).where(F.col("id").isNotNull()).select(
         F.col("id").alias("order_id"),
         F.lit(1).alias("side"),
@@ -152,7 +166,7 @@ def validation_aggregator(
         "quantity",
         F.col("price").cast("string").alias("price_text"),
     )
-    marked = with_end_of_input(spark, [verdicts, order_rows], dirs, allowance)
+    marked = with_end_of_input(spark, [*verdicts, order_rows], dirs, allowance)
     out = marked.groupBy("order_id").transformWithStateInPandas(
         P.QuorumJoin(interval_micros(gap), interval_micros(within), required),
         P.QuorumJoin.OUTPUT,

@@ -10,6 +10,8 @@ STREAM_EQUALS_BATCH = {
     "inventory_check_job": (streams.inventory_check_job, batch.inventory_check),
     "validation_aggregator_job": (streams.validation_aggregator_job, batch.validation_aggregation),
     "stream_order_failures": (streams.stream_order_failures, batch.orders_failed),
+    "stream_order_decisions": (streams.stream_order_decisions, batch.order_decision),
+    "stream_reserved_stock_history": (streams.stream_reserved_stock_history, batch.reserved_stock_history),
     "stream_customer_session_spend": (streams.stream_customer_session_spend, batch.customer_session_spend),
     "stream_validation_pass_counts": (streams.stream_validation_pass_counts, batch.validation_pass_counts),
     "stream_available_stock": (streams.stream_available_stock, batch.available_stock),

@@ -3,12 +3,14 @@
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from orderflow import schemas as S
 from orderflow.plans import batch
-from orderflow.sources.encode import append_log
+from orderflow.sources.publish import publish, published
 from orderflow.sources.records import decode, quarantine
+from tests.compare import assert_same_frames
 
 ORDER = {"id": "a", "customerId": 1, "state": "CREATED", "product": "JUMPERS", "quantity": 2, "price": 3.5}
 
@@ -29,11 +31,33 @@ def test_submitted_orders_are_in_the_log(spark, small, tmp_path):
         )
 
 
-def test_a_named_batch_is_written_once(spark, tmp_path):
-    append_log(spark.range(3), str(tmp_path), "monday")
-    with pytest.raises(AnalysisException):
-        append_log(spark.range(3), str(tmp_path), "monday")
-    assert spark.read.parquet(str(tmp_path)).count() == 3
+def test_a_crashed_run_is_not_read_and_can_be_repeated(spark, tmp_path):
+    """The run writes to one log and crashes; repeated, it counts once in both logs."""
+    root = str(tmp_path)
+
+    def write(out, crash):
+        out.append(spark.range(3), "first")
+        if crash:
+            raise RuntimeError("made up for the test")
+        out.append(spark.range(5), "second")
+
+    publish(spark, root, "sunday", lambda out: write(out, False), "second")
+    with pytest.raises(RuntimeError):
+        publish(spark, root, "monday", lambda out: write(out, True), "second")
+    assert published(spark, root, "first").count() == 3
+    for _ in range(2):
+        assert publish(spark, root, "monday", lambda out: write(out, False), "second").count() == 5
+        assert [published(spark, root, log).count() for log in ("first", "second")] == [6, 10]
+
+
+def test_repeated_notifications_change_no_log(spark, small, tmp_path):
+    root = str(tmp_path)
+    logs = ["validation_log", "reservation_log", "reserved_stock", "order_log", "outbox"]
+    first = batch.notification_after_decisions(spark, small, root, "monday")
+    before = [spark.read.parquet(f"{root}/{log}").count() for log in logs]
+    again = batch.notification_after_decisions(spark, small, root, "monday")
+    assert before == [spark.read.parquet(f"{root}/{log}").count() for log in logs]
+    assert first.count() == again.count() == before[-1] > 0
 
 
 def test_decisions_follow_from_the_logged_verdicts(spark, small, tmp_path):
@@ -73,7 +97,8 @@ def test_decisions_follow_from_the_logged_verdicts(spark, small, tmp_path):
 def test_order_decoder_is_strict(spark):
     """Made-up records: each bad one is refused with a reason, none is lost."""
     good = [json.dumps(ORDER), json.dumps(ORDER | {"extra": [1]}) + " \n"]
-    bad = [json.dumps(ORDER | change) for change in ({"id": 5}, {"id": {"a": 1}}, {"quantity": "2"}, {"product": "HATS"})]
+    bad = [json.dumps(ORDER | change) for change in ({"id": 5}, {"id": {"a": 1}}, {"quantity": "2"}, {"product": "HATS"}, {"price": "NaN"})]
+    bad += [json.dumps(ORDER | {"price": float("inf")})]
     bad += [json.dumps(ORDER) + tail for tail in (" x", "]", "}", ", {}", ", 0]")] + [json.dumps(ORDER)[:-3], "[]", None]
     rows = [(b"k", v and v.encode(), "orders", 0, i, None) for i, v in enumerate(good + bad)]
     log = spark.createDataFrame(
@@ -91,3 +116,44 @@ def test_each_raw_record_is_decoded_or_in_quarantine(spark, small, tmp_path):
     kept_aside = spark.read.parquet(str(tmp_path / "quarantine")).count()
     assert decoded + kept_aside == spark.read.parquet(f"{small}/record_log.parquet").count()
     assert kept_aside == batch.record_log_rejects(spark, small).count() > 0
+
+
+def test_customer_keys(spark):
+    """Decimal text and 8-byte numbers are ids; text that ends in a line feed is neither unless it has 8 bytes."""
+    keys = [b"12", b"-3", (7).to_bytes(8, "big"), b"12\n", b"1234567\n", None]
+    log = spark.createDataFrame(
+        [(key, None, "customers", 0, i, None) for i, key in enumerate(keys)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    assert {r["offset"]: r["customer_id"] for r in decode(log, "customers").collect()} == {
+        0: 12, 1: -3, 2: 7, 4: int.from_bytes(b"1234567\n", "big")
+    }
+
+
+def test_replay_equals_the_typed_jobs(spark, small, tmp_path):
+    """The replayed record log gives what the batch jobs give for its decoded records, numbered in log order."""
+    tables, logs = str(tmp_path / "tables"), str(tmp_path / "logs")
+    got = batch.record_log_replay(spark, small, logs, "first")
+    assert got.count() == batch.record_log_replay(spark, small, logs, "first").count()
+    log = spark.read.parquet(f"{small}/record_log.parquet").dropDuplicates(["topic", "partition", "offset"])
+    by_place = F.struct("partition", "offset")
+    for topic, name in (("orders", "order_log"), ("warehouse-inventory", "stock_log"), ("customers", "customer_log")):
+        rows = decode(log, topic).withColumn("seq", F.row_number().over(Window.orderBy("ts", by_place)).cast("long"))
+        if name == "customer_log":
+            rows = rows.withColumnRenamed("customer_id", "id")
+        rows.write.parquet(f"{tables}/{name}.parquet")
+    places = spark.read.parquet(f"{tables}/order_log.parquet").select("partition", "offset", F.col("seq").alias("order_seq"))
+
+    def rows(topic, *columns):
+        return got.where(F.col("topic") == topic).join(places, ["partition", "offset"]).select("order_seq", "order_id", *columns, "ts")
+
+    assert_same_frames(rows("order-validations", "check_type", "validation_result"), batch.order_validations(spark, tables))
+    decided = batch.order_decision(spark, tables).select("order_seq", F.col("id").alias("order_id"), "ts")
+    assert_same_frames(rows("orders"), decided)
+    enriched = batch.enrichment_after_decisions(spark, tables).withColumnRenamed("id", "order_id")
+    columns = ["order_seq", "order_id", "customer_id", "customer_level"]
+    assert_same_frames(rows("orders-enriched", *columns[2:]).select(columns), enriched.select(columns))
+    for topic in ("order-validations", "orders", "orders-enriched"):
+        records = spark.read.parquet(f"{logs}/{topic}")
+        assert records.count() == got.where(F.col("topic") == topic).count() > 0
+        assert records.where("key is null or value is null").isEmpty()

@@ -15,6 +15,8 @@ from tests.compare import assert_same_frames
 JOBS = {
     "fraud_check_job": (streams.fraud_check_job, batch.fraud_check),
     "inventory_check_job": (streams.inventory_check_job, batch.inventory_check),
+    "stream_order_decisions": (streams.stream_order_decisions, batch.order_decision),
+    "stream_reserved_stock_history": (streams.stream_reserved_stock_history, batch.reserved_stock_history),
     "stream_late_order_records": (streams.stream_late_order_records, batch.late_order_records),
 }
 
