@@ -9,17 +9,20 @@ misses a stored hash; a fuller filter only gives more false hits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.text import mix
-from orderflow.session import ship_code
+from orderflow.session import fresh_dir, ship_code
 
 WORD_BITS = 22
 SLICE_BITS = 6
 MOST_LEVELS = 40
+SLICES_AT_ONCE = 8
 
 
 def _place(hashes: np.ndarray, level: int, inner: int) -> tuple[np.ndarray, np.ndarray]:
@@ -34,27 +37,35 @@ def _place(hashes: np.ndarray, level: int, inner: int) -> tuple[np.ndarray, np.n
 
 
 class LevelFilter:
-    """Looks up levels in the words of a built filter."""
+    """Looks up levels in the words of a built filter, given whole or in equal parts."""
 
-    def __init__(self, words: np.ndarray):
-        self.words = words
-        self.inner = len(words).bit_length() - 1 - SLICE_BITS
+    def __init__(self, words: np.ndarray | list[np.ndarray]):
+        self.parts = words if isinstance(words, list) else [words]
+        self.inner = (len(self.parts) * len(self.parts[0])).bit_length() - 1 - SLICE_BITS
 
     def levels(self, hashes: np.ndarray, most: int = MOST_LEVELS) -> np.ndarray:
         """How many probes in a row each hash answers, 0 if it isn't stored."""
         found = np.zeros(len(hashes), dtype=np.int64)
-        left = np.arange(len(hashes))
-        for level in range(most):
-            word, bits = _place(hashes[left], level, self.inner)
-            left = left[(self.words[word] & bits) == bits]
-            if not len(left):
-                break
-            found[left] += 1
+        size = len(self.parts[0])
+        part = (hashes >> np.uint64(64 - SLICE_BITS)).astype(np.int64) * len(self.parts) >> SLICE_BITS
+        for number, words in enumerate(self.parts):
+            left = np.flatnonzero(part == number)
+            for level in range(most):
+                word, bits = _place(hashes[left], level, self.inner)
+                left = left[(words[word - number * size] & bits) == bits]
+                if not len(left):
+                    break
+                found[left] += 1
         return found
 
 
 def build_filter(rows: DataFrame, word_bits: int = WORD_BITS) -> np.ndarray:
     """The words of a filter over ``rows`` (``hash`` long, ``level`` int, 1 at least)."""
+    return np.concatenate(list(filter_parts(rows, word_bits)))
+
+
+def filter_parts(rows: DataFrame, word_bits: int = WORD_BITS) -> Iterator[np.ndarray]:
+    """The words of a filter in equal parts, so that a large one can be sent on without being held whole."""
     ship_code()
     inner = word_bits - SLICE_BITS
 
@@ -79,8 +90,12 @@ def build_filter(rows: DataFrame, word_bits: int = WORD_BITS) -> np.ndarray:
         .select("hash", F.col("level").cast("int").alias("level"))
         .mapInArrow(fill, "s int, words binary")
     )
-    words = np.zeros(1 << word_bits, dtype=np.uint64)
-    for r in parts.collect():
-        own = np.frombuffer(bytes(r["words"]), dtype=np.uint64)
-        words[r["s"] << inner : (r["s"] + 1) << inner] |= own
-    return words
+    path = fresh_dir(rows.sparkSession, "filter")
+    parts.write.parquet(path)
+    built = rows.sparkSession.read.schema("s int, words binary").parquet(path)
+    for first in range(0, 1 << SLICE_BITS, SLICES_AT_ONCE):
+        words = np.zeros(SLICES_AT_ONCE << inner, dtype=np.uint64)
+        for r in built.where(F.col("s").between(first, first + SLICES_AT_ONCE - 1)).toLocalIterator():
+            at = r["s"] - first
+            words[at << inner : (at + 1) << inner] |= np.frombuffer(r["words"], dtype=np.uint64)
+        yield words

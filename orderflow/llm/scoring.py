@@ -6,7 +6,7 @@ back. The filter grows with the pairs up to a size that can be sent to every tas
 the rarest pairs of larger training texts are joined on instead. A word's
 probability after another mixes the pair's share with the word's own smoothed
 frequency. The counts of frequent words travel with the filter, those of rare
-words are joined on, so every single word is scored with its exact count.
+words are joined on, so every word counts exactly, whatever fits into the tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.filters import SLICE_BITS, LevelFilter, build_filter
+from orderflow.llm.filters import SLICE_BITS, LevelFilter, filter_parts
 from orderflow.llm.text import byte_slices, mix, word_hashes
 from orderflow.session import fresh_dir, ship_code, table_path
 
@@ -105,7 +105,7 @@ class FrequentCounts:
 
 SCORED = (
     "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double,"
-    " hash long, pair long, level int, before double, single double, times long"
+    " hash long, prior long, pair long, level int, before double, single double, times long"
 )
 
 
@@ -144,19 +144,14 @@ def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUEN
     probes = sum(r["kinds"] * (r["level"] + 1) for r in shape if r["size"] == 2 and r["level"] >= pairs)
     word_bits = max(2 * SLICE_BITS, math.ceil(math.log2(max(1, probes) / LOAD)))
     top = counts.where((F.col("size") == 1) & (level >= frequent)).select("hash", "n").toPandas()
-    model = spark.sparkContext.broadcast(
-        (
-            top["hash"].to_numpy(np.int64).view(np.uint64),
-            top["n"].to_numpy(np.int64),
-            build_filter(counts.where((F.col("size") == 2) & (level >= pairs)).select("hash", (level + 1).alias("level")), word_bits),
-        )
-    )
-    rare_count = 2.0**frequent
+    send = spark.sparkContext.broadcast
+    words = send((top["hash"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)))
+    kept = counts.where((F.col("size") == 2) & (level >= pairs)).select("hash", (level + 1).alias("level"))
+    filters = [send(part) for part in filter_parts(kept, word_bits)]
     total = train + kinds + 1
 
     def score(batches):
-        hashes, n, words = model.value
-        exact, stored = FrequentCounts(hashes, n), LevelFilter(words)
+        exact, stored = FrequentCounts(*words.value), LevelFilter([part.value for part in filters])
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, last, data, offsets in byte_slices(batch.column(2)):
@@ -165,12 +160,17 @@ def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUEN
                 count = exact(own)
                 rare = count < 0
                 single = np.log10((np.where(rare, 0, count) + 1) / total)
-                before = np.concatenate([exact(np.array([END], np.uint64)), count[:-1]]).astype(float)
-                before = np.where(before < 0, rare_count, before)
+                prior = np.concatenate([np.array([END], np.uint64), own[:-1]])
+                before = np.concatenate([exact(prior[:1]), count[:-1]])
+                # A word that was never counted is taken as seen once when it comes before another.
+                after_rare = (before < 0) & (frequent > 0)
+                before = np.abs(before)
                 pair = pair_hashes(own)
                 stands = stored.levels(pair)
-                # Tokens whose own count or pair isn't known here are scored after the joins.
-                late = rare | (stands == 0) if pairs else rare
+                # Tokens whose own count, pair or word before isn't known here are scored after the joins.
+                late = rare | after_rare
+                if pairs:
+                    late |= stands == 0
                 trust = np.where(before > 0, TRUST / (1 + np.log2(np.maximum(before, 1))), 0.0)
                 share = np.where(stands > 0, np.minimum(1.0, 2.0 ** (stands - 1.0) / np.maximum(before, 1)), 0.0)
                 mixed = np.where(stands > 0, np.log10(trust * share + (1 - trust) * 10.0**single), np.log10(1 - trust) + single)
@@ -185,18 +185,20 @@ def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUEN
                 heads = {
                     "row": rows, "n_tokens": np.diff(starts), "n_known": add(count > 0).astype(np.int64),
                     "base": add(np.where(rare, 0.0, single)), "score": add(np.where(late, 0.0, mixed)),
-                    "hash": spread.view(np.int64), "pair": spread.view(np.int64), "level": np.zeros(size, np.int32),
+                    "hash": spread.view(np.int64), "prior": spread.view(np.int64), "pair": spread.view(np.int64), "level": np.zeros(size, np.int32),
                     "before": np.zeros(size), "single": np.zeros(size), "times": np.zeros(size, np.int64),
                 }
                 tails = {
                     "row": rows[text[at]], "n_tokens": np.zeros(many, np.int64), "n_known": np.zeros(many, np.int64),
                     "base": np.zeros(many), "score": np.zeros(many),
                     "hash": np.where(rare[at], own[at], spread[text[at]]).view(np.int64),
+                    "prior": np.where(after_rare[at], prior[at], spread[text[at]]).view(np.int64),
                     "pair": np.where(stands[at] == 0, pair[at], spread[text[at]]).view(np.int64),
                     "level": stands[at].astype(np.int32), "before": before[at], "single": single[at], "times": times,
                 }
                 made = {k: np.concatenate([heads[k], tails[k]]) for k in heads}
-                made["single"] = pa.array(made["single"], mask=np.concatenate([np.zeros(size, bool), rare[at]]))
+                for name, unknown in (("single", rare), ("before", after_rare)):
+                    made[name] = pa.array(made[name].astype(float), mask=np.concatenate([np.zeros(size, bool), unknown[at]]))
                 pick = pa.array(np.concatenate([np.arange(size), text[at]]) + first)
                 made["doc_id"], made["held_out"] = batch.column(0).take(pick), batch.column(1).take(pick)
                 row += size
@@ -206,6 +208,8 @@ def score_texts(docs: DataFrame, counts: DataFrame, most_frequent: int = FREQUEN
     scored = docs.select("doc_id", "held_out", "text").mapInArrow(score, SCORED)
     rare = counts.where((F.col("size") == 1) & (level < frequent)).select("hash", F.col("n").alias("seen"))
     scored = scored.join(rare, "hash", "left")
+    scored = scored.join(rare.select(F.col("hash").alias("prior"), F.col("seen").alias("prior_seen")), "prior", "left")
+    scored = scored.withColumn("before", F.coalesce("before", "prior_seen", F.lit(1.0)))
     if pairs:
         others = counts.where((F.col("size") == 2) & (level < pairs)).select(F.col("hash").alias("pair"), (level + 1).alias("joined"))
         scored = scored.join(others, "pair", "left").withColumn("level", F.greatest("level", F.coalesce("joined", F.lit(0))))

@@ -166,8 +166,9 @@ def test_packing_round_trip(docs, empty):
 
 
 @pytest.mark.parametrize("probes", [scoring.MOST_PROBES, 300, 0])
-def test_scores_know_every_pair(spark, docs, probes):
-    """Pairs seen once count too, and so do those that the filter has no room for."""
+@pytest.mark.parametrize("frequent", [1 << 19, 20])
+def test_scores_know_every_pair(spark, docs, probes, frequent):
+    """Pairs seen once count too, and neither they nor words depend on what there is room for."""
     tokens = lambda text: [None, *(text or "").lower().split(), None]
     texts = {r["doc_id"]: tokens(r["text"]) for r in docs.where("doc_id in (0, 1, 3, 7)").collect()}
     train = docs.where("doc_id in (0, 3)")
@@ -184,7 +185,7 @@ def test_scores_know_every_pair(spark, docs, probes):
 
     scored = scoring.score_texts(
         docs.where("doc_id in (0, 1, 3, 7)").selectExpr("doc_id", "false as held_out", "text"),
-        scoring.count_tokens(train).checkpoint(), most_probes=probes,
+        scoring.count_tokens(train).checkpoint(), frequent, probes,
     )
     for r in scored.collect():
         own = texts[r["doc_id"]]
@@ -213,7 +214,18 @@ def test_suffix_array():
         assert got == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_text_is_found(spark, docs):
+def test_common_prefixes():
+    text = b"abcabcabdabcabcabc" * 3
+    order = np.array(sorted(range(len(text) - 8), key=lambda i: text[i:]))
+    same = lambda a, b: next(k for k in range(9) if k == 8 or text[a + k] != text[b + k])
+    found = repeats.common_prefixes(order, substring_hashes(np.frombuffer(text, dtype=np.uint8)), 8)
+    assert found.tolist() == [0] + [same(a, b) for a, b in zip(order.tolist(), order[1:].tolist())]
+
+
+@pytest.mark.parametrize("most_runs", [repeats.MOST_RUNS, 1])
+def test_repeated_text_is_found(spark, monkeypatch, most_runs):
+    """The second limit counts strings by their hashes instead of sorting suffixes."""
+    monkeypatch.setattr(repeats, "MOST_RUNS", most_runs)
     passage = prose(60, 60)
     rows = [(1, f"{prose(61, 50)} {passage} é {prose(62, 50)}"), (2, f"{passage} {prose(63, 9)}"), (3, "ab" * 300), (4, None), (5, prose(64, 90))]
     rows += [(6, rows[4][1])]
