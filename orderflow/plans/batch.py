@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import schemas as S
+from orderflow.functions.columns import check_rank, micros
 from orderflow.operators import checks, decisions, enrich
 from orderflow.operators.lateness import drop_late, late_records
 from orderflow.operators.latest import customers_latest as _customers_latest
-from orderflow.operators.latest import latest_live
+from orderflow.operators.latest import latest_live, latest_rows
 from orderflow.operators.latest import stock_latest as _stock_latest
 from orderflow.session import fresh_dir
 from orderflow.sources import encode, records
-from orderflow.sources.publish import Publication, publish
+from orderflow.sources.publish import Publication, publish, published
 from orderflow.sources.tables import read_log
 
 
@@ -194,6 +195,53 @@ def validation_aggregation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decisions.quorum_validated_orders(read_log(spark, tables_dir, "validation_log"), _orders(spark, tables_dir))
 
 
+def _logged_verdicts_so_far(spark: SparkSession, root: str) -> DataFrame:
+    """The verdicts in the validations log below ``root``, in the columns of ``validation_log``."""
+    rows = published(spark, root, S.TOPIC_VALIDATIONS, "order_seq long, value binary, timestamp timestamp")
+    verdict = F.from_json(F.col("value").cast("string"), records.VALIDATION_JSON)
+    return rows.select("order_seq", F.col("timestamp").alias("ts"), verdict.alias("v")).select(
+        "order_seq", "ts", F.col("v.orderId").alias("order_id"), F.col("v.checkType").alias("check_type"),
+        F.col("v.validationResult").alias("validation_result"),
+    )
+
+
+def verdict_recovery(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    """After an outage: the verdicts missing from the validations log, and the orders they make VALIDATED.
+
+    Both are appended to the log of their topic as keyed JSON. What that log already holds
+    counts as recorded, so running it again with the same ``log_dir`` publishes nothing more.
+    """
+    root = _logs(spark, log_dir)
+    columns = ["order_id", "check_type", "validation_result", "ts", "seq"]
+
+    def numbered(verdicts: DataFrame) -> DataFrame:
+        # Verdicts that never had a place in the recorded log get places below all of it.
+        return verdicts.withColumn("seq", -1 - (F.col("order_seq") * 3 + check_rank("check_type"))).select(*columns)
+
+    def recovered(out: Publication) -> DataFrame:
+        orders = _orders(spark, tables_dir)
+        recorded = read_log(spark, tables_dir, "validation_log").select(*columns).unionByName(
+            numbered(_logged_verdicts_so_far(spark, root))
+        )
+        missing = order_validations(spark, tables_dir).join(recorded, ["order_id", "check_type"], "left_anti")
+        verdicts = out.append(encode.encode_validations(missing, keep=["ts", "order_id", "validation_result"]), S.TOPIC_VALIDATIONS)
+
+        before = decisions.quorum_validated_orders(recorded, orders).select("order_seq")
+        after = decisions.quorum_validated_orders(recorded.unionByName(numbered(verdicts)), orders)
+        validated = latest_rows(
+            after.join(before, "order_seq", "left_anti").withColumn("_earliest", -micros("ts")), "order_seq", "_earliest"
+        ).withColumnRenamed("order_seq", "seq")
+        validated = out.append(encode.encode_orders(validated, keep=["ts", "id", "state"]), S.TOPIC_ORDERS)
+        return verdicts.select("topic", "order_seq", "order_id", "check_type", "validation_result", "ts").unionByName(
+            validated.select("topic", F.col("source_seq").alias("order_seq"), F.col("id").alias("order_id"), "state", "ts"),
+            allowMissingColumns=True,
+        ).select("topic", "order_seq", "order_id", "check_type", "validation_result", "state", "ts")
+
+    return _publish(spark, root, run, "recovered", recovered)
+
+
 def order_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decisions.order_failures(read_log(spark, tables_dir, "validation_log"), _orders(spark, tables_dir))
 

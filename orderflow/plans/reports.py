@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import schemas as S
 from orderflow.functions.columns import interval_micros, micros, time_bucket
 from orderflow.operators import checks, decisions
+from orderflow.operators.asof import asof_join
 from orderflow.operators.lateness import flag_late
+from orderflow.operators.latest import latest_rows
 from orderflow.operators.scan import Running, running
 from orderflow.plans import batch
 from orderflow.session import fresh_dir
@@ -145,6 +147,76 @@ def unnotified_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
+def _number(name: str) -> Column:
+    """A numeric column as a double, null and NaN being 0."""
+    value = F.col(name).cast("double")
+    return F.when(value.isNull() | F.isnan(value), 0.0).otherwise(value)
+
+
+def _label(name: str) -> Column:
+    """A code in upper case without outer spaces; null if nothing is left."""
+    return F.nullif(F.upper(F.trim(name)), F.lit(""))
+
+
+def payment_reconciliation(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    """What each order owes once it is validated, what was paid for it, and whether the two agree.
+
+    Payments without an order id share one row. The verdicts are appended to logs below
+    ``log_dir``, as in ``order_outcomes``.
+    """
+    outcomes = order_outcomes(spark, tables_dir, log_dir, run).select("order_id", "outcome")
+    orders = checks.created(read_log(spark, tables_dir, "order_log")).select(
+        F.col("id").alias("order_id"), "seq", (_number("quantity") * _number("price")).alias("value")
+    )
+    paid = latest_rows(read_log(spark, tables_dir, "payment_log").select("id", "order_id", "ccy", "amount", "seq"), "id")
+    payments = paid.groupBy("order_id").agg(
+        F.count("*").alias("payments"),
+        F.sum(_number("amount")).alias("paid"),
+        F.min(_label("ccy")).alias("ccy"),
+        F.max(_label("ccy")).alias("last_ccy"),
+    )
+    due = F.when(F.col("outcome") == S.VALIDATED, F.col("value")).otherwise(0.0)
+    several = F.coalesce(F.col("ccy") != F.col("last_ccy"), F.lit(False))
+    finding = (
+        F.when(several, "mixed currencies")
+        .when(F.abs(F.col("due") - F.col("paid")) < 0.005, "settled")
+        .when(F.col("due") > F.col("paid"), "underpaid")
+        .otherwise("overpaid")
+    )
+    owed = outcomes.join(latest_rows(orders, "order_id"), "order_id").withColumn("due", due)
+    return owed.join(payments, "order_id", "full_outer").fillna(0, ["payments", "paid", "due"]).select(
+        "order_id", "outcome", "payments", F.when(~several, F.col("ccy")).alias("ccy"), "paid", "due", finding.alias("finding")
+    )
+
+
+def sales_by_customer_level(
+    spark: SparkSession, tables_dir: str, log_dir: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Validated orders, buyers, units and revenue per day, product and the customer's level when ordering.
+
+    Later changes of a level don't alter past sales. What the decisions append to logs below
+    ``log_dir`` is told at ``batch.order_decision``.
+    """
+    validated = batch.order_decision(spark, tables_dir, log_dir, run).select("id").distinct()
+    orders = checks.created(read_log(spark, tables_dir, "order_log")).select("id", "seq", "ts", "customer_id", "product", "quantity", "price")
+    sold = latest_rows(orders, "id").join(validated, "id", "left_semi")
+    levels = read_log(spark, tables_dir, "customer_log").select(
+        F.col("id").alias("customer_id"), "ts", "seq", F.when(~F.col("deleted"), _label("level")).alias("level")
+    )
+    known = asof_join(sold, levels, "customer_id", ["level", "seq"], event_tie=["seq"], change_tie=["seq"])
+    rows = known.withColumn("level", F.col("__asof.level")).drop("__asof").unionByName(
+        sold.where("customer_id is null"), allowMissingColumns=True
+    )
+    return rows.groupBy(F.to_date("ts").alias("day"), "level", "product").agg(
+        F.count("*").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum(F.coalesce("quantity", F.lit(0)).cast("long")).alias("units"),
+        F.sum(_number("quantity") * _number("price")).alias("revenue"),
+    )
+
+
 def verdict_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recorded verdicts of each order and check beside those that the checks give, with a finding."""
     columns = ["order_id", "check_type", "validation_result"]

@@ -21,14 +21,19 @@ from pyspark.sql.utils import AnalysisException
 COMMITS = "run string, attempt string, at timestamp"
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame:
-    """The attempt that counts for each run: the first to be recorded."""
+def read_if_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; no rows if nothing has been written there yet."""
     try:
-        rows = spark.read.schema(COMMITS).parquet(f"{root}/commits")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = spark.createDataFrame([], COMMITS)
+        return spark.createDataFrame([], schema)
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """The attempt that counts for each run: the first to be recorded."""
+    rows = read_if_any(spark, f"{root}/commits", COMMITS)
     return rows.groupBy("run").agg(F.min_by("attempt", F.struct("at", "attempt")).alias("attempt"))
 
 
@@ -75,6 +80,11 @@ def publish(spark: SparkSession, root: str, run: str | None, write: Callable[[Pu
     return Publication(spark, root, name, done[0]["attempt"]).written(result)
 
 
-def published(spark: SparkSession, root: str, log: str) -> DataFrame:
-    """All committed rows of ``log``, with the ``batch`` and ``attempt`` that wrote them."""
-    return spark.read.parquet(f"{root}/{log}").join(_commits(spark, root).select("attempt"), "attempt", "left_semi")
+def published(spark: SparkSession, root: str, log: str, schema: str | None = None) -> DataFrame:
+    """All committed rows of ``log``, with the ``batch`` and ``attempt`` that wrote them.
+
+    With a ``schema`` only its columns are read, and a log that nobody has written to yet has no rows.
+    """
+    path = f"{root}/{log}"
+    rows = read_if_any(spark, path, f"{schema}, batch string, attempt string") if schema else spark.read.parquet(path)
+    return rows.join(_commits(spark, root).select("attempt"), "attempt", "left_semi")

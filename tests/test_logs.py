@@ -157,3 +157,35 @@ def test_replay_equals_the_typed_jobs(spark, small, tmp_path):
         records = spark.read.parquet(f"{logs}/{topic}")
         assert records.count() == got.where(F.col("topic") == topic).count() > 0
         assert records.where("key is null or value is null").isEmpty()
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_recovered_verdicts(spark, request, tables, tmp_path):
+    """Nothing that is recorded is published again, and a second run finds nothing left to publish."""
+    tables = request.getfixturevalue(tables)
+    log = spark.read.parquet(f"{tables}/validation_log.parquet").collect()
+    known = {(v["order_id"], v["check_type"]) for v in log}
+    missing = [v for v in batch.order_validations(spark, tables).collect() if (v["order_id"], v["check_type"]) not in known]
+    orders = [o for o in spark.read.parquet(f"{tables}/order_log.parquet").collect() if o["state"] == "CREATED"]
+
+    def validated(verdicts):
+        """The earliest time at which each order record is validated."""
+        found, own = {}, {}
+        for v in sorted(verdicts, key=lambda v: v["ts"]):
+            own.setdefault(v["order_id"], []).append(v)
+        for o in orders:
+            passes, before = 0, None
+            for v in own.get(o["id"], []):
+                passes = 0 if before is None or (v["ts"] - before).total_seconds() > 300 else passes
+                before, passes = v["ts"], passes + (v["validation_result"] == S.PASS)
+                if passes >= 3 and abs((v["ts"] - o["ts"]).total_seconds()) <= 300:
+                    found[o["seq"]] = min(found.get(o["seq"], max(v["ts"], o["ts"])), max(v["ts"], o["ts"]))
+        return found
+
+    alone, together = validated(log), validated(log + missing)
+    want = {("order-validations", v["order_seq"], v["check_type"]): (v["validation_result"], None, v["ts"]) for v in missing}
+    want |= {("orders", seq, None): (None, "VALIDATED", ts) for seq, ts in together.items() if seq not in alone}
+    got = batch.verdict_recovery(spark, tables, str(tmp_path)).collect()
+    assert {(r["topic"], r["order_seq"], r["check_type"]): (r["validation_result"], r["state"], r["ts"]) for r in got} == want
+    assert len(got) == len(want) > len(missing) > 0
+    assert batch.verdict_recovery(spark, tables, str(tmp_path)).count() == 0

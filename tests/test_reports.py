@@ -61,6 +61,56 @@ def test_order_outcomes(spark, tables):
     assert got == want
 
 
+def _latest_created(spark, tables):
+    rows = read_log(spark, tables, "order_log").where("state = 'CREATED'").orderBy("seq").collect()
+    return {r["id"]: r for r in rows}
+
+
+def _value(x):
+    return 0 if x is None or x != x else x
+
+
+def test_payment_reconciliation(spark, tables):
+    payments = {r["id"]: r for r in read_log(spark, tables, "payment_log").orderBy("seq").collect()}
+    own = defaultdict(list)
+    for r in payments.values():
+        own[r["order_id"]].append(r)
+    outcomes = {r["order_id"]: r["outcome"] for r in reports.order_outcomes(spark, tables).collect()}
+    created = _latest_created(spark, tables)
+    want = {}
+    for order in {*own, *outcomes}:
+        codes = {(r["ccy"] or "").strip(" ").upper() for r in own[order]} - {""}
+        paid = sum(_value(r["amount"]) for r in own[order])
+        due = _value(created[order]["quantity"]) * _value(created[order]["price"]) if outcomes.get(order) == "VALIDATED" else 0
+        finding = (
+            "mixed currencies" if len(codes) > 1 else "settled" if abs(due - paid) < 0.005 else "underpaid" if due > paid else "overpaid"
+        )
+        want[order] = (outcomes.get(order), len(own[order]), codes.pop() if len(codes) == 1 else None, pytest.approx(paid), pytest.approx(due), finding)
+    got = reports.payment_reconciliation(spark, tables).collect()
+    assert len(got) == len(want) and {r[0]: tuple(r)[1:] for r in got} == want
+
+
+def test_sales_by_customer_level(spark, tables):
+    levels = defaultdict(list)
+    for r in read_log(spark, tables, "customer_log").collect():
+        levels[r["id"]].append((r["ts"], r["seq"], None if r["deleted"] else (r["level"] or "").strip(" ").upper() or None))
+    created = _latest_created(spark, tables)
+    sold = defaultdict(list)
+    for order in {r["id"] for r in batch.order_decision(spark, tables).collect()}:
+        r = created[order]
+        known = [x for x in levels[r["customer_id"]] if x[0] <= r["ts"]] if r["customer_id"] is not None else []
+        sold[r["ts"].date(), max(known, key=lambda x: x[:2])[2] if known else None, r["product"]].append(r)
+    want = {
+        key: (
+            len(own), len({r["customer_id"] for r in own} - {None}), sum(r["quantity"] or 0 for r in own),
+            pytest.approx(sum(_value(r["quantity"]) * _value(r["price"]) for r in own)),
+        )
+        for key, own in sold.items()
+    }
+    got = reports.sales_by_customer_level(spark, tables).collect()
+    assert len(got) == len(want) and {tuple(r)[:3]: tuple(r)[3:] for r in got} == want
+
+
 def test_verdict_audit(spark, tables):
     sides = []
     for rows in (batch.order_validations(spark, tables), read_log(spark, tables, "validation_log")):
