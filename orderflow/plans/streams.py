@@ -26,6 +26,7 @@ from orderflow.session import table_path
 from orderflow.sources import encode
 from orderflow.sources.tables import stream_log
 from orderflow.streaming import jobs
+from orderflow.streaming.archive import archive_account, archive_batch
 from orderflow.streaming.merge import live_rows, merge_latest
 from orderflow.streaming.runner import JobDirs, close_run, end_input, job_dirs, run_available
 
@@ -548,6 +549,22 @@ def enrichment_job(
     )
 
 
+def record_log_archive_job(
+    spark: SparkSession, tables_dir: str, root: str | None = None, sources: Sources = None, finish: bool = True
+) -> DataFrame:
+    """The raw topics landed in typed tables by day; returns the account of every topic and partition.
+
+    A record that comes again is archived once, however much later. Nothing is held back,
+    so a run can always be resumed with more data.
+    """
+    dirs = job_dirs(spark, "record-archive", root)
+    archive = dirs.sink("archive")
+    _foreach_batch_run(
+        spark, dirs, _stream(spark, tables_dir, sources, "record_log"), lambda batch, batch_id: archive_batch(batch, batch_id, archive)
+    )
+    return archive_account(spark, archive)
+
+
 # -- merged tables -----------------------------------------------------------
 
 

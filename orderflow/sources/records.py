@@ -13,6 +13,8 @@ are one pass over the log.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -204,13 +206,13 @@ def quarantine(record_log: DataFrame, topic: str) -> DataFrame:
     return rows.where(F.col("reason").isNotNull())
 
 
-def rejects(record_log: DataFrame) -> DataFrame:
-    """Every record any decoder rejects, in one pass; other topics are rejected too."""
+def rejects(record_log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every record any decoder rejects, in one pass; other topics are rejected too. Columns of ``keep`` stay alongside."""
     reason = None
     for topic, fields in DECODERS.items():
         _, r = fields()
         cond = F.col("topic") == F.lit(topic)
         reason = F.when(cond, r) if reason is None else reason.when(cond, r)
     reason = reason.otherwise(F.lit("no decoder for this topic"))
-    rows = record_log.select("topic", "partition", "offset", reason.alias("reason"))
+    rows = record_log.select("topic", "partition", "offset", reason.alias("reason"), *keep)
     return rows.where(F.col("reason").isNotNull())
