@@ -24,6 +24,7 @@ from orderflow.session import ship_code, table_path
 MASKS = ("110110101", "11100111", "1101001011")
 OVERLAP = 13
 SAME = 11
+LEAST_WORDS = 5  # shorter items are phrases that anyone may write
 BLOCK_BYTES = 32 << 20
 FILTER_BITS = 24
 
@@ -40,6 +41,22 @@ def seed_hashes(words: np.ndarray, mask: str, number: int) -> np.ndarray:
     return mix(total)
 
 
+def masks_for(n_words: int) -> tuple[str, ...]:
+    """The masks under which an item of ``n_words`` is found with any words replaced that ``overlap`` allows.
+
+    Items shorter than the longest mask are hashed whole, or with each word in turn left
+    out if one may differ.
+    """
+    if n_words >= max(map(len, MASKS)):
+        return MASKS
+    if n_words < LEAST_WORDS:
+        return ()
+    whole = "1" * n_words
+    if (n_words - 1) * OVERLAP < SAME * n_words:
+        return (whole,)
+    return tuple(whole[:at] + "0" + whole[at + 1 :] for at in range(n_words))
+
+
 class Items:
     """The seeds of a block of benchmark items, sorted by hash."""
 
@@ -49,8 +66,10 @@ class Items:
         for first, last, data, offsets in byte_slices(pa.array(texts, pa.string())):
             words, starts = word_hashes(data, offsets)
             self.words += [words[a:b] for a, b in zip(starts, starts[1:])]
+        self.masks = sorted({mask for words in self.words for mask in masks_for(len(words))})
         for item, words in enumerate(self.words):
-            for number, mask in enumerate(MASKS):
+            for mask in masks_for(len(words)):
+                number = self.masks.index(mask)
                 hashes = seed_hashes(words, mask, number)
                 found.append(np.stack([hashes, np.full(len(hashes), item, np.uint64), np.arange(len(hashes), dtype=np.uint64)]))
         seeds = np.concatenate(found, axis=1) if found else np.empty((3, 0), np.uint64)
@@ -61,8 +80,8 @@ class Items:
 
     def matches(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (item, diagonal) that share a seed with ``words``, and the word where it lies."""
-        pairs = []
-        for number, mask in enumerate(MASKS):
+        pairs = [np.empty((3, 0), np.int64)]
+        for number, mask in enumerate(self.masks):
             hashes = seed_hashes(words, mask, number)
             at = np.flatnonzero(self.possible[hashes >> np.uint64(64 - FILTER_BITS)])
             first = np.searchsorted(self.hashes, hashes[at])
@@ -127,8 +146,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document, item and place: its first word in the document, its
     words, and how many of them equal the item's. At least 13 words in a row (or the
-    whole item) must agree in 11 of 13. Items of fewer than eight words have no seed
-    and are not searched for. Null and empty texts match nothing, an empty table on
+    whole item) must agree in 11 of 13. Items of fewer than five words are not
+    searched for. Null and empty texts match nothing, an empty table on
     either side gives no rows, repeated rows are reported each; further columns are
     not read. A benchmark of over 32 MB of text takes one pass over the documents
     for each block of it.

@@ -4,8 +4,9 @@ The rolling two-word hashes of every text are joined to those of known phrases
 and notices. A hit at text position i and template position j votes for the
 diagonal i - j. A phrase stands where one diagonal has all of its votes. A
 notice may have words added, dropped or changed, which moves it to a neighbouring
-diagonal, so the votes of neighbouring diagonals are merged before the span's
-coverage is measured.
+diagonal, so the votes of neighbouring diagonals are merged. Such a span is verified
+by its coverage: every position of the notice counts once, however often its words
+come again, and only within a stretch about as long as the notice.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl",
 }
 COVERAGE = 0.6
-NEIGHBOURS = 3
+SHIFT = 6  # words that a notice may gain or lose on the way
 BREAKS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
 
@@ -60,8 +61,8 @@ def find_licences(docs: DataFrame) -> DataFrame:
     and ``last_word`` their smallest and largest start (null without any),
     ``base_labels`` the labels of the phrases, ``labels`` those of the notices too,
     ``score`` the best coverage of any template. Null and empty texts have no words
-    and no labels. Only ``doc_id`` and ``text`` of ``docs`` are read; repeated rows
-    are kept apart.
+    and no labels, an empty table gives no rows. Only ``doc_id`` and ``text`` of
+    ``docs`` are read; repeated rows are kept apart.
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(F.col("text"), F.lit(""))), BREAKS), "")
     hashes = F.transform("words", lambda w, i: F.xxhash64(w, F.get(F.col("words"), i + 1)))
@@ -75,28 +76,25 @@ def find_licences(docs: DataFrame) -> DataFrame:
         [(-1, None, False, 1, 0, 0)], "template int, label string, phrase boolean, pairs int, at int, hash long"
     )
     hits = rolled.join(F.broadcast(known.unionByName(itself)), rolled["col"] == F.col("hash")).select(
-        "doc_id", "row", "n_words", "template", "label", "phrase", "pairs", (F.col("pos") - 1 - F.col("at")).alias("diagonal")
+        "doc_id", "row", "n_words", "template", "label", "phrase", "pairs", "at", (F.col("pos") - 1 - F.col("at")).alias("diagonal")
     )
     keys = ["row", "doc_id", "n_words", "template", "label", "phrase", "pairs"]
-    diagonals = hits.repartition("row").groupBy(*keys, "diagonal").agg(F.count("*").alias("votes"))
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > NEIGHBOURS)
-    merged = (
-        diagonals.withColumn("_new", F.when(apart, 1).otherwise(0))
-        .withColumn("band", F.sum("_new").over(along))
-        .groupBy(*keys, "band")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-        .withColumn("coverage", F.when(F.col("template") < 0, 0.0).otherwise(F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))))
+    # Along one diagonal each position of a template votes once at most.
+    diagonals = hits.repartition("row").groupBy(*keys, "diagonal").agg(F.collect_list("at").alias("at"))
+    nearby = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, SHIFT)
+    merged = F.size(F.array_distinct(F.flatten(F.collect_list("at").over(nearby))))
+    spans = diagonals.withColumn("votes", F.when(F.col("phrase"), F.size("at")).otherwise(merged)).withColumn(
+        "coverage", F.when(F.col("template") < 0, 0.0).otherwise(F.col("votes") / F.col("pairs"))
     )
     place = F.col("phrase") & (F.col("votes") == F.col("pairs"))
     found = place | (~F.col("phrase") & (F.col("template") >= 0) & (F.col("coverage") >= COVERAGE))
     joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     return (
-        merged.groupBy("row", "doc_id", "n_words")
+        spans.groupBy("row", "doc_id", "n_words")
         .agg(
             F.count(F.when(place, 1)).alias("n_base"),
-            F.min(F.when(place, F.col("start"))).cast("long").alias("first_word"),
-            F.max(F.when(place, F.col("start"))).cast("long").alias("last_word"),
+            F.min(F.when(place, F.col("diagonal"))).cast("long").alias("first_word"),
+            F.max(F.when(place, F.col("diagonal"))).cast("long").alias("last_word"),
             joined(F.collect_set(F.when(place, F.col("label")))).alias("base_labels"),
             joined(F.collect_set(F.when(found, F.col("label")))).alias("labels"),
             F.max(F.when(found, F.col("coverage")).otherwise(0.0)).alias("score"),

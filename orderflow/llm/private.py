@@ -9,6 +9,8 @@ values never share one, and a card number keeps a valid check digit.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +18,22 @@ from orderflow.llm.expressions import bind
 from orderflow.session import table_path
 
 ROUNDS = 8
-KEY_SETTING = "spark.orderflow.pseudonym.key"
+# Spark keeps settings with this word in their name out of its logs.
+KEY_SETTING = "spark.orderflow.pseudonym.secret"
 
 # Months of a date are checked by parsing it, octets and check digits by arithmetic.
 EMAIL = "(?<![\\p{L}\\p{N}._%+-])[\\p{L}\\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\\.[A-Za-z0-9-]{1,63}+)+"
-CREDENTIAL = "(?i:\\b(?:password|passwd|secret|token|api[_-]?key))\\s?[=:]\\s?[\"']?[A-Za-z0-9+/_-]{8,128}"
+CREDENTIAL = "(?i:(?<![\\p{L}\\p{N}])(?:password|passwd|secret|token|api[_-]?key))[\"']?\\s?[=:]\\s?[\"']?[A-Za-z0-9+/_-]{8,128}"
 ADDRESS = "(?<![\\d.])\\d{1,3}(?:\\.\\d{1,3}){3}(?!\\.?\\d)"
-DATE = "(?<!\\d)(?:19|20)\\d\\d-[01]\\d-[0-3]\\d(?!\\d)"
+DATE = "(?<!\\d)(?:(?:19|20)\\d\\d-[01]\\d-[0-3]\\d|[0-3]\\d([./])[0-3]\\d\\1(?:19|20)\\d\\d)(?!\\d)"
 PHONE = "(?<!\\d)(?:\\+\\d{1,3}[ -]?)?\\(?\\d{3}\\)?[ -]\\d{3}[ -]\\d{4}(?!\\d)"
+ABROAD = "(?<!\\d)\\+\\d{1,3}(?:[ -]\\(?\\d{2,5}\\)?){2,4}(?!\\d)|(?<!\\d)\\+\\d{8,15}(?!\\d)"
 CARD = "(?<![\\d.])\\d(?:[ -]?\\d){12,18}(?!\\d)"
-ANY = "|".join((EMAIL, CREDENTIAL, ADDRESS, DATE, PHONE, CARD))
+ANY = "|".join((EMAIL, CREDENTIAL, ADDRESS, DATE, PHONE, ABROAD, CARD))
 
 FIRST_DAY = "1900-01-01"
 DAYS = (150, 487)  # 150 * 487 days: all of 1900 to 2099 and the next day
+WALK = 60  # three days in five are after the 12th, so this many steps always meet one
 
 
 def _feistel(left: Column, right: Column, sizes: tuple, tweak: Column) -> Column:
@@ -123,13 +128,23 @@ def _pseudonym(match: Column, key: str) -> Column:
         ))
         return F.when(F.exists(o, lambda x: x > 255), text).otherwise(fresh)
 
-    def date(text: Column) -> Column:
-        day = F.date_diff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        pair = _feistel(F.floor(day / DAYS[1]), day % DAYS[1], tuple(map(F.lit, DAYS)), tweak("date"))
-        fresh = bind(pair, lambda p: F.date_format(
-            F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * DAYS[1] + p["b"]).cast("int")), "yyyy-MM-dd"
-        ))
-        return F.when(day.isNull() | (day < 0) | (day >= DAYS[0] * DAYS[1]), text).otherwise(fresh)
+    def date(text: Column, form: str, least_day: int = 1) -> Column:
+        first = F.lit(FIRST_DAY).cast("date")
+        day = F.date_diff(F.try_to_timestamp(text, F.lit(form)).cast("date"), first)
+        on = lambda day: F.date_add(first, day.cast("int"))
+
+        def permuted(day: Column) -> Column:
+            pair = _feistel(F.floor(day / DAYS[1]), day % DAYS[1], tuple(map(F.lit, DAYS)), tweak("date"))
+            return bind(pair, lambda p: (p["a"] * DAYS[1] + p["b"]).cast("long"))
+
+        fresh = permuted(day)
+        if least_day > 1:
+            # Going on until a day of the same kind comes keeps it a permutation of these days.
+            fresh = F.aggregate(
+                F.sequence(F.lit(1), F.lit(WALK)), fresh,
+                lambda d, _: F.when(F.dayofmonth(on(d)) >= least_day, d).otherwise(permuted(d)),
+            )
+        return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.date_format(on(fresh), form))
 
     def phone(text: Column) -> Column:
         country = F.regexp_extract(text, "^(?:\\+\\d{1,3}(?=[ (-]))?", 0)
@@ -153,8 +168,11 @@ def _pseudonym(match: Column, key: str) -> Column:
         F.when(match.rlike("@"), F.concat(alphanumeric(local, "mail"), F.regexp_extract(match, "@.*$", 0)))
         .when(match.rlike("^[A-Za-z]"), F.concat(head(match, secret), alphanumeric(secret, "secret")))
         .when(match.rlike("^\\d+(?:\\.\\d+){3}$"), address(match))
-        .when(match.rlike("^\\d{4}-\\d\\d-\\d\\d$"), date(match))
-        .when(match.rlike(f"^(?:{PHONE})$"), phone(match))
+        .when(match.rlike("^\\d{4}-\\d\\d-\\d\\d$"), F.coalesce(date(match, "yyyy-MM-dd"), match))
+        .when(match.rlike("^\\d\\d\\.\\d\\d\\.\\d{4}$"), F.coalesce(date(match, "dd.MM.yyyy"), match))
+        # The month comes first unless that gives no date.
+        .when(match.rlike("^\\d\\d/"), F.coalesce(date(match, "MM/dd/yyyy"), date(match, "dd/MM/yyyy", 13), match))
+        .when(match.rlike(f"^(?:{PHONE}|{ABROAD})$"), phone(match))
         .otherwise(card(match))
     )
 
@@ -162,8 +180,8 @@ def _pseudonym(match: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every private value in ``text`` replaced, all else unchanged.
 
-    Texts without private values, null and empty texts stay as they are, repeated
-    rows get the same text, and further columns are kept (``n_chars``, where there is
+    Texts without private values, null and empty texts stay as they are, an empty table
+    stays empty, repeated rows get the same text, and further columns are kept (``n_chars``, where there is
     one, is not counted anew). Whoever knows ``key`` can undo the pseudonyms.
     """
     text = F.col("text")
@@ -174,9 +192,16 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", F.when(text.rlike(ANY), rebuilt).otherwise(text))
 
 
+_OWN_KEY = secrets.token_hex(32)
+
+
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key from the session setting ``spark.orderflow.pseudonym.key``, or a public default for trials."""
-    return spark.conf.get(KEY_SETTING, "public trial key")
+    """The key from the session setting ``spark.orderflow.pseudonym.secret``.
+
+    Without one, a random key that this process forgets when it ends: nobody can undo
+    its pseudonyms, and those of another run differ.
+    """
+    return spark.conf.get(KEY_SETTING, _OWN_KEY)
 
 
 def pseudonymised_documents_table(spark: SparkSession, tables_dir: str) -> DataFrame:

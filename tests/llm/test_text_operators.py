@@ -15,7 +15,7 @@ import pytest
 
 from orderflow.llm import fixity, repeats, scoring
 from orderflow.llm.copies import copy_classes, keep_one_copy
-from orderflow.llm.leaks import drop_leaking_documents, find_leaks
+from orderflow.llm.leaks import Items, drop_leaking_documents, find_leaks, overlap
 from orderflow.llm.licences import find_licences
 from orderflow.llm.packing import pack_documents, tokenizer_definition
 from orderflow.llm.private import pseudonymise
@@ -111,12 +111,17 @@ def test_licences(spark):
         (2, "GNU general licence"),
         (3, None),
         (4, "Redistribution and use in source or binary forms, with or without modification, are permitted"),
+        (5, "the terms of the terms of the terms of the"),
+        (6, " ".join(["subject to the terms of the", *["x"] * 30, "source code form is subject", *["x"] * 30] * 3)),
+        (7, "This source code form is now fully subject to all the terms of the Mozilla public license"),
     ]
     found = {r["doc_id"]: r for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert (found[1]["n_base"], found[1]["first_word"], found[1]["last_word"]) == (3, 1, 7)
     assert found[1]["base_labels"] == "gpl,mit"
     assert (found[2]["n_base"], found[2]["first_word"], found[2]["labels"], found[3]["n_words"]) == (0, None, "", 0)
     assert (found[4]["base_labels"], found[4]["labels"]) == ("", "bsd")
+    assert [found[i]["labels"] for i in (5, 6, 7)] == ["", "", "mpl"]
+    assert find_licences(spark.createDataFrame(rows, "doc_id long, text string").limit(0)).count() == 0
 
 
 def test_leaks_survive_replaced_words(spark, docs, empty):
@@ -133,6 +138,45 @@ def test_leaks_survive_replaced_words(spark, docs, empty):
     assert find_leaks(texts, items.limit(0)).count() == find_leaks(empty, items).count() == 0
 
 
+@pytest.mark.parametrize("size", range(3, 12))
+def test_short_items_are_found(size):
+    """Every item is found whole, and with any one word replaced where 11 of 13 words allow that."""
+    known = Items([1], [prose(size, size)])
+    words = known.words[0]
+    around = np.arange(1, 30, dtype=np.uint64)
+    for at in range(-1, size):
+        changed = words.copy()
+        changed[at] = changed[at] if at < 0 else 0
+        pairs, places = known.matches(np.concatenate([around, changed, around]))
+        want = size >= 5 and (at < 0 or (size - 1) * 13 >= 11 * size)
+        assert ([0, 29] in pairs.tolist()) == want or (not want and overlap(changed, words, 0) is None)
+
+
+def test_pseudonyms_of_further_formats(spark):
+    texts = {
+        "Born 29.02.1980.": r"Born \d\d\.\d\d\.\d{4}\.",
+        "Born 02/29/1980.": r"Born (0[1-9]|1[0-2])/\d\d/\d{4}\.",
+        "Born 29/02/1980.": r"Born (1[3-9]|2\d|3[01])/(0[1-9]|1[0-2])/\d{4}\.",
+        "Call +44 20 7946 0958 now": r"Call \+44 \d\d \d{4} \d{4} now",
+        "Call +442079460958 now": r"Call \+\d{12} now",
+        '{"password": "hunter2hunter2"}': r'\{"password": "[a-z]{6}\d[a-z]{6}\d"\}|\{"password": "\w{14}"\}',
+        "access_token=abcdEFGH1234": r"access_token=\w{12}",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in pseudonymise(table, "k").collect():
+        old = list(texts)[r["doc_id"]]
+        assert re.fullmatch(texts[old], r["text"]) and r["text"] != old
+    kept = "On 32.01.1980, 31/31/1980 and 30.02.1999"
+    assert pseudonymise(spark.createDataFrame([(1, kept)], "doc_id long, text string"), "k").first()["text"] == kept
+
+
+def test_days_get_different_pseudonyms(spark):
+    """Every day after the 12th of three years, written with the day first."""
+    days = spark.sql("select explode(sequence(date'1999-01-01', date'2001-12-31')) as day").where("day(day) > 12")
+    made = pseudonymise(days.selectExpr("date_format(day, 'dd/MM/yyyy') as text"), "k")
+    assert made.distinct().count() == days.count()
+
+
 def test_pseudonyms_keep_formats(spark):
     text = "Card 4539 1488 0343 6467, call +1 (212) 555-0147 or jo.doe@mail.example.com, 10.20.30.40, born 1980-02-29."
     rows = [(1, text), (2, "Again jo.doe@mail.example.com and 4539148803436467"), (3, "No 4539148803436468, 300.1.1.1"), (4, None)]
