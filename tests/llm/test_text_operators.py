@@ -19,7 +19,7 @@ from orderflow.llm.leaks import Items, drop_leaking_documents, find_leaks, overl
 from orderflow.llm.licences import find_licences
 from orderflow.llm.packing import pack_documents, tokenizer_definition
 from orderflow.llm.private import pseudonymise
-from orderflow.llm.quality import keep_good_documents, text_counts
+from orderflow.llm.quality import ToxicWords, keep_good_documents, text_counts, toxic_words
 from orderflow.llm.shards import deal_to_shards
 from orderflow.llm.suffixes import suffix_array
 from orderflow.llm.text import substring_hashes
@@ -79,30 +79,43 @@ def test_shards_differ_by_one_row_at_most(spark):
     assert deal_to_shards(rows.limit(0), "key", "salt").count() == 0
 
 
-def test_toxic_prose_is_not_kept(spark):
-    """The insults are made up for the test."""
-    texts = [prose(seed, 100) for seed in range(40)]
-    texts[7] += " you are an idiot and a Moron."
-    texts[8] += " a scummy clownfish of the idiots."
-    kept = keep_good_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert {r["doc_id"] for r in kept.collect()} == set(range(40)) - {7}
+LABELS = "doc_id long, toxic int"
+
+
+def test_toxic_prose_is_learned_from_labels(spark):
+    """The insults, in no real language, are made up for the test. Only every other toxic text has a label."""
+    texts = [prose(seed, 100) for seed in range(80)]
+    for i in range(0, 80, 4):
+        texts[i] += [" you grobnik!", " Grobniks all"][i // 4 % 2] + f" zworp{i}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = [(i, int(i % 4 == 0)) for i in range(80) if i % 8 < 4] + [(5, None), (None, 1), (999, 1)]
+    labels = spark.createDataFrame(labels, LABELS)
+    learned = toxic_words(docs, labels)
+    assert learned.beginnings == ["grob", "zwor"] and learned.on_others < 0.1 < 0.9 < learned.on_toxic
+    kept = keep_good_documents(docs, labels)
+    assert {r["doc_id"] for r in kept.collect()} == {i for i in range(80) if i % 4}
+    assert toxic_words(docs, labels.where("toxic = 0")) == toxic_words(docs, labels.limit(0)) == ToxicWords()
 
 
 def test_quality_counts(docs):
-    for r in docs.select("text", text_counts(docs["text"]).alias("f")).collect():
+    for r in docs.select("text", text_counts(docs["text"], ["chan", "xxxx", "no"]).alias("f")).collect():
         text, f = r["text"] or "", r["f"]
         words = text.split()
         windows = Counter(zip(words, words[1:], words[2:]))
         covered = {i + k for i in range(len(words) - 2) if windows[tuple(words[i : i + 3])] > 1 for k in range(3)}
         assert (f["n_words"], f["word_chars"], f["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
+        assert f["n_toxic"] == len({w[:4] for w in words} & {"chan", "xxxx"})
+        lines = [line for line in text.split("\n") if line.strip()]
+        assert (f["n_dup_lines"], f["n_symbols"]) == (len(lines) - len(set(lines)), sum(text.count(c) for c in "#*$%&|<>"))
 
 
 def test_quality_keeps_prose_and_drops_noise(spark, empty):
     good = [(i, prose(i, 200), "f", 1) for i in range(40)]
     noise = [(100 + i, " ".join(w.upper() + "###!!" for w in prose(i, 200).split()), "f", 1) for i in range(10)]
-    kept = keep_good_documents(spark.createDataFrame(good + noise, SCHEMA))
+    labels = spark.createDataFrame([], LABELS)
+    kept = keep_good_documents(spark.createDataFrame(good + noise, SCHEMA), labels)
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(40))
-    assert keep_good_documents(empty).count() == 0
+    assert keep_good_documents(empty, labels).count() == 0
 
 
 def test_licences(spark):
