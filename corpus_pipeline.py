@@ -18,7 +18,7 @@ from orderflow.session import fresh_dir, table_path
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out what the quality rules reject."""
-    return keep_good_documents(docs)
+    return keep_good_documents(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
