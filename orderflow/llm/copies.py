@@ -6,9 +6,11 @@ which they stand in the text, make one sketch. Texts that share a sketch are
 candidates: they have most shingles in common and in the same order. Candidates
 are then aligned shingle by shingle.
 
-Within a group of texts that share a sketch not all pairs are compared. All are
-compared with one text, chosen to be the most connected of the group; it then
-leaves, and what isn't connected yet is compared with the next few. Groups that
+Within a group of texts that share a sketch not all pairs are compared. Each group
+has a pivot, its most connected text. A text is first compared with one pivot only,
+the most connected one of all its groups, which mostly tells its class. Then it is
+compared with those pivots of its other groups that are not of its class, and the pivots
+leave. Groups that
 are still not connected mostly hold texts that share a long passage but differ in
 the rest, and their pairs grow with the square of their number. These texts are
 compared by their rare shingles instead: near copies have nearly all shingles in
@@ -23,7 +25,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.components import connect
@@ -37,8 +39,6 @@ SKETCHES = 40
 PICKED = 6
 # So many shingles of a text are looked at, on average, for the smallest ones.
 SHORTLIST = 24
-# With so many texts each group is compared, one round after the other.
-PIVOTS = (1, 8)
 FILTER_WORD_BITS = 19
 FLUSH_SHINGLES = 1 << 21
 
@@ -294,34 +294,24 @@ def copy_classes(docs: DataFrame) -> DataFrame:
     shingled = spark.read.parquet(f"{path}/shingles")
 
     links = labels = None
-    for pivots in PIVOTS:
-        order = Window.partitionBy("sketch").orderBy(F.desc("central"), "node")
-        pivot = members.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= pivots)
-        marked = pivot.select("sketch", F.col("node").alias("pivot"), "_rank")
+    for every in (False, True):
+        named = members.withColumn("label", F.col("node"))
         if labels is not None:
-            marked = marked.join(labels, F.col("pivot") == F.col("node"), "left").select(
-                "sketch", "pivot", "_rank", F.coalesce("label", "pivot").alias("pivot_label")
-            )
             named = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        else:
-            marked, named = marked.withColumn("pivot_label", F.col("pivot")), members.withColumn("label", F.col("node"))
+        pivot = named.groupBy("sketch").agg(F.min(F.struct(-F.col("central"), "node", "label")).alias("pivot"))
+        # There is nothing more to learn from a pivot of a text's own class.
+        near = named.join(pivot, "sketch").where("label <> pivot.label").groupBy("node")
         # A text meets the same pivot in many groups: its pivots are gathered before pairs are made.
-        lists = marked.groupBy("sketch").agg(F.collect_list(F.struct("pivot", "pivot_label")).alias("pivots"))
-        # Those of its own class are left out first, as there is nothing more to learn from them.
-        others = F.filter("pivots", lambda p: p["pivot_label"] != F.col("label")).alias("pivots")
-        near = named.join(lists, "sketch").select("node", "label", others).where(F.size("pivots") > 0)
-        near = near.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots"))
-        pairs = (
-            near.select("node", F.explode("pivots").alias("p"))
-            .select(F.least("node", "p.pivot").alias("a"), F.greatest("node", "p.pivot").alias("b"))
-            .distinct()
-        )
-        found = _linked(pairs, shingled)
+        near = near.agg((F.collect_set("pivot.node") if every else F.array(F.min("pivot")["node"])).alias("pivots"))
+        pairs = near.select("node", F.explode("pivots").alias("p")).select(F.least("node", "p").alias("a"), F.greatest("node", "p").alias("b"))
+        found = _linked(pairs.distinct(), shingled)
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             labels = connect(links)
         # A text that all others of its group were compared with leaves the group, and so do groups of one class.
-        left = members.join(pivot.select("sketch", "node"), ["sketch", "node"], "left_anti")
+        left = members
+        if every:
+            left = members.join(pivot.select("sketch", "pivot.node"), ["sketch", "node"], "left_anti")
         known = left.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         open_groups = known.groupBy("sketch").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
         members = left.join(open_groups.select("sketch"), "sketch", "left_semi").checkpoint()
