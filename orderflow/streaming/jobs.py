@@ -19,6 +19,10 @@ from orderflow.streaming import processors as P
 from orderflow.streaming.runner import DEFAULT_ALLOWANCE, JobDirs, use_rocksdb, with_end_of_input
 
 
+# What a decision repeats of its order; passed through the state as text.
+ORDER_DETAILS = ("customer_id", "product", "quantity", "price")
+
+
 def _stateful(spark: SparkSession) -> None:
     use_rocksdb(spark)
     ship_code()
@@ -40,10 +44,10 @@ def fraud_check(
     """FRAUD_CHECK verdicts from per-customer session state, in event order."""
     _stateful(spark)
     rows = created(orders).where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "seq", "id", "ts", micros("ts").alias("ts_us"), order_value().alias("value")
+        P.in_buckets("customer_id"), "customer_id", "seq", "id", "ts", micros("ts").alias("ts_us"), order_value().alias("value")
     )
     marked = with_end_of_input(spark, [rows], dirs, allowance)
-    out = marked.groupBy("customer_id").transformWithStateInPandas(
+    out = marked.groupBy("bucket").transformWithStateInPandas(
         P.FraudSessions(interval_micros(gap), limit), P.FraudSessions.OUTPUT, "Append", "EventTime"
     )
     return out.select(
@@ -65,9 +69,8 @@ def _stock_side(stock: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("id"),
         "ts",
         micros("ts").alias("ts_us"),
-        F.lit(None).cast("int").alias("quantity"),
-        "stock",
-        "deleted",
+        F.coalesce("stock", F.lit(0)).cast("long").alias("amount"),
+        F.coalesce(~F.col("deleted") & F.col("stock").isNotNull(), F.lit(False)).alias("known"),
     )
 
 
@@ -79,9 +82,8 @@ def _order_side(orders: DataFrame) -> DataFrame:
         "id",
         "ts",
         micros("ts").alias("ts_us"),
-        "quantity",
-        F.lit(None).cast("int").alias("stock"),
-        F.lit(None).cast("boolean").alias("deleted"),
+        F.coalesce("quantity", F.lit(0)).cast("long").alias("amount"),
+        F.col("quantity").isNotNull().alias("known"),
     )
 
 
@@ -141,33 +143,29 @@ def validation_aggregator(
     _stateful(spark)
     verdicts = [
         log.where(F.col("order_id").isNotNull()).select(
+            P.in_buckets("order_id"),
             "order_id",
             F.lit(0).alias("side"),
             "seq",
             "ts",
             micros("ts").alias("ts_us"),
-            "validation_result",
-            F.lit(None).cast("long").alias("customer_id"),
-            F.lit(None).cast("string").alias("product"),
-            F.lit(None).cast("int").alias("quantity"),
-            F.lit(None).cast("string").alias("price_text"),
+            F.coalesce(F.col("validation_result") == F.lit(S.PASS), F.lit(False)).alias("passed"),
+            *[F.lit(None).cast("string").alias(c) for c in ORDER_DETAILS],
         )
         for log in validations
     ]
     order_rows = created(orders).where(F.col("id").isNotNull()).select(
+        P.in_buckets("id"),
         F.col("id").alias("order_id"),
         F.lit(1).alias("side"),
         "seq",
         "ts",
         micros("ts").alias("ts_us"),
-        F.lit(None).cast("string").alias("validation_result"),
-        "customer_id",
-        "product",
-        "quantity",
-        F.col("price").cast("string").alias("price_text"),
+        F.lit(False).alias("passed"),
+        *[F.col(c).cast("string").alias(c) for c in ORDER_DETAILS],
     )
     marked = with_end_of_input(spark, [*verdicts, order_rows], dirs, allowance)
-    out = marked.groupBy("order_id").transformWithStateInPandas(
+    out = marked.groupBy("bucket").transformWithStateInPandas(
         P.QuorumJoin(interval_micros(gap), interval_micros(within), required),
         P.QuorumJoin.OUTPUT,
         "Append",
@@ -177,11 +175,11 @@ def validation_aggregator(
         "validation_seq",
         "order_seq",
         "id",
-        "customer_id",
-        "state",
+        F.col("customer_id").cast("long").alias("customer_id"),
+        F.lit(S.VALIDATED).alias("state"),
         "product",
-        "quantity",
-        F.col("price_text").cast("double").alias("price"),
+        F.col("quantity").cast("int").alias("quantity"),
+        F.col("price").cast("double").alias("price"),
         F.timestamp_micros("ts_us").alias("ts"),
         "passes",
     )
@@ -200,38 +198,34 @@ def order_failures(
     fails = validations.where(
         (F.col("validation_result") == F.lit(S.FAIL)) & F.col("order_id").isNotNull()
     ).select(
+        P.in_buckets("order_id"),
         F.col("order_id").alias("id"),
         F.lit(0).alias("side"),
         "seq",
         "ts",
         micros("ts").alias("ts_us"),
-        F.lit(None).cast("long").alias("customer_id"),
-        F.lit(None).cast("string").alias("product"),
-        F.lit(None).cast("int").alias("quantity"),
-        F.lit(None).cast("string").alias("price_text"),
+        *[F.lit(None).cast("string").alias(c) for c in ORDER_DETAILS],
     )
     order_rows = orders.where(F.col("id").isNotNull()).select(
+        P.in_buckets("id"),
         "id",
         F.lit(1).alias("side"),
         "seq",
         "ts",
         micros("ts").alias("ts_us"),
-        "customer_id",
-        "product",
-        "quantity",
-        F.col("price").cast("string").alias("price_text"),
+        *[F.col(c).cast("string").alias(c) for c in ORDER_DETAILS],
     )
     marked = with_end_of_input(spark, [fails, order_rows], dirs, allowance)
-    out = marked.groupBy("id").transformWithStateInPandas(
+    out = marked.groupBy("bucket").transformWithStateInPandas(
         P.FirstFailure(interval_micros(within)), P.FirstFailure.OUTPUT, "Append", "EventTime"
     )
     return out.select(
         "id",
-        "customer_id",
+        F.col("customer_id").cast("long").alias("customer_id"),
         "product",
-        "quantity",
-        F.col("price_text").cast("double").alias("price"),
-        "state",
+        F.col("quantity").cast("int").alias("quantity"),
+        F.col("price").cast("double").alias("price"),
+        F.lit(S.FAILED).alias("state"),
         F.timestamp_micros("ts_us").alias("ts"),
         "validation_seq",
         "order_seq",
@@ -254,10 +248,10 @@ def late_records(spark: SparkSession, log: DataFrame, window: str, grace: str =
     )
 
 
-def _closed_sessions(spark, rows: DataFrame, key: str, dirs: JobDirs, gap: str, allowance: str) -> DataFrame:
+def _closed_sessions(spark, rows: DataFrame, dirs: JobDirs, gap: str, allowance: str) -> DataFrame:
     _stateful(spark)
     marked = with_end_of_input(spark, [rows], dirs, allowance)
-    out = marked.groupBy(key).transformWithStateInPandas(
+    out = marked.groupBy("bucket").transformWithStateInPandas(
         P.ClosedSessions(interval_micros(gap)), P.ClosedSessions.OUTPUT, "Append", "EventTime"
     )
     return out.withColumn("session_start", F.timestamp_micros("start_us")).withColumn(
@@ -274,7 +268,8 @@ def customer_sessions(
 ) -> DataFrame:
     """Final spending sessions, each emitted once when it closes, in event order."""
     rows = created(orders).where(F.col("customer_id").isNotNull()).select(
-        "customer_id",
+        P.in_buckets("customer_id"),
+        F.col("customer_id").cast("string").alias("key"),
         "seq",
         "ts",
         micros("ts").alias("ts_us"),
@@ -282,7 +277,7 @@ def customer_sessions(
         order_value().alias("value"),
         F.lit(0).cast("long").alias("hit"),
     )
-    out = _closed_sessions(spark, rows, "customer_id", dirs, gap, allowance)
+    out = _closed_sessions(spark, rows, dirs, gap, allowance)
     return out.select(
         F.col("key").cast("long").alias("customer_id"),
         "session_start",
@@ -303,7 +298,8 @@ def pass_count_sessions(
     """Final PASS-count sessions per order id, each emitted once when it closes."""
     is_pass = F.when(F.col("validation_result") == F.lit(S.PASS), 1).otherwise(0).cast("long")
     rows = validations.where(F.col("order_id").isNotNull()).select(
-        "order_id",
+        P.in_buckets("order_id"),
+        F.col("order_id").alias("key"),
         "seq",
         "ts",
         micros("ts").alias("ts_us"),
@@ -311,7 +307,7 @@ def pass_count_sessions(
         F.lit(0.0).alias("value"),
         is_pass.alias("hit"),
     )
-    out = _closed_sessions(spark, rows, "order_id", dirs, gap, allowance)
+    out = _closed_sessions(spark, rows, dirs, gap, allowance)
     return out.select(
         F.col("key").alias("order_id"),
         "session_start",

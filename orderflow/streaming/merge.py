@@ -48,6 +48,8 @@ def merge_latest(
     winners = latest_rows(rows.where(F.col(key).isNotNull()), key, order).withColumn(
         "bucket", F.pmod(F.hash(F.col(key)), F.lit(buckets))
     )
+    # The batch may come from a stateful query: each further use of it would run that batch again.
+    winners = winners.checkpoint(eager=True)
     # At most ``buckets`` values: safe to bring to the driver for partition pruning.
     touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
     if not touched:

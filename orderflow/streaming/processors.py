@@ -1,41 +1,56 @@
 """Keyed stateful processors for the streaming jobs (``transformWithStateInPandas``).
 
 Rows reach a stateful function in arrival order, split over micro-batches. The
-checks are defined in event order, so the processors hold each key's rows in
-list state and release them in ``(ts, tie-breakers)`` order once the watermark
-has passed them: with a lateness allowance longer than any arrival delay, no
-earlier row can still come, and the output equals the batch definition. Each
-key keeps one event-time timer, at the earliest time something can be released
-or cleaned up. State lives in RocksDB and is checkpointed with the query.
+checks are defined in event order, so the processors hold rows back and release
+them in ``(ts, tie-breakers)`` order once the watermark has passed them: with a
+lateness allowance longer than any arrival delay, no earlier row can still
+come, and the output equals the batch definition.
+
+Every call to the state store costs about as much as handling a hundred rows.
+Customers and order ids are therefore grouped into a fixed number of buckets
+(``in_buckets``), each of which handles the rows of its keys together, and held
+rows are stored as Arrow tables, one or a few for each day of event time. A
+release reads only the days that the watermark has reached, one after the other,
+so its memory grows with a day of a group's rows and not with all that it holds.
 
 Times are exchanged as microseconds since the epoch (``ts_us``), so nothing
 depends on the session time zone; timers are in milliseconds. Doubles that may
 be NaN (prices, totals) are carried as text, because a NaN in a pandas result
-would turn into null on its way back to the JVM.
+would turn into null on its way back to the JVM; so are numbers that may be
+null, because pandas would turn them into doubles.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from orderflow import schemas as S
 
 MS = 1000
+DAY_US = 86_400_000_000
 
+# Part of the state's key: a run can only be resumed with the number it began with.
+BUCKETS = 1024
 
-def _us(series: pd.Series) -> list[int]:
-    return [int(v) for v in series.tolist()]
+# Rows stored, or handed to ``release``, at once.
+CHUNK_ROWS = 100_000
 
 
-def _none(v):
-    return None if pd.isna(v) else v
+def in_buckets(key: str) -> Column:
+    """The bucket whose state holds the rows of ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
 
 
-def _int(v):
-    return None if pd.isna(v) else int(v)
+def _us(series: pd.Series) -> list[int]:
+    return [int(v) for v in series.tolist()]
 
 
 def _text(v: float) -> str:
@@ -47,92 +62,172 @@ def _text(v: float) -> str:
     return repr(float(v))
 
 
+def _to_bytes(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _forget_before(rows: list, oldest_us: int) -> None:
+    """Drop the rows, sorted by the time they begin with, that are older than ``oldest_us``."""
+    n = 0
+    while n < len(rows) and rows[n][0] < oldest_us:
+        n += 1
+    del rows[:n]
+
+
 class OrderedRelease(StatefulProcessor):
-    """Base: buffer rows per key, release them in order once the watermark passes.
+    """Base: hold the rows of a group back, release them in order once the watermark passes.
+
+    Subclasses name the columns they hold (``held``: ``ts_us`` first, then the
+    tie-breakers of ``order``; numbers and flags are never null) and implement
+
+    * ``release``: the next rows in order, to output;
+    * ``settle``: all rows up to a time have been released, so what waited for that can be
+      output or forgotten;
+    * ``wake_us``: the time at which ``settle`` has something to do if no more rows come.
 
-    Subclasses set ``pending_schema`` (first two fields: ``ts_us`` and the
-    tie-breaker tuple order follows the schema), implement ``rows_of`` (pandas
-    input to pending tuples), ``release`` (pending tuples in order to output
-    records) and ``output`` (records to pandas), and may keep more state.
+    ``carry`` is what they keep from one release to the next: a dict of JSON values.
     """
 
-    pending_schema = ""
-    release_delay_us = 0
+    held: list[tuple[str, pa.DataType]] = []
+    order = ("ts_us", "seq")
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.pending = handle.getListState("pending", self.pending_schema)
-        self.timer = handle.getValueState("timer", "at_ms long")
+        self.tables = handle.getMapState("held", "day long, part int", "rows binary")
+        # The timer, and for each day the earliest time and the numbers of its tables and rows.
+        self.index = handle.getValueState("index", "json string")
+        self.carried = handle.getValueState("carry", "json string")
         self.setup(handle)
 
     def setup(self, handle) -> None:
         pass
 
     # -- hooks ----------------------------------------------------------
-    def rows_of(self, key, pdf: pd.DataFrame) -> list[tuple]:
-        raise NotImplementedError
+    def arrived(self, key, table: pa.Table) -> pd.DataFrame | None:
+        """Output due on arrival, before the rows are released."""
+        return None
 
-    def release(self, key, rows: list[tuple], watermark_us: int) -> list[dict]:
+    def release(self, key, rows: pd.DataFrame, carry: dict) -> pd.DataFrame | None:
         raise NotImplementedError
 
-    def cleanup_at_us(self, key) -> int | None:
-        """Event time after which state other than pending rows can be dropped."""
+    def settle(self, key, carry: dict, until_us: int) -> pd.DataFrame | None:
         return None
 
-    def cleanup(self, key, watermark_us: int) -> list[dict]:
-        return []
+    def wake_us(self, carry: dict) -> int | None:
+        return None
 
-    def output(self, key, records: list[dict]) -> pd.DataFrame:
-        raise NotImplementedError
+    # -- state ------------------------------------------------------------
+    def _load(self, state, empty):
+        return json.loads(state.get()[0]) if state.exists() else empty
 
-    def ready(self, row: tuple, watermark_us: int) -> bool:
-        return row[0] + self.release_delay_us <= watermark_us
+    def load_carry(self) -> dict:
+        return dict(self._load(self.carried, []))
 
-    # -- processor --------------------------------------------------------
-    def _schedule(self, key, rows: list[tuple]) -> None:
-        times = [r[0] + self.release_delay_us for r in rows]
-        clean = self.cleanup_at_us(key)
-        if clean is not None:
-            times.append(clean)
-        at_ms = (min(times) + MS - 1) // MS if times else None
-        old = self.timer.get()[0] if self.timer.exists() else None
-        if old == at_ms:
-            return
-        if old is not None:
-            self.handle.deleteTimer(old)
-        if at_ms is None:
-            self.timer.clear()
+    def save_carry(self, carry: dict) -> None:
+        if carry:
+            self.carried.update((json.dumps(list(carry.items())),))
         else:
-            self.handle.registerTimer(at_ms)
-            self.timer.update((at_ms,))
+            self.carried.clear()
+
+    def _hold(self, days: dict, table: pa.Table) -> None:
+        day_of = pa.array(table["ts_us"].to_numpy() // DAY_US)
+        for day in pc.unique(day_of).to_pylist():
+            rows = table.filter(pc.equal(day_of, day))
+            first, parts, count = days.get(str(day), (None, 0, 0))
+            for start in range(0, rows.num_rows, CHUNK_ROWS):
+                self.tables.updateValue((day, parts), (_to_bytes(rows.slice(start, CHUNK_ROWS)),))
+                parts += 1
+            earliest = pc.min(rows["ts_us"]).as_py()
+            days[str(day)] = (earliest if first is None else min(first, earliest), parts, count + rows.num_rows)
+
+    def _take(self, days: dict, taken: list[str]) -> pa.Table:
+        """The rows of the days ``taken``, removed from the state."""
+        tables = []
+        for day in taken:
+            for part in range(days.pop(day)[1]):
+                tables.append(pa.ipc.open_stream(self.tables.getValue((int(day), part))[0]).read_all())
+                self.tables.removeKey((int(day), part))
+        return pa.concat_tables(tables)
 
-    def _pending(self) -> list[tuple]:
-        return [tuple(r) for r in self.pending.get()] if self.pending.exists() else []
+    @staticmethod
+    def _reached(days: dict, wm_us: int) -> list[list[str]]:
+        """The days with rows to release, in order; days of few rows are taken together."""
+        groups, count = [], CHUNK_ROWS
+        for day in sorted((d for d, (first, *_) in days.items() if first <= wm_us), key=int):
+            count += days[day][2]
+            if count > CHUNK_ROWS:
+                groups.append([])
+                count = days[day][2]
+            groups[-1].append(day)
+        return groups
+
+    def _schedule(self, days: dict, old_ms: int | None, wake_us: int | None) -> None:
+        times = [first for first, *_ in days.values()]
+        if wake_us is not None:
+            times.append(wake_us)
+        at_ms = -(-min(times) // MS) if times else None
+        if old_ms != at_ms:
+            if old_ms is not None:
+                self.handle.deleteTimer(old_ms)
+            if at_ms is not None:
+                self.handle.registerTimer(at_ms)
+        if at_ms is None:
+            self.index.clear()
+        else:
+            self.index.update((json.dumps([at_ms, wake_us, days]),))
 
+    # -- processor --------------------------------------------------------
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        fresh: list[tuple] = []
+        at_ms, wake_us, days = self._load(self.index, (None, None, {}))
+        schema = pa.schema(self.held)
+        fresh, count = [], 0
+
+        def hold():
+            table = pa.concat_tables(fresh)
+            self._hold(days, table)
+            return self.arrived(key, table)
+
         for pdf in rows:
-            fresh.extend(self.rows_of(key, pdf))
+            fresh.append(pa.Table.from_pandas(pdf[schema.names], schema, preserve_index=False))
+            count += len(pdf)
+            if count >= CHUNK_ROWS:
+                out = hold()
+                if out is not None:
+                    yield out
+                fresh, count = [], 0
         if fresh:
-            self.pending.appendList(fresh)
-        self._schedule(key, self._pending())
-        return iter([])
+            out = hold()
+            if out is not None:
+                yield out
+        self._schedule(days, at_ms, wake_us)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.timer.clear()
         wm_us = timerValues.getCurrentWatermarkInMs() * MS
-        rows = sorted(self._pending())
-        due = [r for r in rows if self.ready(r, wm_us)]
-        rest = [r for r in rows if not self.ready(r, wm_us)]
-        out = self.release(key, due, wm_us) if due else []
-        out += self.cleanup(key, wm_us)
-        if rest:
-            self.pending.put(rest)
-        else:
-            self.pending.clear()
-        self._schedule(key, rest)
-        if out:
-            yield self.output(key, out)
+        days = self._load(self.index, (None, None, {}))[2]
+        carry = self.load_carry()
+        for taken in self._reached(days, wm_us):
+            table = self._take(days, taken)
+            is_due = pc.less_equal(table["ts_us"], wm_us)
+            due = table.filter(is_due).sort_by([(c, "ascending") for c in self.order])
+            rest = table.filter(pc.invert(is_due))
+            del table
+            if rest.num_rows:
+                self._hold(days, rest)
+            for start in range(0, due.num_rows, CHUNK_ROWS):
+                out = self.release(key, due.slice(start, CHUNK_ROWS).to_pandas(), carry)
+                if out is not None and len(out):
+                    yield out
+            out = self.settle(key, carry, min(wm_us, (int(taken[-1]) + 1) * DAY_US - 1))
+            if out is not None and len(out):
+                yield out
+        out = self.settle(key, carry, wm_us)
+        if out is not None and len(out):
+            yield out
+        self.save_carry(carry)
+        self._schedule(days, None, self.wake_us(carry))
 
     def close(self) -> None:
         pass
@@ -141,12 +236,18 @@ class OrderedRelease(StatefulProcessor):
 class FraudSessions(OrderedRelease):
     """Per customer: one-hour spending sessions and a FRAUD_CHECK verdict per order.
 
-    Input columns: seq, id, ts_us, value (quantity * price, never null).
+    Input columns: customer_id, seq, id, ts_us, value (quantity * price, never null).
     Output: order_seq, order_id, customer_id, running_total (text), check_type,
-    validation_result, ts_us.
+    validation_result, ts_us. Carried: each customer's last order time and session total.
     """
 
-    pending_schema = "ts_us long, seq long, order_id string, value double"
+    held = [
+        ("ts_us", pa.int64()),
+        ("seq", pa.int64()),
+        ("customer_id", pa.int64()),
+        ("id", pa.string()),
+        ("value", pa.float64()),
+    ]
     OUTPUT = (
         "order_seq long, order_id string, customer_id long, running_total string, "
         "check_type string, validation_result string, ts_us long"
@@ -156,222 +257,139 @@ class FraudSessions(OrderedRelease):
         self.gap_us = gap_us
         self.limit = limit
 
-    def setup(self, handle) -> None:
-        self.session = handle.getValueState("session", "start_us long, last_us long, total double")
-
-    def rows_of(self, key, pdf):
-        values = [float(v) for v in pdf["value"].tolist()]
-        return list(zip(_us(pdf["ts_us"]), pdf["seq"].astype("int64").tolist(), pdf["id"].tolist(), values))
-
-    def release(self, key, rows, watermark_us):
-        state = self.session.get() if self.session.exists() else None
-        start, last, total = state if state else (None, None, 0.0)
-        out = []
-        for ts_us, seq, order_id, value in rows:
-            if last is not None and ts_us - last <= self.gap_us:
-                total = total + value
-            else:
-                start, total = ts_us, value
-            last = ts_us
-            fail = total >= self.limit and total == total
-            out.append(
-                {
-                    "order_seq": seq,
-                    "order_id": order_id,
-                    "running_total": total,
-                    "validation_result": S.FAIL if fail else S.PASS,
-                    "ts_us": ts_us,
-                }
-            )
-        self.session.update((start, last, total))
-        return out
-
-    def cleanup_at_us(self, key):
-        if not self.session.exists():
-            return None
-        return self.session.get()[1] + self.gap_us + 1
-
-    def cleanup(self, key, watermark_us):
-        if self.session.exists() and watermark_us > self.session.get()[1] + self.gap_us:
-            self.session.clear()
-        return []
-
-    def output(self, key, records):
+    def release(self, key, rows, carry):
+        totals = []
+        for ts_us, customer, value in zip(rows["ts_us"].tolist(), rows["customer_id"].tolist(), rows["value"].tolist()):
+            last = carry.get(customer)
+            total = last[1] + value if last is not None and ts_us - last[0] <= self.gap_us else value
+            carry[customer] = (ts_us, total)
+            totals.append(total)
         return pd.DataFrame(
             {
-                "order_seq": [r["order_seq"] for r in records],
-                "order_id": [r["order_id"] for r in records],
-                "customer_id": [key[0]] * len(records),
-                "running_total": [_text(r["running_total"]) for r in records],
-                "check_type": [S.FRAUD_CHECK] * len(records),
-                "validation_result": [r["validation_result"] for r in records],
-                "ts_us": [r["ts_us"] for r in records],
+                "order_seq": rows["seq"],
+                "order_id": rows["id"],
+                "customer_id": rows["customer_id"],
+                "running_total": [_text(t) for t in totals],
+                "check_type": S.FRAUD_CHECK,
+                # A total that is not a number never fails.
+                "validation_result": [S.FAIL if t >= self.limit else S.PASS for t in totals],
+                "ts_us": rows["ts_us"],
             }
         )
 
+    def settle(self, key, carry, until_us):
+        for customer in [c for c, (last, _) in carry.items() if last + self.gap_us <= until_us]:
+            del carry[customer]
+
+    def wake_us(self, carry):
+        return min((last + self.gap_us for last, _ in carry.values()), default=None)
+
 
 class ClosedSessions(OrderedRelease):
     """Per key: sessions of rows at most ``gap`` apart, each emitted once when it closes.
 
-    Input columns: seq, ts_us, label (text kept from the session's last row),
+    Input columns: key (text), seq, ts_us, label (text kept from the session's last row),
     value (summed, never null) and hit (counted when 1). A session closes when
     a later row starts a new one or the watermark passes its end plus the gap.
-    Output: key (as text), start_us, end_us, rows, total (text), hits, last_label.
+    Output: key, start_us, end_us, rows, total (text), hits, last_label. Carried: the open
+    session of each key, in that form.
     """
 
-    pending_schema = "ts_us long, seq long, label string, value double, hit long"
+    held = [
+        ("ts_us", pa.int64()),
+        ("seq", pa.int64()),
+        ("key", pa.string()),
+        ("label", pa.string()),
+        ("value", pa.float64()),
+        ("hit", pa.int64()),
+    ]
     OUTPUT = "key string, start_us long, end_us long, rows long, total string, hits long, last_label string"
-    _STATE = "start_us long, last_us long, rows long, total double, hits long, label string"
 
     def __init__(self, gap_us: int):
         self.gap_us = gap_us
 
-    def setup(self, handle) -> None:
-        self.session = handle.getValueState("session", self._STATE)
-
-    def rows_of(self, key, pdf):
-        return list(
-            zip(
-                _us(pdf["ts_us"]),
-                pdf["seq"].astype("int64").tolist(),
-                [_none(v) for v in pdf["label"].tolist()],
-                [float(v) for v in pdf["value"].tolist()],
-                [int(v) for v in pdf["hit"].tolist()],
-            )
-        )
-
-    @staticmethod
-    def _closed(state) -> dict:
-        start, last, rows, total, hits, label = state
-        return {"start_us": start, "end_us": last, "rows": rows, "total": total, "hits": hits, "label": label}
-
-    def release(self, key, rows, watermark_us):
-        state = tuple(self.session.get()) if self.session.exists() else None
-        out = []
-        for ts_us, seq, label, value, hit in rows:
-            if state is not None and ts_us - state[1] <= self.gap_us:
-                state = (state[0], ts_us, state[2] + 1, state[3] + value, state[4] + hit, label)
+    def _closed(self, sessions: list[tuple]) -> pd.DataFrame:
+        names = ["key", "start_us", "end_us", "rows", "total", "hits", "last_label"]
+        out = pd.DataFrame(sessions, columns=names)
+        return out.assign(total=[_text(s[4]) for s in sessions])
+
+    def release(self, key, rows, carry):
+        closed = []
+        columns = (rows[c].tolist() for c in ("ts_us", "key", "label", "value", "hit"))
+        for ts_us, k, label, value, hit in zip(*columns):
+            s = carry.get(k)
+            if s is not None and ts_us - s[1] <= self.gap_us:
+                carry[k] = (s[0], ts_us, s[2] + 1, s[3] + value, s[4] + hit, label)
             else:
-                if state is not None:
-                    out.append(self._closed(state))
-                state = (ts_us, ts_us, 1, value, hit, label)
-        if state is not None:
-            self.session.update(state)
-        return out
-
-    def cleanup_at_us(self, key):
-        if not self.session.exists():
-            return None
-        return self.session.get()[1] + self.gap_us + 1
+                if s is not None:
+                    closed.append((k, *s))
+                carry[k] = (ts_us, ts_us, 1, value, hit, label)
+        return self._closed(closed)
 
-    def cleanup(self, key, watermark_us):
-        if self.session.exists():
-            state = tuple(self.session.get())
-            if watermark_us > state[1] + self.gap_us:
-                self.session.clear()
-                return [self._closed(state)]
-        return []
+    def settle(self, key, carry, until_us):
+        over = [k for k, s in carry.items() if s[1] + self.gap_us <= until_us]
+        return self._closed([(k, *carry.pop(k)) for k in over])
 
-    def output(self, key, records):
-        return pd.DataFrame(
-            {
-                "key": [str(key[0])] * len(records),
-                "start_us": [r["start_us"] for r in records],
-                "end_us": [r["end_us"] for r in records],
-                "rows": [r["rows"] for r in records],
-                "total": [_text(r["total"]) for r in records],
-                "hits": [r["hits"] for r in records],
-                "last_label": [r["label"] for r in records],
-            }
-        )
+    def wake_us(self, carry):
+        return min((s[1] + self.gap_us for s in carry.values()), default=None)
 
 
 class Reservation(OrderedRelease):
     """Per product: the stock level in force and the durable reservation ledger.
 
-    Input: a union of stock rows (side 0: seq, ts_us, stock, deleted) and
-    CREATED orders (side 1: seq, ts_us, id, quantity), stock first on equal times. Output:
-    one INVENTORY_CHECK verdict per order with a level in force.
+    Input: a union of stock rows (side 0: seq, ts_us, amount: the level, known: whether it
+    is in force) and CREATED orders (side 1: seq, ts_us, id, amount: the quantity or 0,
+    known: whether there is one), stock first on equal times. Output: one INVENTORY_CHECK
+    verdict per order with a level in force. Carried: that level and the units reserved.
     """
 
-    pending_schema = "ts_us long, side int, seq long, order_id string, quantity long, stock int, deleted boolean"
+    held = [
+        ("ts_us", pa.int64()),
+        ("side", pa.int32()),
+        ("seq", pa.int64()),
+        ("id", pa.string()),
+        ("amount", pa.int64()),
+        ("known", pa.bool_()),
+    ]
+    order = ("ts_us", "side", "seq")
     OUTPUT = (
         "order_seq long, order_id string, product string, quantity int, stock int, reserved_after long, "
         "check_type string, validation_result string, ts_us long"
     )
 
-    def setup(self, handle) -> None:
-        self.level = handle.getValueState("level", "stock int, live boolean")
-        self.reserved = handle.getValueState("reserved", "reserved long")
-
-    def rows_of(self, key, pdf):
-        out = []
-        for ts_us, side, seq, oid, qty, stock, deleted in zip(
-            _us(pdf["ts_us"]),
-            pdf["side"].tolist(),
-            pdf["seq"].tolist(),
-            pdf["id"].tolist(),
-            pdf["quantity"].tolist(),
-            pdf["stock"].tolist(),
-            pdf["deleted"].tolist(),
-        ):
-            out.append(
-                (
-                    ts_us,
-                    int(side),
-                    int(seq),
-                    _none(oid),
-                    None if pd.isna(qty) else int(qty),
-                    None if pd.isna(stock) else int(stock),
-                    None if pd.isna(deleted) else bool(deleted),
-                )
-            )
-        return out
-
-    def release(self, key, rows, watermark_us):
-        level = self.level.get() if self.level.exists() else None
-        reserved = self.reserved.get()[0] if self.reserved.exists() else 0
-        out = []
-        for ts_us, side, seq, order_id, qty, stock, deleted in rows:
+    def reserve(self, rows: pd.DataFrame, carry: dict) -> tuple[list, list, list, list]:
+        """Positions of the orders that met a level, with that level, the units then reserved and the result."""
+        level, reserved = carry.get("level"), carry.get("reserved", 0)
+        at, levels, after, passed = [], [], [], []
+        columns = (rows[c].tolist() for c in ("side", "amount", "known"))
+        for i, (side, amount, known) in enumerate(zip(*columns)):
             if side == 0:
-                live = not deleted and stock is not None
-                level = (stock, live)
-                continue
-            if level is None or not level[1]:
-                continue
-            q = qty or 0
-            ok = level[0] - reserved - q >= 0
-            if ok:
-                reserved += q
-            out.append(
-                {
-                    "order_seq": seq,
-                    "order_id": order_id,
-                    "quantity": qty,
-                    "stock": level[0],
-                    "reserved_after": reserved,
-                    "validation_result": S.PASS if ok else S.FAIL,
-                    "ts_us": ts_us,
-                }
-            )
-        if level is not None:
-            self.level.update(level)
-        self.reserved.update((reserved,))
-        return out
-
-    def output(self, key, records):
-        n = len(records)
+                level = amount if known else None
+            elif level is not None:
+                ok = level - reserved - amount >= 0
+                if ok:
+                    reserved += amount
+                at.append(i)
+                levels.append(level)
+                after.append(reserved)
+                passed.append(ok)
+        carry["level"], carry["reserved"] = level, reserved
+        return at, levels, after, passed
+
+    def release(self, key, rows, carry):
+        at, levels, after, passed = self.reserve(rows, carry)
+        orders = rows.iloc[at]
         return pd.DataFrame(
             {
-                "order_seq": [r["order_seq"] for r in records],
-                "order_id": [r["order_id"] for r in records],
-                "product": [key[0]] * n,
-                "quantity": pd.array([r["quantity"] for r in records], dtype="Int32"),
-                "stock": [r["stock"] for r in records],
-                "reserved_after": [r["reserved_after"] for r in records],
-                "check_type": [S.INVENTORY_CHECK] * n,
-                "validation_result": [r["validation_result"] for r in records],
-                "ts_us": [r["ts_us"] for r in records],
+                "order_seq": orders["seq"],
+                "order_id": orders["id"],
+                "product": key[0],
+                "quantity": orders["amount"].astype("Int32").where(orders["known"]),
+                "stock": levels,
+                "reserved_after": after,
+                "check_type": S.INVENTORY_CHECK,
+                "validation_result": [S.PASS if ok else S.FAIL for ok in passed],
+                "ts_us": orders["ts_us"],
             }
         )
 
@@ -386,282 +404,166 @@ class Availability(Reservation):
 
     OUTPUT = "product string, stock int, reserved long, present boolean, version long"
 
-    def setup(self, handle) -> None:
-        super().setup(handle)
-        self.current = handle.getValueState("current", "seq long, stock int, live boolean")
-        self.version = handle.getValueState("version", "version long")
-
-    def _row(self, key) -> dict:
-        cur = self.current.get() if self.current.exists() else None
-        reserved = self.reserved.get()[0] if self.reserved.exists() else 0
-        version = (self.version.get()[0] if self.version.exists() else 0) + 1
-        self.version.update((version,))
-        present = cur is not None and bool(cur[2])
-        return {"stock": cur[1] if present else None, "reserved": reserved, "present": present, "version": version}
-
-    def handleInputRows(self, key, rows, timerValues):
-        fresh: list[tuple] = []
-        for pdf in rows:
-            fresh.extend(self.rows_of(key, pdf))
-        changed = False
-        cur = self.current.get() if self.current.exists() else None
-        for r in fresh:
-            if r[1] == 0 and (cur is None or r[2] > cur[0]):
-                cur = (r[2], r[5], bool(not r[6] and r[5] is not None))
-                changed = True
-        if changed:
-            self.current.update(cur)
-        if fresh:
-            self.pending.appendList(fresh)
-        self._schedule(key, self._pending())
-        if changed:
-            yield self.output(key, [self._row(key)])
-
-    def release(self, key, rows, watermark_us):
-        verdicts = super().release(key, rows, watermark_us)
-        return [self._row(key)] if verdicts else []
-
-    def output(self, key, records):
+    def _row(self, key, carry: dict) -> pd.DataFrame:
+        carry["version"] = carry.get("version", 0) + 1
+        stock = carry.get("current", (None, None))[1]
         return pd.DataFrame(
             {
-                "product": [key[0]] * len(records),
-                "stock": pd.array([r["stock"] for r in records], dtype="Int32"),
-                "reserved": [r["reserved"] for r in records],
-                "present": [r["present"] for r in records],
-                "version": [r["version"] for r in records],
+                "product": [key[0]],
+                "stock": pd.array([stock], dtype="Int32"),
+                "reserved": [carry.get("reserved", 0)],
+                "present": [stock is not None],
+                "version": [carry["version"]],
             }
         )
 
+    def arrived(self, key, table):
+        stock = table.filter(pc.equal(table["side"], 0))
+        if not stock.num_rows:
+            return None
+        last = stock.sort_by([("seq", "descending")]).slice(0, 1).to_pylist()[0]
+        carry = self.load_carry()
+        if "current" in carry and carry["current"][0] >= last["seq"]:
+            return None
+        carry["current"] = (last["seq"], last["amount"] if last["known"] else None)
+        out = self._row(key, carry)
+        self.save_carry(carry)
+        return out
+
+    def release(self, key, rows, carry):
+        at, *_ = self.reserve(rows, carry)
+        return self._row(key, carry) if at else None
+
 
 class QuorumJoin(OrderedRelease):
     """Per order id: five-minute PASS sessions, quorum firings, and their CREATED orders.
 
-    Input: a union of verdicts (side 0: seq, ts, validation_result) and CREATED
-    order records (side 1: seq, ts_us, customer_id, product, quantity,
-    price_text). A
-    verdict is released once the watermark is a join window past it, when every
-    order it can match has arrived. Output: one VALIDATED order per (firing,
-    order record) within the window.
+    Input: a union of verdicts (side 0: order_id, seq, ts_us, passed) and CREATED order
+    records (side 1: order_id, seq, ts_us, and as text customer_id, product, quantity and
+    price). Output: one VALIDATED order per (firing, order record) within the window, once
+    the later of the two is released. Carried per order id: the last verdict's time, the
+    session's PASS count, and the firings and orders that later rows can still match.
     """
 
-    pending_schema = "ts_us long, seq long, passed boolean"
+    held = [
+        ("ts_us", pa.int64()),
+        ("side", pa.int32()),
+        ("seq", pa.int64()),
+        ("order_id", pa.string()),
+        ("passed", pa.bool_()),
+        ("customer_id", pa.string()),
+        ("product", pa.string()),
+        ("quantity", pa.string()),
+        ("price", pa.string()),
+    ]
+    order = ("ts_us", "side", "seq")
     OUTPUT = (
-        "validation_seq long, order_seq long, id string, customer_id long, state string, product string, "
-        "quantity int, price_text string, ts_us long, passes long"
+        "id string, ts_us long, validation_seq long, passes long, order_seq long, "
+        "customer_id string, product string, quantity string, price string"
     )
 
     def __init__(self, gap_us: int, window_us: int, required: int = S.REQUIRED_PASSES):
         self.gap_us = gap_us
         self.window_us = window_us
         self.required = required
-        self.release_delay_us = window_us
-
-    def setup(self, handle) -> None:
-        self.session = handle.getValueState("session", "start_us long, last_us long, passes long")
-        self.orders = handle.getListState(
-            "orders", "ts_us long, seq long, customer_id long, product string, quantity int, price_text string"
-        )
 
-    def rows_of(self, key, pdf):
-        verdicts, orders = [], []
-        for ts_us, side, seq, result, cid, product, qty, price in zip(
-            _us(pdf["ts_us"]),
-            pdf["side"].tolist(),
-            pdf["seq"].tolist(),
-            pdf["validation_result"].tolist(),
-            pdf["customer_id"].tolist(),
-            pdf["product"].tolist(),
-            pdf["quantity"].tolist(),
-            pdf["price_text"].tolist(),
-        ):
-            if int(side) == 0:
-                verdicts.append((ts_us, int(seq), result == S.PASS))
-            else:
-                orders.append((ts_us, int(seq), _int(cid), _none(product), _int(qty), _none(price)))
-        if orders:
-            self.orders.appendList(orders)
-        return verdicts
-
-    def _orders(self) -> list[tuple]:
-        return [tuple(r) for r in self.orders.get()] if self.orders.exists() else []
-
-    def release(self, key, rows, watermark_us):
-        state = self.session.get() if self.session.exists() else None
-        start, last, passes = state if state else (None, None, 0)
-        orders = self._orders()
+    def release(self, key, rows, carry):
         out = []
-        for ts_us, seq, passed in rows:
-            if last is not None and ts_us - last <= self.gap_us:
-                passes += int(passed)
+        for ts_us, side, seq, order_id, passed, *order in zip(*(rows[name].tolist() for name, _ in self.held)):
+            last, passes, fired, orders = carry.get(order_id) or (None, 0, [], [])
+            _forget_before(fired, ts_us - self.window_us)
+            _forget_before(orders, ts_us - self.window_us)
+            if side == 0:
+                passes = int(passed) + (passes if last is not None and ts_us - last <= self.gap_us else 0)
+                last = ts_us
+                if passes >= self.required:
+                    out.extend((order_id, ts_us, seq, passes, *o[1:]) for o in orders)
+                    fired.append((ts_us, seq, passes))
             else:
-                start, passes = ts_us, int(passed)
-            last = ts_us
-            if passes >= self.required:
-                for o in orders:
-                    if abs(o[0] - ts_us) <= self.window_us:
-                        out.append((seq, passes, ts_us, o))
-        self.session.update((start, last, passes))
-        return out
+                out.extend((order_id, ts_us, *f[1:], seq, *order) for f in fired)
+                orders.append((ts_us, seq, *order))
+            carry[order_id] = (last, passes, fired, orders)
+        names = [c.split()[0] for c in self.OUTPUT.split(", ")]
+        return pd.DataFrame(out, columns=names)
 
-    def cleanup_at_us(self, key):
-        times = [o[0] + 2 * self.window_us + 1 for o in self._orders()]
-        if self.session.exists():
-            times.append(self.session.get()[1] + self.gap_us + self.window_us + 1)
-        return min(times) if times else None
-
-    def cleanup(self, key, watermark_us):
-        horizon = watermark_us - self.window_us
-        if self.session.exists() and horizon > self.session.get()[1] + self.gap_us:
-            self.session.clear()
-        orders = self._orders()
-        keep = [o for o in orders if o[0] >= watermark_us - 2 * self.window_us]
-        if len(keep) != len(orders):
-            if keep:
-                self.orders.put(keep)
-            else:
-                self.orders.clear()
-        return []
+    def _end_us(self, state) -> int:
+        """The time after which no row can depend on ``state``."""
+        last, _, fired, orders = state
+        ends = [rows[-1][0] + self.window_us for rows in (fired, orders) if rows]
+        return max(ends if last is None else [*ends, last + self.gap_us])
 
-    def output(self, key, records):
-        n = len(records)
-        return pd.DataFrame(
-            {
-                "validation_seq": [r[0] for r in records],
-                "order_seq": [r[3][1] for r in records],
-                "id": [key[0]] * n,
-                "customer_id": pd.array([r[3][2] for r in records], dtype="Int64"),
-                "state": [S.VALIDATED] * n,
-                "product": [r[3][3] for r in records],
-                "quantity": pd.array([r[3][4] for r in records], dtype="Int32"),
-                "price_text": [r[3][5] for r in records],
-                "ts_us": [max(r[2], r[3][0]) for r in records],
-                "passes": [r[1] for r in records],
-            }
-        )
+    def settle(self, key, carry, until_us):
+        for order_id in [k for k, state in carry.items() if self._end_us(state) <= until_us]:
+            del carry[order_id]
 
+    def wake_us(self, carry):
+        return min(map(self._end_us, carry.values()), default=None)
 
-class FirstFailure(StatefulProcessor):
+
+class FirstFailure(OrderedRelease):
     """Per order id: the first (FAIL verdict, order record) pair within the window.
 
-    Input: a union of FAIL verdicts (side 0: seq, ts_us) and order records of
-    any state (side 1: seq, ts_us, customer_id, product, quantity, price_text). Pairs are ranked by (later time, verdict seq, order seq); the best
-    pair is final once the watermark passes its time, since any pair still to
-    come involves a later row. Each id is emitted once.
+    Input: a union of FAIL verdicts (side 0: id, seq, ts_us) and order records of any state
+    (side 1: id, seq, ts_us, and as text customer_id, product, quantity and price). Pairs are
+    ranked by (later time, verdict seq, order seq); the best pair is final once all rows of its
+    time are released, since any pair still to come involves a later row. Each id is emitted
+    once. Carried per id: the verdicts and orders that later rows can still match, and its
+    best pair.
     """
 
+    held = [
+        ("ts_us", pa.int64()),
+        ("side", pa.int32()),
+        ("seq", pa.int64()),
+        ("id", pa.string()),
+        ("customer_id", pa.string()),
+        ("product", pa.string()),
+        ("quantity", pa.string()),
+        ("price", pa.string()),
+    ]
+    order = ("ts_us", "side", "seq")
     OUTPUT = (
-        "id string, customer_id long, product string, quantity int, price_text string, state string, "
-        "ts_us long, validation_seq long, order_seq long"
+        "id string, ts_us long, validation_seq long, order_seq long, "
+        "customer_id string, product string, quantity string, price string"
     )
 
     def __init__(self, window_us: int):
         self.window_us = window_us
 
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.fails = handle.getListState("fails", "ts_us long, seq long")
-        self.orders = handle.getListState(
-            "orders", "ts_us long, seq long, customer_id long, product string, quantity int, price_text string"
-        )
-        self.done = handle.getValueState("done", "done boolean")
-        self.timer = handle.getValueState("timer", "at_ms long")
-
-    def _list(self, state) -> list[tuple]:
-        return [tuple(r) for r in state.get()] if state.exists() else []
-
-    def _best(self, fails, orders):
-        best = None
-        for f in fails:
-            for o in orders:
-                if abs(o[0] - f[0]) <= self.window_us:
-                    rank = (max(f[0], o[0]), f[1], o[1])
-                    if best is None or rank < best[0]:
-                        best = (rank, f, o)
-        return best
-
-    def _schedule(self, fails, orders):
-        best = self._best(fails, orders)
-        times = [r[0] + self.window_us + 1 for r in fails + orders]
-        if best is not None:
-            times.append(best[0][0])
-        at_ms = (min(times) + MS - 1) // MS if times else None
-        old = self.timer.get()[0] if self.timer.exists() else None
-        if old == at_ms:
-            return
-        if old is not None:
-            self.handle.deleteTimer(old)
-        if at_ms is None:
-            self.timer.clear()
-        else:
-            self.handle.registerTimer(at_ms)
-            self.timer.update((at_ms,))
-
-    def handleInputRows(self, key, rows, timerValues):
-        if self.done.exists():
-            for _ in rows:
-                pass
-            return iter([])
-        fails, orders = [], []
-        for pdf in rows:
-            for ts_us, side, seq, cid, product, qty, price in zip(
-                _us(pdf["ts_us"]),
-                pdf["side"].tolist(),
-                pdf["seq"].tolist(),
-                pdf["customer_id"].tolist(),
-                pdf["product"].tolist(),
-                pdf["quantity"].tolist(),
-                pdf["price_text"].tolist(),
-            ):
-                if int(side) == 0:
-                    fails.append((ts_us, int(seq)))
-                else:
-                    orders.append((ts_us, int(seq), _int(cid), _none(product), _int(qty), _none(price)))
-        if fails:
-            self.fails.appendList(fails)
-        if orders:
-            self.orders.appendList(orders)
-        self._schedule(self._list(self.fails), self._list(self.orders))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        self.timer.clear()
-        if self.done.exists():
-            return
-        wm_us = timerValues.getCurrentWatermarkInMs() * MS
-        fails, orders = self._list(self.fails), self._list(self.orders)
-        best = self._best(fails, orders)
-        if best is not None and best[0][0] <= wm_us:
-            self.done.update((True,))
-            self.fails.clear()
-            self.orders.clear()
-            (pair_ts, vseq, oseq), f, o = best
-            yield pd.DataFrame(
-                {
-                    "id": [key[0]],
-                    "customer_id": pd.array([o[2]], dtype="Int64"),
-                    "product": [o[3]],
-                    "quantity": pd.array([o[4]], dtype="Int32"),
-                    "price_text": [o[5]],
-                    "state": [S.FAILED],
-                    "ts_us": [pair_ts],
-                    "validation_seq": [vseq],
-                    "order_seq": [oseq],
-                }
-            )
-            return
-        # Rows that can no longer find a partner are dropped.
-        keep_f = [f for f in fails if f[0] + self.window_us >= wm_us]
-        keep_o = [o for o in orders if o[0] + self.window_us >= wm_us]
-        for state, keep, old in ((self.fails, keep_f, fails), (self.orders, keep_o, orders)):
-            if len(keep) != len(old):
-                if keep:
-                    state.put(keep)
-                else:
-                    state.clear()
-        self._schedule(keep_f, keep_o)
+    def setup(self, handle) -> None:
+        self.done = handle.getMapState("done", "id string", "done boolean")
 
-    def close(self) -> None:
-        pass
+    def release(self, key, rows, carry):
+        for ts_us, side, seq, order_id, *order in zip(*(rows[name].tolist() for name, _ in self.held)):
+            fails, orders, best = carry.get(order_id) or ([], [], None)
+            if best is not None and best[0] < ts_us:
+                continue
+            row = (ts_us, seq) if side == 0 else (ts_us, seq, *order)
+            _forget_before(fails, ts_us - self.window_us)
+            _forget_before(orders, ts_us - self.window_us)
+            for other in orders if side == 0 else fails:
+                fail, matched = (row, other) if side == 0 else (other, row)
+                pair = (ts_us, fail[1], *matched[1:])
+                if best is None or pair[:3] < tuple(best[:3]):
+                    best = pair
+            (fails if side == 0 else orders).append(row)
+            carry[order_id] = (fails, orders, best)
+
+    def _end_us(self, state) -> int:
+        fails, orders, best = state
+        return best[0] if best is not None else max(rows[-1][0] for rows in (fails, orders) if rows) + self.window_us
+
+    def settle(self, key, carry, until_us):
+        out = []
+        for order_id in [k for k, state in carry.items() if self._end_us(state) <= until_us]:
+            best = carry.pop(order_id)[2]
+            if best is not None and not self.done.containsKey((order_id,)):
+                self.done.updateValue((order_id,), (True,))
+                out.append((order_id, *best))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in self.OUTPUT.split(", ")])
+
+    def wake_us(self, carry):
+        return min(map(self._end_us, carry.values()), default=None)
 
 
 class RunningMax(StatefulProcessor):
