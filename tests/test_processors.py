@@ -112,3 +112,14 @@ def test_held_orders_are_not_read_again_when_more_arrive():
     rows, store = run(P.Availability(), [*batches, ([], END)], ("HATS",))
     assert (rows[-1]["reserved"], rows[-1]["version"]) == (48, 2)
     assert not store.states["held"].map and not store.timers
+
+
+def test_pass_count_sessions_share_calls_to_the_state_store():
+    rows = [
+        {"ts_us": MINUTE * minute, "seq": 2 * n + minute, "key": f"o{n}", "label": None, "value": 0.0, "hit": 1}
+        for n in range(500)
+        for minute in (0, 1)
+    ]
+    sessions, store = run(P.ClosedSessions(5 * MINUTE), [(rows, END)])
+    assert {(s["key"], s["rows"], s["hits"]) for s in sessions} == {(f"o{n}", 2, 2) for n in range(500)}
+    assert store.calls < 50
