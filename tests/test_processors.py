@@ -123,3 +123,32 @@ def test_pass_count_sessions_share_calls_to_the_state_store():
     sessions, store = run(P.ClosedSessions(5 * MINUTE), [(rows, END)])
     assert {(s["key"], s["rows"], s["hits"]) for s in sessions} == {(f"o{n}", 2, 2) for n in range(500)}
     assert store.calls < 50
+
+
+DETAILS = {"customer_id": "9007199254740993", "product": None, "quantity": "2", "price": "NaN"}
+
+
+def record(side, ts_us, seq, order_id, **more):
+    """A verdict (side 0) or an order record (side 1) of an order id."""
+    details = DETAILS if side else dict.fromkeys(DETAILS)
+    return {"ts_us": ts_us, "side": side, "seq": seq, "id": order_id, "order_id": order_id, "passed": False, **details, **more}
+
+
+def test_first_failures_share_calls_to_the_state_store():
+    rows = [record(side, MINUTE * side, n, f"o{n}") for n in range(500) for side in (0, 1)]
+    failures, store = run(P.FirstFailure(5 * MINUTE), [(rows, END)])
+    assert sorted(f["validation_seq"] for f in failures) == list(range(500))
+    assert failures[0].items() >= DETAILS.items()
+    # Two for each id that failed, as it must not fail again.
+    assert store.calls < 1050
+
+
+def test_first_failure_is_the_least_pair_of_its_time_and_comes_once():
+    day = P.DAY_US
+    batches = [
+        ([record(1, day - 1, 7, "a"), record(1, day - 1, 3, "a"), record(0, day - 1, 9, "a"), record(0, day - 1, 8, "a")], 0),
+        ([record(0, 0, 1, "a"), record(1, 5 * MINUTE + 1, 2, "a")], day),
+        ([record(0, 2 * day, 10, "a"), record(1, 2 * day, 11, "a")], END),
+    ]
+    failures, _ = run(P.FirstFailure(5 * MINUTE), batches)
+    assert [(f["ts_us"], f["validation_seq"], f["order_seq"]) for f in failures] == [(day - 1, 8, 3)]
