@@ -152,3 +152,12 @@ def test_first_failure_is_the_least_pair_of_its_time_and_comes_once():
     ]
     failures, _ = run(P.FirstFailure(5 * MINUTE), batches)
     assert [(f["ts_us"], f["validation_seq"], f["order_seq"]) for f in failures] == [(day - 1, 8, 3)]
+
+
+def test_quorums_share_calls_to_the_state_store():
+    rows = [record(1, 0, n, f"o{n}") for n in range(500)]
+    rows += [record(0, MINUTE * k, 3 * n + k, f"o{n}", passed=True) for n in range(500) for k in range(3)]
+    validated, store = run(P.QuorumJoin(5 * MINUTE, 5 * MINUTE), [(rows, END)])
+    assert sorted((v["order_seq"], v["validation_seq"], v["passes"]) for v in validated) == [(n, 3 * n + 2, 3) for n in range(500)]
+    assert validated[0].items() >= DETAILS.items()
+    assert store.calls < 50
