@@ -161,3 +161,10 @@ def test_quorums_share_calls_to_the_state_store():
     assert sorted((v["order_seq"], v["validation_seq"], v["passes"]) for v in validated) == [(n, 3 * n + 2, 3) for n in range(500)]
     assert validated[0].items() >= DETAILS.items()
     assert store.calls < 50
+
+
+def test_quorum_counts_on_over_releases():
+    batches = [([record(0, MINUTE * k, k, "a", passed=True)], MINUTE * k) for k in range(3)]
+    validated, store = run(P.QuorumJoin(5 * MINUTE, 5 * MINUTE), [*batches, ([record(1, 7 * MINUTE, 4, "a")], END)])
+    assert [(v["ts_us"], v["validation_seq"], v["order_seq"]) for v in validated] == [(7 * MINUTE, 2, 4)]
+    assert not any(s.value or s.map for s in store.states.values())
