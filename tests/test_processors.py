@@ -168,3 +168,11 @@ def test_quorum_counts_on_over_releases():
     validated, store = run(P.QuorumJoin(5 * MINUTE, 5 * MINUTE), [*batches, ([record(1, 7 * MINUTE, 4, "a")], END)])
     assert [(v["ts_us"], v["validation_seq"], v["order_seq"]) for v in validated] == [(7 * MINUTE, 2, 4)]
     assert not any(s.value or s.map for s in store.states.values())
+
+
+def test_reservations_go_on_in_event_order_over_days_and_releases():
+    later = [order(2 * P.DAY_US, 5, 4), order(P.DAY_US, 4, 5), order(P.DAY_US, 3, 7), stock(P.DAY_US, 2, 10)]
+    verdicts, _ = run(P.Reservation(), [(later, P.DAY_US), ([order(3 * P.DAY_US, 6, 3)], END)], ("HATS",))
+    assert [(v["order_seq"], v["reserved_after"], v["validation_result"]) for v in verdicts] == [
+        (3, 7, "PASS"), (4, 7, "FAIL"), (5, 7, "FAIL"), (6, 10, "PASS"),
+    ]
