@@ -28,7 +28,7 @@ from orderflow.sources.tables import stream_log
 from orderflow.streaming import jobs
 from orderflow.streaming.archive import archive_account, archive_batch
 from orderflow.streaming.merge import live_rows, merge_latest
-from orderflow.streaming.runner import JobDirs, close_run, end_input, job_dirs, run_available
+from orderflow.streaming.runner import JobDirs, close_run, end_input, job_dirs, processor_tasks, run_available
 
 Sources = dict[str, str] | None
 
@@ -51,17 +51,21 @@ def _run(
     def writer():
         return build().writeStream.format("parquet").outputMode("append")
 
-    _process(spark, dirs, writer, sink, finish and bounded_state)
-    if finish and bounded_state:
+    if not bounded_state:
+        run_available(writer(), dirs, sink)
+        return
+    _process(spark, dirs, writer, sink, finish)
+    if finish:
         close_run(spark, dirs)
 
 
 def _process(spark: SparkSession, dirs: JobDirs, writer: Callable[[], DataStreamWriter], sink: str, finish: bool) -> None:
     """Process what is there and, when ``finish``, flush the rows that are held back."""
-    run_available(writer(), dirs, sink)
-    if finish:
-        end_input(spark, dirs)
+    with processor_tasks(spark):
         run_available(writer(), dirs, sink)
+        if finish:
+            end_input(spark, dirs)
+            run_available(writer(), dirs, sink)
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
@@ -371,14 +375,15 @@ def stream_late_order_records(
     """Late flags of order records, with the running maximum per partition kept across batches."""
     dirs = job_dirs(spark, "late-orders", root)
     sink = dirs.sink("late")
-    _run(
-        spark,
-        dirs,
-        lambda: jobs.late_records(spark, _stream(spark, tables_dir, sources, "order_log"), S.FRAUD_SESSION_GAP),
-        sink,
-        finish,
-        bounded_state=False,
-    )
+    with processor_tasks(spark):
+        _run(
+            spark,
+            dirs,
+            lambda: jobs.late_records(spark, _stream(spark, tables_dir, sources, "order_log"), S.FRAUD_SESSION_GAP),
+            sink,
+            finish,
+            bounded_state=False,
+        )
     return _read_sink(spark, sink, LATE_SINK)
 
 
@@ -617,10 +622,12 @@ def stream_available_stock(
             dirs,
         )
 
-    _foreach_batch_run(spark, dirs, build(), handle)
-    if finish:
-        end_input(spark, dirs)
+    with processor_tasks(spark):
         _foreach_batch_run(spark, dirs, build(), handle)
+        if finish:
+            end_input(spark, dirs)
+            _foreach_batch_run(spark, dirs, build(), handle)
+    if finish:
         close_run(spark, dirs)
     table = live_rows(spark, target)
     return table.select(

@@ -16,6 +16,8 @@ from __future__ import annotations
 import datetime
 import os
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,6 +36,9 @@ DEFAULT_ALLOWANCE = "4 days"
 END_OF_INPUT_TS = datetime.datetime(2999, 1, 1)
 CONTROL_SCHEMA = "ts timestamp, end_of_input boolean"
 
+# Tasks of a stateful processor for each core of the cluster.
+TASKS_PER_CORE = 2
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -96,6 +101,23 @@ def use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+@contextmanager
+def processor_tasks(spark: SparkSession) -> Iterator[None]:
+    """Start queries with stateful processors in here: their state is split for the cores there are.
+
+    Every task of a processor starts a Python worker and opens its part of the state in
+    each micro-batch, which takes about a second however few rows it has. A checkpoint
+    keeps the number that its query began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def control_stream(spark: SparkSession, dirs: JobDirs) -> DataFrame:
     return spark.readStream.schema(CONTROL_SCHEMA).parquet(dirs.control)
 

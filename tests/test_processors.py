@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+import os
+
 import pandas as pd
 import pytest
 
+from orderflow import schemas as S
+from orderflow.plans import streams
 from orderflow.streaming import processors as P
 
 MINUTE = 60_000_000
@@ -176,3 +181,20 @@ def test_reservations_go_on_in_event_order_over_days_and_releases():
     assert [(v["order_seq"], v["reserved_after"], v["validation_result"]) for v in verdicts] == [
         (3, 7, "PASS"), (4, 7, "FAIL"), (5, 7, "FAIL"), (6, 10, "PASS"),
     ]
+
+
+def test_state_is_split_for_the_cores(spark, tmp_path):
+    """Each part of the state costs a Python worker in every micro-batch, so a session's many partitions aren't taken over."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    rows = [(i, datetime.datetime(2026, 3, 2, 0, i), 0, "a", "FRAUD_CHECK", "PASS") for i in range(3)]
+    spark.createDataFrame(rows, S.LOG_SCHEMAS["validation_log"]).write.parquet(f"{tmp_path}/validation_log.parquet")
+    spark.conf.set(key, "40")
+    try:
+        found = streams.stream_validation_pass_counts(spark, str(tmp_path), root=f"{tmp_path}/run").collect()
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    assert [(r["records"], r["passes"]) for r in found] == [(3, 3)]
+    parts = [p for p in os.listdir(f"{tmp_path}/run/checkpoint/state/0") if p.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
