@@ -12,6 +12,8 @@ words are joined on, so every word counts exactly, whatever fits into the tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,9 @@ from orderflow.session import fresh_dir, ship_code, table_path
 
 END = 0x5DEECE66D2B7A1F3  # stands for the end of a text
 FREQUENT = 1 << 19
-FLUSH_TOKENS = 1 << 21
+FLUSH_TOKENS = 1 << 20
+# Texts handed to a counting task at once; they are held by Spark and by Python.
+BATCH_TEXTS = 1000
 # Stored probes for each 64-bit word of the filter; each sets four bits.
 LOAD = 4
 # The largest filter that is sent has 128 MB.
@@ -46,6 +50,18 @@ def pair_hashes(words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0xD1342543DE82EF95) + words)
 
 
+@contextmanager
+def text_batches(spark: SparkSession, most: int) -> Iterator[None]:
+    """Hand at most ``most`` rows at once to the Python steps that run in here."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), most) if int(before) > 0 else most)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def count_tokens(docs: DataFrame) -> DataFrame:
     """How often each token (``size`` 1) and pair of tokens (``size`` 2) stands in ``docs``: ``size``, ``hash``, ``n``."""
     ship_code()
@@ -55,11 +71,13 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
         def flush():
             for size, make in ((1, lambda x: x), (2, pair_hashes)):
-                hashes, n = np.unique(np.concatenate([make(h) for h in held]), return_counts=True)
-                for at in range(0, len(hashes), 100_000):
-                    part = hashes[at : at + 100_000].view(np.int64)
+                hashes = np.concatenate([make(h) for h in held])
+                hashes.sort()
+                edges = np.append(np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])), len(hashes))
+                for at in range(0, len(edges) - 1, 100_000):
+                    own = edges[at : at + 100_001]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), size, np.int8)), pa.array(part), pa.array(n[at : at + 100_000])],
+                        [pa.array(np.full(len(own) - 1, size, np.int8)), pa.array(hashes[own[:-1]].view(np.int64)), pa.array(np.diff(own))],
                         ["size", "hash", "n"],
                     )
 
@@ -244,5 +262,6 @@ def scored_documents_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "text"
     )
     path = fresh_dir(spark, "token-counts")
-    count_tokens(docs.where("not held_out")).write.parquet(path)
+    with text_batches(spark, BATCH_TEXTS):
+        count_tokens(docs.where("not held_out")).write.parquet(path)
     return score_texts(docs, spark.read.parquet(path))

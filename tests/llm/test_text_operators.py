@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderflow.llm import fixity, repeats, scoring
@@ -264,6 +265,23 @@ def test_scores(spark, docs, frequent):
             assert r["score"] <= 0
 
 
+def test_counting_takes_few_texts_at_once(spark, tmp_path, monkeypatch):
+    """A counting task holds no more texts than it is given, so its memory doesn't grow with Spark's batches."""
+    spark.createDataFrame([(i, f"word{i} again") for i in range(30)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    key, real, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", scoring.count_tokens, []
+
+    def count(docs):
+        sizes = docs.coalesce(1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+        seen.extend(r["n"] for r in sizes.collect())
+        return real(docs)
+
+    monkeypatch.setattr(scoring, "count_tokens", count)
+    monkeypatch.setattr(scoring, "BATCH_TEXTS", 4)
+    before = spark.conf.get(key)
+    assert scoring.scored_documents_table(spark, str(tmp_path)).count() == 30
+    assert max(seen) == 4 and spark.conf.get(key) == before
+
+
 def test_suffix_array():
     for text in (b"mississippi", b"aaaaaaaa", b"abab" * 30, b"z", bytes(range(256)) * 2):
         data = np.frombuffer(text, dtype=np.uint8)
