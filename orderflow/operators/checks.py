@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow import schemas as S
-from orderflow.functions.columns import details_result, fraud_result, order_value
+from orderflow.functions.columns import details_result, fraud_result, order_value, time_bucket
 from orderflow.operators.asof import asof_join
 from orderflow.operators.sessions import assign_sessions, session_table
 from orderflow.session import ship_code
@@ -146,52 +146,78 @@ def orders_with_stock_report(orders: DataFrame, stock_log: DataFrame) -> DataFra
     )
 
 
+# A product's orders are reserved in chunks of this length.
+RESERVATION_CHUNK = "1 day"
+
+DEMAND = "product string, __chunk long, __part long, demand binary"
+RESERVED_BEFORE = "__product string, __day long, __before long"
+
+
+def _demand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What the reservation needs of sorted orders: levels and quantities, packed by product and chunk."""
+    part = 0
+    for pdf in batches:
+        numbers = np.column_stack([pdf["stock"].astype("int64"), pdf["quantity"].fillna(0).astype("int64")])
+        packed = []
+        for (product, chunk), at in pdf.groupby(["product", "__chunk"], sort=False).indices.items():
+            packed.append((product, chunk, part, numbers[at].tobytes()))
+        part += 1
+        yield pd.DataFrame(packed, columns=["product", "__chunk", "__part", "demand"])
+
+
+def _reserved_before(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The units reserved before each chunk, from the sorted rows of ``_demand``."""
+    current, reserved = (None, None), 0
+    for pdf in batches:
+        before = []
+        for product, chunk, demand in zip(pdf["product"], pdf["__chunk"], pdf["demand"]):
+            if product != current[0]:
+                reserved = 0
+            if (product, chunk) != current:
+                current = (product, chunk)
+                before.append((product, chunk, reserved))
+            for stock, quantity in np.frombuffer(demand, np.int64).reshape(-1, 2).tolist():
+                if stock - reserved - quantity >= 0:
+                    reserved += quantity
+        yield pd.DataFrame(before, columns=["__product", "__day", "__before"])
+
+
 def _reserve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold sorted orders into per-product reservations, one Arrow batch at a time.
+    """Fold sorted orders into reservations, each chunk going on from what was reserved before it.
 
-    Rows arrive sorted by product and processing order; the running reservation
-    of each product is carried from batch to batch, so no product has to fit in
+    The running reservation is carried from batch to batch, so no chunk has to fit in
     memory. Adds ``reserved_after`` and ``validation_result`` to every row.
     """
-    reserved: dict[str, int] = {}
+    current, reserved = None, 0
     for pdf in batches:
-        n = len(pdf)
-        if n == 0:
+        if len(pdf) == 0:
             continue
-        products = pdf["product"].to_numpy()
-        qty = pdf["quantity"].fillna(0).astype("int64").to_numpy()
-        stock = pdf["stock"].astype("int64").to_numpy()
-        after = np.empty(n, dtype="int64")
-        passed = np.empty(n, dtype=bool)
-        current = None
-        r = 0
-        for i in range(n):
-            p = products[i]
-            if p != current:
-                if current is not None:
-                    reserved[current] = r
-                current = p
-                r = reserved.get(p, 0)
-            if stock[i] - r - qty[i] >= 0:
-                r += int(qty[i])
-                passed[i] = True
-            else:
-                passed[i] = False
-            after[i] = r
-        reserved[current] = r
-        yield pdf.assign(reserved_after=after, validation_result=np.where(passed, S.PASS, S.FAIL))
+        after, results = [], []
+        quantities = pdf["quantity"].fillna(0).astype("int64").tolist()
+        columns = (pdf[c].tolist() for c in ("product", "__chunk", "__before", "stock"))
+        for product, chunk, before, stock, quantity in zip(*columns, quantities):
+            if (product, chunk) != current:
+                current, reserved = (product, chunk), before
+            passed = stock - reserved - quantity >= 0
+            if passed:
+                reserved += quantity
+            after.append(reserved)
+            results.append(S.PASS if passed else S.FAIL)
+        yield pdf.drop(columns=["__chunk", "__before"]).assign(reserved_after=after, validation_result=results)
 
 
 def reserve_stock(with_stock: DataFrame, order: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """Run the reservation over orders that carry their stock level.
 
     The reservation is a greedy, order-dependent fold (a small order may pass
-    after a large one fails), so each product is one sequential stream: rows
-    are hash-partitioned by product and sorted, and the fold streams over the
-    sorted rows with O(1) state. Products run in parallel. ``order`` is the
-    processing order within a product, ``(ts, order_seq)`` by default. The frame
-    needs ``product``, ``quantity`` and ``stock``; ``keep`` names the columns
-    passed through (by default ``order_seq``, ``order_id``, ``ts``).
+    after a large one fails), so each product is one sequence. Only levels and
+    quantities, packed into a few bytes an order, go through it whole, to find
+    what is reserved before each day. The orders themselves are then reserved day
+    by day in parallel, so no task sorts all orders of a product. ``order`` is the
+    processing order within a product, ``(ts, order_seq)`` by default; it begins
+    with ``ts``. The frame needs ``product`` (never null), ``quantity`` and
+    ``stock``; ``keep`` names the columns passed through (by default
+    ``order_seq``, ``order_id``, ``ts``).
     """
     order = order or ["ts", "order_seq"]
     keep = keep or ["order_seq", "order_id", "ts"]
@@ -205,8 +231,17 @@ def reserve_stock(with_stock: DataFrame, order: list[str] | None = None, keep: l
         ]
     )
     ship_code()
-    sorted_rows = narrow.repartition("product").sortWithinPartitions("product", *order)
-    return sorted_rows.mapInPandas(_reserve, out_schema)
+    # Orders that tie are told apart by what the fold sees of them, so both passes agree.
+    within = ["product", "__chunk", *order, "stock", "quantity"]
+    rows = narrow.withColumn("__chunk", time_bucket("ts", RESERVATION_CHUNK)).repartition("product", "__chunk")
+    demand = rows.sortWithinPartitions(*within).mapInPandas(_demand, DEMAND)
+    before = demand.repartition("product").sortWithinPartitions("product", "__chunk", "__part").mapInPandas(
+        _reserved_before, RESERVED_BEFORE
+    )
+    # An outer join adds no filter to the rows, so both passes read the same shuffle.
+    same = (F.col("product") == F.col("__product")) & (F.col("__chunk") == F.col("__day"))
+    joined = rows.join(before, same, "left").drop("__product", "__day")
+    return joined.sortWithinPartitions(*within).mapInPandas(_reserve, out_schema)
 
 
 def inventory_check(orders: DataFrame, stock_log: DataFrame) -> DataFrame:

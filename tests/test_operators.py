@@ -183,3 +183,24 @@ def test_int32_round_trip(spark):
     assert rows[-1] == ("FFFFFFFF", -1)
     assert rows[-5] == ("FFFFFFFB", -5)
     assert all(v == d for v, (_, d) in rows.items())
+
+
+def test_reservation_of_one_product_is_spread_over_its_days(spark):
+    """Days are reserved apart, each going on from the units reserved before it."""
+    rng = random.Random(5)
+    rows = [(i, at(rng.randrange(40 * 86400)), f"o-{i}", "MUGS", rng.choice([None, -2, 0, 1, 5, 40]), rng.choice([900, 1500])) for i in range(600)]
+    frame = spark.createDataFrame(rows, "order_seq long, ts timestamp, order_id string, product string, quantity int, stock int")
+    want, reserved = {}, 0
+    for seq, _, _, _, quantity, stock in sorted(rows, key=lambda r: (r[1], r[0])):
+        passed = stock - reserved >= (quantity or 0)
+        reserved += (quantity or 0) if passed else 0
+        want[seq] = (reserved, "PASS" if passed else "FAIL")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        got = checks.reserve_stock(frame).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(got) == len(rows) and {r.order_seq: (r.reserved_after, r.validation_result) for r in got} == want
+    assert {r for _, r in want.values()} == {"PASS", "FAIL"} and len({r.task for r in got}) > 1
