@@ -52,7 +52,8 @@ def assign_sessions(
     w = Window.partitionBy(*keys_b).orderBy(*ordering)
     w_run = w.rowsBetween(Window.unboundedPreceding, 0)
 
-    rows = df.withColumn("__chunk", time_bucket(ts, chunk)).withColumn("__t", micros(ts))
+    # The join below would add this filter to one of its sides only, and each would shuffle the rows for itself.
+    rows = df.withColumn("__chunk", time_bucket(ts, chunk)).where(F.col("__chunk").isNotNull()).withColumn("__t", micros(ts))
     rows = rows.withColumn("__rn", F.row_number().over(w)).withColumn("__lprev", F.lag("__t", 1).over(w))
     brk = F.col("__lprev").isNotNull() & ((F.col("__t") - F.col("__lprev")) > gap_us)
     rows = rows.withColumn("__brk", brk).drop("__lprev")

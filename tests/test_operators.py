@@ -204,3 +204,16 @@ def test_reservation_of_one_product_is_spread_over_its_days(spark):
         spark.conf.set(key, before)
     assert len(got) == len(rows) and {r.order_seq: (r.reserved_after, r.validation_result) for r in got} == want
     assert {r for _, r in want.values()} == {"PASS", "FAIL"} and len({r.task for r in got}) > 1
+
+
+def test_sessions_shuffle_their_rows_once(spark, tmp_path):
+    """The rows and the summary of their chunks come from one shuffle."""
+    spark.createDataFrame([(1, at(0), 0, "o-1", "FRAUD_CHECK", "PASS")], VALIDATION_LOG).write.parquet(f"{tmp_path}/log")
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        plan = decisions.validation_quorum(spark.read.parquet(f"{tmp_path}/log"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "ReusedExchange" in plan
