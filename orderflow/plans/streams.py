@@ -20,14 +20,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 from orderflow import schemas as S
-from orderflow.operators import enrich
+from orderflow.functions.columns import check_rank
+from orderflow.operators import checks, enrich
 from orderflow.operators.latest import customers_latest
 from orderflow.session import table_path
 from orderflow.sources import encode
 from orderflow.sources.tables import stream_log
-from orderflow.streaming import jobs
+from orderflow.streaming import jobs, rules
 from orderflow.streaming.archive import archive_account, archive_batch
 from orderflow.streaming.merge import live_rows, merge_latest
+from orderflow.streaming.release import Release, run_releases
 from orderflow.streaming.runner import JobDirs, close_run, end_input, job_dirs, processor_tasks, run_available
 
 Sources = dict[str, str] | None
@@ -68,8 +70,38 @@ def _process(spark: SparkSession, dirs: JobDirs, writer: Callable[[], DataStream
             run_available(writer(), dirs, sink)
 
 
+def _release(
+    spark: SparkSession,
+    dirs: JobDirs,
+    logs: dict[str, DataFrame],
+    rule: Callable[[Release], DataFrame],
+    sink: str,
+    finish: bool,
+) -> None:
+    """Append what ``rule`` makes of each release to ``sink``, one folder per batch; a repeated batch replaces its own."""
+    run_releases(
+        spark, logs, dirs, lambda r: rule(r).write.mode("overwrite").parquet(f"{sink}/batch={r.batch_id}"), finish
+    )
+
+
+def _release_logs(
+    spark: SparkSession,
+    tables_dir: str,
+    sources: Sources,
+    names: list[str],
+    dirs: JobDirs,
+    rule: Callable[[Release], DataFrame],
+    sink: str,
+    finish: bool,
+) -> None:
+    """``_release`` over the named logs, after which a finished run is closed."""
+    _release(spark, dirs, {name: _stream(spark, tables_dir, sources, name) for name in names}, rule, sink, finish)
+    if finish:
+        close_run(spark, dirs)
+
+
 def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(sink)
+    return spark.read.schema(schema).parquet(sink).drop("batch")
 
 
 # -- the three checks, writing the validations log ---------------------------
@@ -343,21 +375,22 @@ def stream_order_failures(
     """One FAILED record per order id from the verdict and order streams, appended to the order log."""
     dirs = job_dirs(spark, "order-failures", root)
     sink = dirs.sink("orders")
-    _run(
+
+    def told(batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return spark.createDataFrame([], "id string")
+        records = spark.read.schema("key binary, batch long").parquet(sink)
+        return records.where(F.col("batch") < batch_id).select(F.col("key").cast("string").alias("id"))
+
+    _release_logs(
         spark,
+        tables_dir,
+        sources,
+        ["validation_log", "order_log"],
         dirs,
-        lambda: _order_records(
-            jobs.order_failures(
-                spark,
-                _stream(spark, tables_dir, sources, "validation_log"),
-                _stream(spark, tables_dir, sources, "order_log"),
-                dirs,
-            ),
-            ["validation_seq", "order_seq"],
-        ),
+        lambda r: _order_records(rules.first_failures(r, told(r.batch_id)), ["validation_seq", "order_seq"]),
         sink,
         finish,
-        bounded_state=True,
     )
     rows = _decoded_orders(spark, sink, "validation_seq long, order_seq long")
     c = _order_columns()

@@ -4,6 +4,10 @@ Each builder takes streaming DataFrames of the typed logs (see
 ``sources.tables.stream_log``) and returns the streaming DataFrame a job writes
 to its sink. Builders that order rows by event time need the job's folders
 (``runner.JobDirs``) for the end-of-input marker.
+
+The order checks, the quorum, failures and spending sessions are here for callers with a
+streaming sink of their own; the jobs that write tables use ``streaming.rules``, which
+handles large batches faster.
 """
 
 from __future__ import annotations
