@@ -285,21 +285,15 @@ def validation_aggregator_job(
     """VALIDATED orders from the PASS quorum of the verdict stream, appended to the order log."""
     dirs = job_dirs(spark, "validation-aggregator", root)
     sink = dirs.sink("orders")
-    _run(
+    _release_logs(
         spark,
+        tables_dir,
+        sources,
+        ["validation_log", "order_log"],
         dirs,
-        lambda: _order_records(
-            jobs.validation_aggregator(
-                spark,
-                [_stream(spark, tables_dir, sources, "validation_log")],
-                _stream(spark, tables_dir, sources, "order_log"),
-                dirs,
-            ),
-            ["validation_seq", "order_seq", "passes"],
-        ),
+        lambda r: _order_records(rules.validated_orders(r), ["validation_seq", "order_seq", "passes"]),
         sink,
         finish,
-        bounded_state=True,
     )
     rows = _decoded_orders(spark, sink, "validation_seq long, order_seq long, passes long")
     cols = _order_columns()

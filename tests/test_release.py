@@ -44,6 +44,21 @@ SPLIT = [
 ]
 
 
+def test_quorum_goes_on_after_a_release(spark, tmp_path):
+    parts = [
+        {
+            "validation_log": [verdict(1, after(0), "PASS", "a"), verdict(2, after(1), "PASS", "a"), verdict(3, after(1, 4), "PASS", "b")],
+            "order_log": [order(1, after(0), order_id="a"), order(2, after(1, 4), order_id="b")],
+        },
+        {
+            "validation_log": [verdict(4, after(3), "PASS", "a"), verdict(5, after(4), "PASS", "a")],
+            "order_log": [order(3, after(9), order_id="a")],
+        },
+    ]
+    found = run(spark, tmp_path, streams.validation_aggregator_job, parts).collect()
+    assert sorted((r["validation_seq"], r["order_seq"], r["passes"]) for r in found) == [(4, 1, 3), (5, 1, 4), (5, 3, 4)]
+
+
 def test_order_fails_once_over_releases(spark, tmp_path):
     parts = [
         {
