@@ -193,21 +193,17 @@ def inventory_check_job(
     """INVENTORY_CHECK verdicts with a durable reservation ledger, appended to a validations log."""
     dirs = job_dirs(spark, "inventory-check", root)
     sink = dirs.sink("validations")
-    _run(
+    _release_logs(
         spark,
+        tables_dir,
+        sources,
+        ["order_log", "stock_log"],
         dirs,
-        lambda: _verdict_records(
-            jobs.inventory_check(
-                spark,
-                _stream(spark, tables_dir, sources, "order_log"),
-                _stream(spark, tables_dir, sources, "stock_log"),
-                dirs,
-            ),
-            ["product", "stock", "reserved_after"],
+        lambda r: _verdict_records(
+            checks.reservation_verdicts(rules.inventory_check(r)), ["product", "stock", "reserved_after"]
         ),
         sink,
         finish,
-        bounded_state=True,
     )
     rows = _decoded_verdicts(spark, sink, "product string, stock int, reserved_after long")
     return rows.select(

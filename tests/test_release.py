@@ -44,6 +44,22 @@ SPLIT = [
 ]
 
 
+@pytest.mark.parametrize("job", [streams.inventory_check_job])
+def test_reservations_go_on_after_a_release(spark, tmp_path, job):
+    level = (1, after(0), 0, "JUMPERS", 10, False)
+    later = (2, after(0, 9), 0, "JUMPERS", 12, False)
+    parts = [
+        {"order_log": [order(1, after(1), 7), order(2, after(0, 5))], "stock_log": [level, (3, after(0, 5), 0, "SOCKS", 1, False)]},
+        {"order_log": [order(3, after(2, 4), 4), order(4, after(1, 9), 4)], "stock_log": [later]},
+    ]
+    rows = run(spark, tmp_path, job, parts).collect()
+    if job is streams.inventory_check_job:
+        found = {r["order_seq"]: (r["stock"], r["reserved_after"], r["validation_result"]) for r in rows}
+        assert found == {1: (10, 7, "PASS"), 3: (10, 7, "FAIL"), 2: (10, 8, "PASS"), 4: (12, 12, "PASS")}
+    else:
+        assert {r["order_seq"]: (r["quantity"], r["reserved"]) for r in rows} == {1: (7, 7), 2: (1, 8), 4: (4, 12)}
+
+
 def test_quorum_goes_on_after_a_release(spark, tmp_path):
     parts = [
         {
