@@ -224,18 +224,15 @@ def stream_reserved_stock_history(
     """Every change of the reservation ledger, appended to a history table while the inventory check runs."""
     dirs = job_dirs(spark, "reserved-stock-history", root)
     sink = dirs.sink("history")
-    _run(
+    _release_logs(
         spark,
+        tables_dir,
+        sources,
+        ["order_log", "stock_log"],
         dirs,
-        lambda: jobs.reservation_changes(
-            spark,
-            _stream(spark, tables_dir, sources, "order_log"),
-            _stream(spark, tables_dir, sources, "stock_log"),
-            dirs,
-        ),
+        lambda r: checks.reserved_stock_history(rules.inventory_check(r)),
         sink,
         finish,
-        bounded_state=True,
     )
     return _read_sink(
         spark, sink, "product string, order_seq long, order_id string, ts timestamp, quantity int, stock int, reserved long"

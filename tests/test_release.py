@@ -44,7 +44,7 @@ SPLIT = [
 ]
 
 
-@pytest.mark.parametrize("job", [streams.inventory_check_job])
+@pytest.mark.parametrize("job", [streams.inventory_check_job, streams.stream_reserved_stock_history])
 def test_reservations_go_on_after_a_release(spark, tmp_path, job):
     level = (1, after(0), 0, "JUMPERS", 10, False)
     later = (2, after(0, 9), 0, "JUMPERS", 12, False)
