@@ -416,14 +416,7 @@ def stream_customer_session_spend(
     """Closed spending sessions, each written once in its final form."""
     dirs = job_dirs(spark, "customer-sessions", root)
     sink = dirs.sink("sessions")
-    _run(
-        spark,
-        dirs,
-        lambda: jobs.customer_sessions(spark, _stream(spark, tables_dir, sources, "order_log"), dirs),
-        sink,
-        finish,
-        bounded_state=True,
-    )
+    _release_logs(spark, tables_dir, sources, ["order_log"], dirs, rules.customer_sessions, sink, finish)
     return _read_sink(
         spark,
         sink,

@@ -44,6 +44,14 @@ SPLIT = [
 ]
 
 
+def test_spending_session_is_written_once_when_it_closes(spark, tmp_path):
+    parts = [{"order_log": [order(1, after(0)), order(2, after(30, 4)), order(3, after(50))]}, {"order_log": [order(4, after(80)), order(5, after(0, 9))]}]
+    found = run(spark, tmp_path, streams.stream_customer_session_spend, parts).collect()
+    assert sorted((r["session_start"], r["session_end"], r["orders"], r["total"], r["last_order_id"]) for r in found) == [
+        (after(0), after(80), 3, 4500, "o4"), (after(30, 4), after(30, 4), 1, 1500, "o2"), (after(0, 9), after(0, 9), 1, 1500, "o5"),
+    ]
+
+
 @pytest.mark.parametrize("job", [streams.inventory_check_job, streams.stream_reserved_stock_history])
 def test_reservations_go_on_after_a_release(spark, tmp_path, job):
     level = (1, after(0), 0, "JUMPERS", 10, False)
