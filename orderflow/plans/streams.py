@@ -164,16 +164,15 @@ def fraud_check_job(
     """FRAUD_CHECK verdicts from per-customer session state, appended to a validations log."""
     dirs = job_dirs(spark, "fraud-check", root)
     sink = dirs.sink("validations")
-    _run(
+    _release_logs(
         spark,
+        tables_dir,
+        sources,
+        ["order_log"],
         dirs,
-        lambda: _verdict_records(
-            jobs.fraud_check(spark, _stream(spark, tables_dir, sources, "order_log"), dirs),
-            ["customer_id", "running_total"],
-        ),
+        lambda r: _verdict_records(rules.fraud_check(r), ["customer_id", "running_total"]),
         sink,
         finish,
-        bounded_state=True,
     )
     rows = _decoded_verdicts(spark, sink, "customer_id long, running_total double")
     return rows.select(

@@ -44,6 +44,14 @@ SPLIT = [
 ]
 
 
+def test_fraud_session_goes_on_after_a_release(spark, tmp_path):
+    parts = [{"order_log": rows} for rows in ([*SPLIT[0][:2], order(3, after(30, 4))], SPLIT[1])]
+    found = run(spark, tmp_path, streams.fraud_check_job, parts)
+    assert {r["order_seq"]: (r["running_total"], r["validation_result"]) for r in found.collect()} == {
+        1: (1500, "PASS"), 2: (3000, "FAIL"), 3: (1500, "PASS"), 4: (3000, "FAIL"), 5: (4500, "FAIL"), 6: (1500, "PASS"),
+    }
+
+
 def test_spending_session_is_written_once_when_it_closes(spark, tmp_path):
     parts = [{"order_log": [order(1, after(0)), order(2, after(30, 4)), order(3, after(50))]}, {"order_log": [order(4, after(80)), order(5, after(0, 9))]}]
     found = run(spark, tmp_path, streams.stream_customer_session_spend, parts).collect()
