@@ -101,3 +101,15 @@ def test_order_fails_once_over_releases(spark, tmp_path):
     ]
     found = run(spark, tmp_path, streams.stream_order_failures, parts).collect()
     assert sorted((r["id"], r["validation_seq"], r["order_seq"], r["ts"]) for r in found) == [("a", 1, 1, after(1)), ("b", 2, 4, after(6))]
+
+
+def test_decisions_keep_no_rows_in_a_state_store(spark, tmp_path):
+    level = (1, after(0), 0, "JUMPERS", 10, False)
+    parts = [
+        {"order_log": [order(1, after(1), price=5.0), order(2, after(1, 5), price=5.0)], "stock_log": [level, (2, after(0, 5), 0, "JUMPERS", 9, False)]},
+        {"order_log": [order(3, after(2, 5), 20, 5.0)], "stock_log": [(3, after(0, 6), 0, "JUMPERS", 9, False)]},
+    ]
+    found = run(spark, tmp_path, streams.stream_order_decisions, parts).collect()
+    assert sorted((r["fired_by_seq"], r["fired_by_check"], r["order_seq"]) for r in found) == [
+        (1, "INVENTORY_CHECK", 1), (2, "INVENTORY_CHECK", 2),
+    ]
