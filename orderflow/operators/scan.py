@@ -84,10 +84,10 @@ def running(
     w_row = Window.partitionBy(*part).orderBy(*ordering)
 
     inc = {a.name: f"{tag}_inc_{a.name}" for a in aggregates}
-    rn = f"{tag}_rn"
+    end = f"{tag}_end"
     local = base.select(
         "*",
-        F.row_number().over(w_row).alias(rn),
+        F.lead(F.lit(1)).over(w_row).isNull().alias(end),
         *[_over(a.kind, a.expr, w_incl).alias(inc[a.name]) for a in aggregates],
     )
     loc = {}
@@ -103,14 +103,12 @@ def running(
         *[F.col(inc[a.name]) for a in aggregates if not a.inclusive],
     )
 
-    # Chunk totals: the inclusive running value at the chunk's last row (by row
-    # number, so that ties between identical rows cannot pick an earlier one).
-    last_key = F.col(rn)
-    chunk_tot = {}
-    for a in aggregates:
-        src = F.col(inc[a.name]) if not a.inclusive else F.col(loc_cols[a.name])
-        chunk_tot[a.name] = F.max_by(src, last_key).alias(f"{tag}_tot_{a.name}")
-    summary = local.groupBy(*part).agg(*chunk_tot.values())
+    # Chunk totals: the inclusive running value at the chunk's last row. The windows have
+    # sorted the rows, so taking that row needs no table of all chunks in a task's memory.
+    chunk_tot = [
+        F.col(loc_cols[a.name] if a.inclusive else inc[a.name]).alias(f"{tag}_tot_{a.name}") for a in aggregates
+    ]
+    summary = local.where(end).select(*part, *chunk_tot)
     w_chunks = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = {a.name: f"{tag}_carry_{a.name}" for a in aggregates}
     carries = summary.select(

@@ -117,12 +117,13 @@ def unnotified_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The nearest record is found by running over each order's records and payments
     once forwards and once backwards, so many copies of an order make no pairs.
+    Payments without an order id can have no notification, so they are not looked up.
     """
     payments = read_log(spark, tables_dir, "payment_log").select(
         F.col("seq").alias("payment_seq"), F.col("id").alias("payment_id"), "order_id", "amount", "ccy", "ts"
     )
-    told = batch.notification(spark, tables_dir).select("payment_seq").distinct()
-    untold = payments.join(told, "payment_seq", "left_anti").withColumn("at", micros("ts"))
+    told = batch.notification(spark, tables_dir).select("payment_seq")
+    untold = payments.where("order_id is not null").join(told, "payment_seq", "left_anti").withColumn("at", micros("ts"))
     orders = read_log(spark, tables_dir, "order_log").select(F.col("id").alias("order_id"), micros("ts").alias("at"))
     events = untold.withColumn("order_at", F.lit(None).cast("long")).unionByName(
         orders.withColumn("order_at", F.col("at")), allowMissingColumns=True
@@ -137,7 +138,7 @@ def unnotified_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     nearest = F.least(F.col("at") - F.col("before"), -F.col("after") - F.col("at"))
     found = both.where("is_payment").withColumn("nearest_us", nearest)
     rows = found.select(*payments.columns, "nearest_us").unionByName(
-        untold.where("order_id is null").select(*payments.columns, F.lit(None).cast("long").alias("nearest_us"))
+        payments.where("order_id is null").select("*", F.lit(None).cast("long").alias("nearest_us"))
     )
     reason = (
         F.when(F.col("nearest_us").isNull(), "no order")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from orderflow import schemas as S
 from orderflow.plans import batch, reports
 from orderflow.sources.tables import read_log
 
@@ -126,3 +129,24 @@ def test_verdict_audit(spark, tables):
         want[key] = (a.get("PASS", 0), a.get("FAIL", 0), b.get("PASS", 0), b.get("FAIL", 0), other, finding)
     got = {tuple(r)[:2]: tuple(r)[2:] for r in reports.verdict_audit(spark, tables).collect()}
     assert got == want
+
+
+def test_unnotified_payments_group_only_customers(spark, tmp_path):
+    """Tables of all notifications or of all orders' days would fill a task's memory."""
+    at = lambda seconds: dt.datetime(2026, 3, 2, 23, 59, 0) + dt.timedelta(seconds=seconds)
+    # Orders, payments and a customer made up for this test.
+    logs = {
+        "order_log": [(n, at(s), 0, order, customer, "CREATED", "JUMPERS", 1, 1.0) for n, s, order, customer in
+                      [(1, 0, "a", 7), (2, 5, "a", 7), (3, 0, "b", 8), (4, 0, "c", 7), (5, 300, "c", 7)]],
+        "payment_log": [(n, at(s), 0, f"p{n}", order, "USD", 1.0) for n, s, order in
+                        [(1, 10, "a"), (2, 10, "b"), (3, 200, "c"), (4, 10, "d"), (5, 10, None), (6, 900, "a")]],
+        "customer_log": [(1, at(0), 0, 7, "Ann", "Example", None, None, "GOLD", False)],
+    }
+    for name, rows in logs.items():
+        spark.createDataFrame(rows, S.LOG_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = reports.unnotified_payments(spark, str(tmp_path))
+    assert {r["payment_seq"]: (r["nearest_us"], r["reason"]) for r in found.collect()} == {
+        2: (10_000_000, "no customer"), 3: (100_000_000, "outside window"), 4: (None, "no order"), 5: (None, "no order"),
+        6: (895_000_000, "outside window"),
+    }
+    assert set(re.findall(r"Aggregate \[(\w+)", found._jdf.queryExecution().optimizedPlan().toString())) == {"id"}
